@@ -44,6 +44,15 @@ def with_election_key(meta: DataFrame, profile: Profile) -> DataFrame:
     return meta.withColumn("eid", election_key("held_date", "is_individual", "is_second_round", profile.key_prefix))
 
 
+def report_elections(meta: DataFrame, profile: Profile) -> DataFrame:
+    """(pid, election__eid) of every report: the precinct columns that analytics join on,
+    without the eligible-voter statistics that a full precinct row needs."""
+    return distinct_reports(meta).select(
+        F.col("meta_id").alias("pid"),
+        election_key("held_date", "is_individual", "is_second_round", profile.key_prefix).alias("election__eid"),
+    )
+
+
 def election_keys(meta: DataFrame, profile: Profile) -> DataFrame:
     """Each distinct (polling day, ballot type, round) with its election key."""
     return with_election_key(meta.select("held_date", "is_individual", "is_second_round").distinct(), profile)
@@ -250,6 +259,10 @@ class ElectionModel:
     def precincts(self) -> DataFrame:
         return build_precincts(self.meta, self.eligible, self.profile)
 
+    @cached_property
+    def report_elections(self) -> DataFrame:
+        return report_elections(self.meta, self.profile)
+
     def vote_records(self) -> DataFrame:
         return conform_to_entity(
             self.numbered_votes.select("vid", F.col("value").alias("vote_count"), "org__nid", F.col("inst_url").alias("precinct__pid")),

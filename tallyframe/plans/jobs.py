@@ -272,7 +272,7 @@ def append_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
 # analytics -----------------------------------------------------------------------------
 def votes_by_org_election(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
-    return A.votes_by_org_election(m.vote_cells, m.precincts)
+    return A.votes_by_org_election(m.vote_cells, m.report_elections)
 
 
 def org_vote_share_by_election(spark: SparkSession, d: str) -> DataFrame:
@@ -289,12 +289,12 @@ def precinct_winners(spark: SparkSession, d: str) -> DataFrame:
 
 def party_votes_via_affiliation(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
-    return A.party_votes_via_affiliation(A.votes_by_org_election(m.vote_cells, m.precincts), m.affiliations())
+    return A.party_votes_via_affiliation(A.votes_by_org_election(m.vote_cells, m.report_elections), m.affiliations())
 
 
 def candidate_totals(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
-    return A.candidate_totals(m.vote_cells, m.precincts, m.profile)
+    return A.candidate_totals(m.vote_cells, m.report_elections, m.profile)
 
 
 def votes_by_county(spark: SparkSession, d: str) -> DataFrame:
@@ -327,13 +327,13 @@ def coalition_blocs(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_distinct_candidates(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
-    return A.approx_distinct_candidates(m.vote_cells, m.precincts, m.profile)
+    return A.approx_distinct_candidates(m.vote_cells, m.report_elections, m.profile)
 
 
 def approx_vote_quantiles(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
     records = m.vote_cells.select(F.col("inst_url").alias("precinct__pid"), F.col("value").alias("vote_count"))
-    return A.approx_vote_quantiles(records, m.precincts)
+    return A.approx_vote_quantiles(records, m.report_elections)
 
 
 # crawl ----------------------------------------------------------------------------------
