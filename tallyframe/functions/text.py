@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, functions as F
 
-NBSP = " "
+NBSP = "\u00a0"
 
 # Characters that Python's str.strip() removes: the Unicode white space characters
 # plus the four ASCII information separators.  Written in the regex syntax that both
