@@ -4,12 +4,14 @@ Input cells follow the cell contract ``(inst_url, table_no, row_no, variable, va
 The *column key* is ``(inst_url, table_no, variable)`` and the *row key* is
 ``(inst_url, table_no, row_no)``.
 
-Partitioning: header promotion shuffles once on the column key and label lifting
-once on the row key.  Neither key is the report alone, so a report that holds a
-large share of all cells (a results report of votes cast abroad has thousands of
-tables) is spread over many tasks.  Repeated rows are removed inside the first
-shuffle, because a hash partitioning on the column key already clusters the
-whole row.
+Partitioning: header values are a small grouped aggregate of the row-0 cells
+(partially aggregated before its shuffle), joined back to the cells on the
+column key; the join's shuffle can be split by adaptive skew handling when one
+column is very large, or turned into a broadcast when the headers are small.
+Label lifting then shuffles once on the row key, and repeated input rows are
+removed inside that same shuffle.  No step partitions on the report alone, so a
+report that holds a large share of all cells (a report of votes cast abroad has
+thousands of tables) is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -36,13 +38,12 @@ def is_header_cell(profile: Profile) -> Column:
     return (F.col("row_no") == 0) & (F.length("variable") <= profile.max_header_len)
 
 
-def distinct_cells_by_column(cells: DataFrame) -> DataFrame:
-    """Rewritten cells, hash-partitioned on the column key, repeated rows removed.
+def column_headers(rewritten: DataFrame, profile: Profile) -> DataFrame:
+    """(inst_url, table_no, variable, _header): the header value naming each placeholder column.
 
-    The explicit partitioning satisfies both the de-duplication and the header
-    window, so the two share one shuffle.
+    With two different header cells for one column the greatest value wins.
     """
-    return cells.select(*CELL_COLUMNS).repartition(*COLUMN_KEY).dropDuplicates(list(CELL_COLUMNS))
+    return rewritten.filter(is_header_cell(profile)).groupBy(*COLUMN_KEY).agg(F.max("value").alias("_header"))
 
 
 def header_cells(cells: DataFrame, profile: Profile) -> DataFrame:
@@ -55,29 +56,34 @@ def header_cells(cells: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-def promote_headers(cells: DataFrame, profile: Profile, drop_equal: bool = False) -> DataFrame:
+def promote_headers(cells: DataFrame, profile: Profile, drop_equal: bool = False, keep_source: bool = False) -> DataFrame:
     """Give placeholder columns their header value as variable and drop the header cells.
 
     With ``drop_equal=True`` every cell whose value equals its column header is
     dropped (a null value, or a column without header, keeps the cell), the
-    by-value rule of the original loader.
+    by-value rule of the original loader.  Repeated input rows count once.
+
+    ``keep_source=True`` keeps the column name before promotion as
+    ``_source_variable`` and leaves repeated rows in place, for callers that
+    remove them inside a later shuffle on the row key (see ``lift_labels``).
     """
-    column = Window.partitionBy(*COLUMN_KEY)
-    staged = distinct_cells_by_column(with_serial_rewrite(cells, profile)).withColumn(
-        "_is_header", is_header_cell(profile)
-    )
-    staged = staged.withColumn("_header", F.max(F.when(F.col("_is_header"), F.col("value"))).over(column))
+    rewritten = with_serial_rewrite(cells.select(*CELL_COLUMNS), profile)
+    joined = rewritten.join(column_headers(rewritten, profile), list(COLUMN_KEY), "left")
     if drop_equal:
-        kept = staged.filter(F.coalesce(F.col("value") != F.col("_header"), F.lit(True)))
+        kept = joined.filter(F.coalesce(F.col("value") != F.col("_header"), F.lit(True)))
     else:
-        kept = staged.filter(~F.col("_is_header"))
-    return kept.select(
+        kept = joined.filter(~is_header_cell(profile))
+    promoted = kept.select(
         "inst_url",
         "table_no",
         "row_no",
         F.coalesce(F.col("_header"), F.col("variable")).alias("variable"),
         "value",
+        F.col("variable").alias("_source_variable"),
     )
+    if keep_source:
+        return promoted
+    return promoted.distinct().drop("_source_variable")
 
 
 def drop_equal_values(cells: DataFrame, profile: Profile) -> DataFrame:
@@ -106,12 +112,21 @@ def lift_labels(promoted: DataFrame, profile: Profile, drop_equal: bool = False,
     (null on either side keeps it), so a later label is only looked up among the
     cells left.  All windows share one partitioning on the row key.
 
-    ``by_range=True`` range-partitions on the row key instead of hashing, so
-    the output is ordered across partitions by row key (used for gap-free ids).
+    If ``promoted`` still carries ``_source_variable`` (``promote_headers`` with
+    ``keep_source=True``), repeated input rows are removed here, inside the same
+    shuffle.  ``by_range=True`` range-partitions on the row key instead of
+    hashing, so the output is ordered across partitions by row key (used for
+    gap-free ids).
     """
     df = promoted
     if by_range:
         df = df.repartitionByRange(*ROW_KEY)
+    elif "_source_variable" in df.columns:
+        df = df.repartition(*ROW_KEY)
+    if "_source_variable" in df.columns:
+        # The promoted name is a function of the row key and the source name, so a
+        # distinct over all columns removes exactly the repeated input rows.
+        df = df.distinct().drop("_source_variable")
     row = Window.partitionBy(*ROW_KEY)
     if not drop_equal:
         lifted = df.withColumns(
@@ -159,7 +174,7 @@ def quarantine_bad_counts(lifted: DataFrame) -> DataFrame:
 
 def lifted_cells(cells: DataFrame, profile: Profile, drop_equal: bool = False, by_range: bool = False) -> DataFrame:
     """Header promotion and label lifting: measure cells with text values and label columns."""
-    return lift_labels(promote_headers(cells, profile, drop_equal), profile, drop_equal, by_range)
+    return lift_labels(promote_headers(cells, profile, drop_equal, keep_source=True), profile, drop_equal, by_range)
 
 
 def normalized_from_lifted(lifted: DataFrame, profile: Profile) -> DataFrame:

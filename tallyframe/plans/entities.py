@@ -192,15 +192,19 @@ class ElectionModel:
     def promoted(self) -> DataFrame:
         return C.promote_headers(self.cells, self.profile, self.drop_equal)
 
+    @cached_property
+    def promoted_with_source(self) -> DataFrame:
+        return C.promote_headers(self.cells, self.profile, self.drop_equal, keep_source=True)
+
     @cached_property
     def lifted(self) -> DataFrame:
         if self.shared:
             return self.lifted_by_range.persist(StorageLevel.MEMORY_AND_DISK)
-        return C.lift_labels(self.promoted, self.profile, self.drop_equal)
+        return C.lift_labels(self.promoted_with_source, self.profile, self.drop_equal)
 
     @cached_property
     def lifted_by_range(self) -> DataFrame:
-        return C.lift_labels(self.promoted, self.profile, self.drop_equal, by_range=True)
+        return C.lift_labels(self.promoted_with_source, self.profile, self.drop_equal, by_range=True)
 
     @cached_property
     def normalized(self) -> DataFrame:
