@@ -27,10 +27,12 @@ def votes_by_org_election(vote_cells: DataFrame, precincts: DataFrame) -> DataFr
     """Total votes, records and precincts of each organization in each election."""
     per_precinct = votes_by_precinct_org(vote_cells)
     joined = per_precinct.join(precincts.select("pid", F.col("election__eid").alias("eid")), "pid")
+    # (pid, org) is unique after the first aggregation and each pid has one eid,
+    # so counting rows counts distinct precincts without a distinct aggregation.
     return joined.groupBy("eid", "org").agg(
         F.sum("votes").alias("votes"),
         F.sum("records").alias("records"),
-        F.countDistinct("pid").alias("precincts"),
+        F.count(F.lit(1)).alias("precincts"),
     )
 
 
@@ -75,7 +77,7 @@ def party_votes_via_affiliation(by_org: DataFrame, affiliations: DataFrame) -> D
     """Votes credited in full to each member party of every organization, per election."""
     members = affiliations.select(F.col("party__pid").alias("party"), F.col("org__nid").alias("org")).distinct()
     return by_org.join(members, "org").groupBy("eid", "party").agg(
-        F.sum("votes").alias("votes"), F.countDistinct("org").alias("organizations")
+        F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("organizations")
     )
 
 
@@ -88,7 +90,7 @@ def candidate_totals(vote_cells: DataFrame, precincts: DataFrame, profile: Profi
         .agg(F.sum("value").alias("votes"))
     )
     joined = per_precinct.join(precincts.select("pid", F.col("election__eid").alias("eid")), "pid")
-    return joined.groupBy("eid", "candidate").agg(F.sum("votes").alias("votes"), F.countDistinct("pid").alias("precincts"))
+    return joined.groupBy("eid", "candidate").agg(F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("precincts"))
 
 
 def votes_by_county(vote_cells: DataFrame, meta: DataFrame, profile: Profile) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from tallyframe.operators import crawl as K
@@ -22,9 +23,24 @@ class CrawlWalk:
     frames only follow pages whose URL the previous stage discovered.
     """
 
-    def __init__(self, pages: DataFrame, crawl: CrawlProfile = CrawlProfile()):
+    def __init__(self, pages: DataFrame, crawl: CrawlProfile = CrawlProfile(), shared: bool = False):
+        """``shared=True`` keeps the parsed pages of each kind in memory and on disk,
+        for jobs that read them more than once (the walk and the pending list)."""
         self.pages = pages
         self.crawl = crawl
+        self.shared = shared
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.shared:
+            return df
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     @cached_property
     def successful(self) -> DataFrame:
@@ -41,7 +57,7 @@ class CrawlWalk:
     # stage outputs over every fetch of the page kind ---------------------------
     @cached_property
     def link_ids_all(self) -> DataFrame:
-        return K.extract_link_ids(self.pages, self.crawl)
+        return self._keep(K.extract_link_ids(self.pages, self.crawl))
 
     @cached_property
     def letter_urls_all(self) -> DataFrame:
@@ -49,11 +65,11 @@ class CrawlWalk:
 
     @cached_property
     def settlement_links_all(self) -> DataFrame:
-        return K.extract_settlement_links(self.pages, self.crawl)
+        return self._keep(K.extract_settlement_links(self.pages, self.crawl))
 
     @cached_property
     def listing_outcomes_all(self) -> DataFrame:
-        return K.listing_outcomes(self.pages, self.crawl)
+        return self._keep(K.listing_outcomes(self.pages, self.crawl))
 
     @cached_property
     def listing_records_all(self) -> DataFrame:
@@ -79,17 +95,20 @@ class CrawlWalk:
         return K.pending_urls(self.discovered_all(), self.pages)
 
     # the walk ------------------------------------------------------------------
-    def _followed(self, urls: DataFrame, col: str = "url") -> DataFrame:
-        return self.successful.join(urls.select(F.col(col).alias("url")).distinct(), "url", "left_semi")
+    @staticmethod
+    def _followed(parsed: DataFrame, urls: DataFrame, col: str = "url") -> DataFrame:
+        """Parsed output of the fetches whose URL the previous stage discovered.
+
+        Each page kind is parsed once (the ``*_all`` frames); the walk only
+        filters the parsed rows by URL.
+        """
+        return parsed.join(urls.select(F.col(col).alias("url")).distinct(), "url", "left_semi")
 
     @cached_property
     def walk_listing_outcomes(self) -> DataFrame:
-        list_pages = self._followed(self.seed())
-        ids = K.extract_link_ids(list_pages, self.crawl)
-        letter_pages = self._followed(K.expand_letter_urls(ids, self.crawl))
-        links = K.extract_settlement_links(letter_pages, self.crawl)
-        loc_pages = self._followed(links, "link")
-        return K.listing_outcomes(loc_pages, self.crawl)
+        ids = self._followed(self.link_ids_all, self.seed())
+        links = self._followed(self.settlement_links_all, K.expand_letter_urls(ids, self.crawl))
+        return self._followed(self.listing_outcomes_all, links, "link")
 
     @cached_property
     def walk_report_urls(self) -> DataFrame:
@@ -120,5 +139,9 @@ class CrawlWalk:
         )
 
     def report_cells(self) -> DataFrame:
-        """Every table of the latest fetch of each report page, melted to cells."""
-        return K.tables_to_cells(K.of_handler(self.latest, "report"))
+        """Every table of the latest fetch of each report page, melted to cells.
+
+        Report fetches are selected before the latest-fetch aggregation, so only
+        report pages travel through its shuffle.
+        """
+        return K.tables_to_cells(K.latest_fetches(K.of_handler(self.pages, "report")))

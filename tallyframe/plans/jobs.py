@@ -392,11 +392,12 @@ def pending_urls(spark: SparkSession, d: str) -> DataFrame:
 
 def collect_report_pages(spark: SparkSession, d: str) -> DataFrame:
     """Walk the stored crawl; write report pages, the settlement-page quarantine and the pending list."""
-    w = _walk(spark, d)
+    w = CrawlWalk(_pages(spark, d), CrawlProfile(), shared=True)
     out = new_run_dir(spark, "collect")
     S.replace_table(w.walk_quarantine(), posixpath.join(out, "listing_quarantine"))
     S.replace_table(w.pending(), posixpath.join(out, "pending_urls"))
     S.replace_table(w.report_pages(), posixpath.join(out, "report_pages"))
+    w.release()
     return spark.read.parquet(posixpath.join(out, "report_pages"))
 
 
