@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from tallyframe.operators import cells as C
@@ -49,7 +50,8 @@ def load_dataset(cells: DataFrame, meta: DataFrame, profile: Profile, out_dir: s
     """
     spark = cells.sparkSession
     model = ElectionModel(cells, meta, profile, drop_equal=drop_equal, shared=True)
-    tables = model.tables()
+    # Each table is computed once: the checks fill the cache and the writes read it.
+    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in model.tables().items()}
     problems = posixpath.join(out_dir, "problems")
     replace_table(quarantined_cells(model), posixpath.join(problems, "quarantine"))
     replace_table(check_keys(tables), posixpath.join(problems, "keys"))
@@ -57,6 +59,8 @@ def load_dataset(cells: DataFrame, meta: DataFrame, profile: Profile, out_dir: s
     for name in TABLE_ORDER:
         replace_table(tables[name], posixpath.join(out_dir, name))
     counts = [(name, spark.read.parquet(posixpath.join(out_dir, name)).count()) for name in TABLE_ORDER]
+    for df in tables.values():
+        df.unpersist()
     model.numbered_votes.unpersist()
     model.lifted.unpersist()
     return spark.createDataFrame(counts, "table string, rows bigint")

@@ -110,15 +110,23 @@ def _collect_config(df: DataFrame, what: str) -> list:
     return rows
 
 
+def _first_per_key(rows: list, key: tuple[str, ...]) -> list:
+    """Rows sharing a key are copies; keep one of each (the rows are configuration-sized)."""
+    seen = {}
+    for r in rows:
+        seen.setdefault(tuple(r[k] for k in key), r)
+    return list(seen.values())
+
+
 def load_profile(terms: DataFrame, rules: DataFrame, **overrides) -> Profile:
     """Build a Profile from a ``profile_terms`` and an ``alias_rules`` DataFrame.
 
     Repeated rows are copies and count once; terms and rules are ordered by
     their position and rule number.
     """
-    term_rows = _collect_config(terms.select("kind", "position", "term").dropDuplicates(["kind", "position"]), "profile_terms")
-    rule_rows = _collect_config(
-        rules.select("rule_set", "rule_no", "find", "replace_with").dropDuplicates(["rule_set", "rule_no"]), "alias_rules"
+    term_rows = _first_per_key(_collect_config(terms.select("kind", "position", "term"), "profile_terms"), ("kind", "position"))
+    rule_rows = _first_per_key(
+        _collect_config(rules.select("rule_set", "rule_no", "find", "replace_with"), "alias_rules"), ("rule_set", "rule_no")
     )
 
     def terms_of(kind):
