@@ -147,16 +147,32 @@ def approx_distinct_candidates(vote_cells: DataFrame, precincts: DataFrame, prof
     return joined.groupBy("eid").agg(F.approx_count_distinct("candidate", rsd).cast("double").alias("approx_candidates"))
 
 
-def approx_vote_quantiles(vote_records: DataFrame, precincts: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of record vote counts per election.
-
-    The record-level join relies on adaptive skew-join splitting for a hot
-    precinct; the quantile sketch itself aggregates partially.
+def vote_quantiles(vote_cells: DataFrame, report_elections: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame:
+    """Median and 90th percentile of record vote counts per election, with the record count.
+
+    Records are first reduced to a histogram of (precinct, count) -> records,
+    partially aggregated before any shuffle, so a precinct with very many
+    records reaches the join with reports as one row per distinct count.  The
+    quantiles are then read from running sums over the distinct counts of each
+    election (a bounded set), which gives exact ranks.
     """
-    joined = vote_records.select(F.col("precinct__pid").alias("pid"), "vote_count").join(
-        precincts.select("pid", F.col("election__eid").alias("eid")), "pid"
+    hist = vote_cells.groupBy(F.col("inst_url").alias("pid"), F.col("value").alias("vote_count")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_eid = (
+        hist.join(report_elections.select("pid", F.col("election__eid").alias("eid")), "pid")
+        .groupBy("eid", "vote_count")
+        .agg(F.sum("n").alias("n"))
     )
-    q = F.percentile_approx("vote_count", [0.5, 0.9], accuracy)
-    return joined.groupBy("eid").agg(F.count(F.lit(1)).alias("records"), q.alias("_q")).select(
-        "eid", "records", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90")
+    ordered = Window.partitionBy("eid").orderBy("vote_count").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_eid.select(
+        "eid",
+        "vote_count",
+        F.sum("n").over(ordered).alias("_upto"),
+        F.sum("n").over(Window.partitionBy("eid")).alias("records"),
     )
+    picks = [
+        F.min(F.when(F.col("_upto") >= F.ceil(F.col("records") * F.lit(q)), F.col("vote_count"))).alias(f"p{int(q * 100)}")
+        for q in quantiles
+    ]
+    return running.groupBy("eid").agg(F.first("records").alias("records"), *picks)

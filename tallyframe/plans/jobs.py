@@ -33,9 +33,6 @@ from tallyframe.streaming.fetches import read_latest_fetches, start_latest_fetch
 from tallyframe.streaming.listing import read_listing_records, start_listing_records
 from tallyframe.streaming.totals import read_vote_totals, start_vote_totals
 
-CONTRACT_LABELS = C.ROW_KEY
-
-
 # inputs ---------------------------------------------------------------------------
 def _cells(spark, d) -> DataFrame:
     return S.read_table(spark, d, "report_cells")
@@ -332,8 +329,7 @@ def approx_distinct_candidates(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_vote_quantiles(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
-    records = m.vote_cells.select(F.col("inst_url").alias("precinct__pid"), F.col("value").alias("vote_count"))
-    return A.approx_vote_quantiles(records, m.report_elections)
+    return A.vote_quantiles(m.vote_cells, m.report_elections)
 
 
 # crawl ----------------------------------------------------------------------------------
