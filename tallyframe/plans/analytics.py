@@ -116,6 +116,25 @@ def turnout_by_precinct(statistics: DataFrame, eligible: DataFrame, profile: Pro
     )
 
 
+def ballot_balance(vote_cells: DataFrame, statistics: DataFrame, profile: Profile) -> DataFrame:
+    """Reports' vote-record totals against their valid-ballot statistic.
+
+    One row per report having both: the sum of its vote records, the mean of its
+    kept valid-ballot statistic cells, and votes minus valid ballots.  In a
+    consistent report the difference is 0; anything else marks a counting or
+    melting error.  Both sides are aggregated per report before they meet.
+    """
+    votes = vote_cells.groupBy(F.col("inst_url").alias("pid")).agg(F.sum("value").alias("votes"))
+    valid = (
+        statistics.filter(F.col("kept") & (F.col("variable") == F.lit(profile.valid_ballots_measure)))
+        .groupBy(F.col("inst_url").alias("pid"))
+        .agg(F.avg("value").alias("valid_ballots"))
+    )
+    return votes.join(valid, "pid").select(
+        "pid", "votes", "valid_ballots", (F.col("votes") - F.col("valid_ballots")).alias("difference")
+    )
+
+
 def overvote_precincts(vote_cells: DataFrame, eligible: DataFrame) -> DataFrame:
     """Reports whose vote records add up to more than their (positive) eligible voters."""
     totals = vote_cells.groupBy(F.col("inst_url").alias("pid")).agg(F.sum("value").alias("votes"))

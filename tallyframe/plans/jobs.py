@@ -309,6 +309,11 @@ def overvote_precincts(spark: SparkSession, d: str) -> DataFrame:
     return A.overvote_precincts(m.vote_cells, m.eligible)
 
 
+def ballot_balance(spark: SparkSession, d: str) -> DataFrame:
+    m = _model(spark, d)
+    return A.ballot_balance(m.vote_cells, m.statistics, m.profile)
+
+
 def precincts_without_votes(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
     return A.precincts_without_votes(m.precincts, m.vote_cells, m.cells)

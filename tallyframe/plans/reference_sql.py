@@ -333,6 +333,14 @@ FROM votes v JOIN eligible e ON e.inst_url = v.inst_url
 WHERE e.eligible_voters > 0
 GROUP BY v.inst_url, e.eligible_voters HAVING sum(v.value) > e.eligible_voters"""
 
+BALLOT_BALANCE_SQL = _with(_TERMS, _PROMOTE, _LIFT, _VOTES, _STATS) + """,
+v AS (SELECT inst_url AS pid, CAST(sum(value) AS BIGINT) AS votes FROM votes GROUP BY 1),
+b AS (
+  SELECT inst_url AS pid, avg(value) AS valid_ballots FROM stats
+  WHERE kept AND variable = 'Érvényes szavazólapok száma' GROUP BY 1
+)
+SELECT v.pid, v.votes, b.valid_ballots, v.votes - b.valid_ballots AS difference FROM v JOIN b ON v.pid = b.pid"""
+
 PRECINCTS_WITHOUT_VOTES_SQL = _MODEL_BASE + """
 SELECT p.pid, p.election__eid,
        EXISTS (SELECT 1 FROM report_cells c WHERE c.inst_url = p.pid) AS has_cells
@@ -426,6 +434,7 @@ ORACLE_SQL: dict[str, str] = {
     "turnout_by_precinct": TURNOUT_BY_PRECINCT_SQL,
     "overvote_precincts": OVERVOTE_PRECINCTS_SQL,
     "precincts_without_votes": PRECINCTS_WITHOUT_VOTES_SQL,
+    "ballot_balance": BALLOT_BALANCE_SQL,
     "build_elections": BUILD_ELECTIONS_SQL,
     "election_key": ELECTION_KEY_SQL,
     "build_geo_units": BUILD_GEO_UNITS_SQL,

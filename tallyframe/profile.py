@@ -41,6 +41,7 @@ class Profile:
     vote_id_digits: int = 10
     max_header_len: int = 3
     turnout_measure: str = "Szavazóként megjelentek száma összesen"
+    valid_ballots_measure: str = "Érvényes szavazólapok száma"
     default_section: str = field(default="")
 
     def __post_init__(self):
