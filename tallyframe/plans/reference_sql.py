@@ -446,4 +446,9 @@ ORACLE_SQL: dict[str, str] = {
     "external_vote_flags": EXTERNAL_VOTE_FLAGS_SQL,
     "latest_fetches": LATEST_FETCHES_SQL,
     "check_cell_keys": CHECK_CELL_KEYS_SQL,
+    # Jobs that write and read back, or stream, end with the rows of a batch job.
+    "stream_vote_totals": VOTES_BY_ORG_ELECTION_SQL,
+    "stream_latest_fetches": LATEST_FETCHES_SQL,
+    "replace_table_roundtrip": BUILD_VOTE_RECORDS_SQL,
+    "append_table_roundtrip": BUILD_GEO_UNITS_SQL,
 }
