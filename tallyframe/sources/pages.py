@@ -18,15 +18,24 @@ from tallyframe.sources import html as page_html
 cloudpickle.register_pickle_by_value(page_html)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Pages parsed per output batch: bounds worker memory when pages are large or
+# hold many cells, whatever the size of the incoming Arrow batch.
+PAGES_PER_SLICE = 256
+
 HREFS_SCHEMA = "fetch_id bigint, url string, hrefs array<string>"
 CELLS_SCHEMA = "fetch_id bigint, url string, table_no int, row_no int, variable string, value string"
 LISTING_SCHEMA = "fetch_id bigint, url string, reason string, row_pos int, link string, loc string, info string"
 
 
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_PER_SLICE):
+            yield batch.slice(start, PAGES_PER_SLICE).to_pydict()
+
+
 def _hrefs(batches):
     schema = pa.schema([("fetch_id", pa.int64()), ("url", pa.string()), ("hrefs", pa.list_(pa.string()))])
-    for batch in batches:
-        d = batch.to_pydict()
+    for d in _slices(batches):
         out = {"fetch_id": d["fetch_id"], "url": d["url"], "hrefs": [page_html.page_hrefs(h) for h in d["html"]]}
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
@@ -42,8 +51,7 @@ def _cells(batches):
             ("value", pa.string()),
         ]
     )
-    for batch in batches:
-        d = batch.to_pydict()
+    for d in _slices(batches):
         out = {k: [] for k in schema.names}
         for fid, url, html in zip(d["fetch_id"], d["url"], d["html"]):
             for t_no, r_no, c_no, text in page_html.page_cells(html):
@@ -69,8 +77,7 @@ def _listing(table_index):
                 ("info", pa.string()),
             ]
         )
-        for batch in batches:
-            d = batch.to_pydict()
+        for d in _slices(batches):
             out = {k: [] for k in schema.names}
             for fid, url, html in zip(d["fetch_id"], d["url"], d["html"]):
                 reason, rows = page_html.listing_rows(html, table_index)
