@@ -1,6 +1,6 @@
 """From melted report cells to labelled measure cells.
 
-Input cells follow the cell contract ``(inst_url, table_no, row_no, variable, value)``.
+Input cells follow the cell layout ``(inst_url, table_no, row_no, variable, value)``.
 The *column key* is ``(inst_url, table_no, variable)`` and the *row key* is
 ``(inst_url, table_no, row_no)``.
 
@@ -61,7 +61,7 @@ def promote_headers(cells: DataFrame, profile: Profile, drop_equal: bool = False
 
     With ``drop_equal=True`` every cell whose value equals its column header is
     dropped (a null value, or a column without header, keeps the cell), the
-    by-value rule of the original loader.  Repeated input rows count once.
+    by-value rule.  Repeated input rows count once.
 
     ``keep_source=True`` keeps the column name before promotion as
     ``_source_variable`` and leaves repeated rows in place, for callers that

@@ -166,8 +166,9 @@ def build_affiliations(vote_cells: DataFrame) -> DataFrame:
 class ElectionModel:
     """Lazily built tables of one load: cells + metadata + profile -> the ten entities.
 
-    ``drop_equal=True`` reproduces the original loader's by-value dropping of
-    cells equal to a header or a lifted label.
+    ``drop_equal=True`` switches to by-value dropping: every cell equal to its
+    column header or to a lifted label of its row is dropped, not only the
+    header and label cells themselves.
     """
 
     def __init__(

@@ -105,7 +105,7 @@ def normalize_cells(spark: SparkSession, d: str) -> DataFrame:
     return _model(spark, d).normalized
 
 
-def normalize_cells_reference_mode(spark: SparkSession, d: str) -> DataFrame:
+def normalize_cells_by_value(spark: SparkSession, d: str) -> DataFrame:
     return _model(spark, d, drop_equal=True).normalized
 
 
@@ -193,7 +193,7 @@ def build_vote_records(spark: SparkSession, d: str) -> DataFrame:
     return _model(spark, d).vote_records()
 
 
-def build_vote_records_reference_mode(spark: SparkSession, d: str) -> DataFrame:
+def build_vote_records_by_value(spark: SparkSession, d: str) -> DataFrame:
     return _model(spark, d, drop_equal=True).vote_records()
 
 

@@ -111,7 +111,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def scan_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Melted report cells under the cell contract: ``inst_url`` exposed as ``meta_id``.
+    """Melted report cells in the cell layout: ``inst_url`` exposed as ``meta_id``.
 
     Rows are kept as stored, repeats included.
     """

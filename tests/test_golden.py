@@ -105,7 +105,7 @@ def test_vote_records_default_mode(inputs):
     ]
 
 
-def test_vote_records_reference_mode_drops_count_equal_to_serial(inputs):
+def test_vote_records_by_value_drop_count_equal_to_serial(inputs):
     model = ElectionModel(*inputs, PROFILE, drop_equal=True)
     assert _records_with_candidates(model) == [
         ("vi-0000000000", 410, "FIDESZ-KDNP", U1, "Minta Anna"),
