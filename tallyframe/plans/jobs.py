@@ -413,7 +413,7 @@ def pages_to_vote_records(spark: SparkSession, d: str) -> DataFrame:
     out = new_run_dir(spark, "pages_to_vote_records")
     S.replace_table(w.report_cells(), posixpath.join(out, "cells"))
     cells = spark.read.parquet(posixpath.join(out, "cells"))
-    model = E.ElectionModel(cells, _meta(spark, d).limit(0), profile, shared=True)
+    model = E.ElectionModel(cells, _meta(spark, d), profile, shared=True)
     S.replace_table(model.quarantine, posixpath.join(out, "quarantine"))
     S.replace_table(model.vote_records(), posixpath.join(out, "vote_record"))
     model.numbered_votes.unpersist()
