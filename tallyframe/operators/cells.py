@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallyframe.functions.text import canonical_org, count_reject_reason, parse_count, rewrite_ordered
+from tallyframe.operators.reshape import keep_different
 from tallyframe.profile import Profile
 
 CELL_COLUMNS = ("inst_url", "table_no", "row_no", "variable", "value")
@@ -38,12 +39,19 @@ def is_header_cell(profile: Profile) -> Column:
     return (F.col("row_no") == 0) & (F.length("variable") <= profile.max_header_len)
 
 
+def filter_cells(cells: DataFrame, profile: Profile, variable: str | None = None) -> DataFrame:
+    """The header cells (default) or the cells of one variable."""
+    if variable is None:
+        return cells.filter(is_header_cell(profile))
+    return cells.filter(F.col("variable") == F.lit(variable))
+
+
 def column_headers(rewritten: DataFrame, profile: Profile) -> DataFrame:
     """(inst_url, table_no, variable, _header): the header value naming each placeholder column.
 
     With two different header cells for one column the greatest value wins.
     """
-    return rewritten.filter(is_header_cell(profile)).groupBy(*COLUMN_KEY).agg(F.max("value").alias("_header"))
+    return filter_cells(rewritten, profile).groupBy(*COLUMN_KEY).agg(F.max("value").alias("_header"))
 
 
 def header_cells(cells: DataFrame, profile: Profile) -> DataFrame:
@@ -70,7 +78,7 @@ def promote_headers(cells: DataFrame, profile: Profile, drop_equal: bool = False
     rewritten = with_serial_rewrite(cells.select(*CELL_COLUMNS), profile)
     joined = rewritten.join(column_headers(rewritten, profile), list(COLUMN_KEY), "left")
     if drop_equal:
-        kept = joined.filter(F.coalesce(F.col("value") != F.col("_header"), F.lit(True)))
+        kept = keep_different(joined, "value", "_header")
     else:
         kept = joined.filter(~is_header_cell(profile))
     promoted = kept.select(
@@ -138,7 +146,7 @@ def lift_labels(promoted: DataFrame, profile: Profile, drop_equal: bool = False,
         return lifted.filter(~F.col("variable").isin(*profile.labels))
     for label, col in zip(profile.labels, profile.label_columns):
         df = df.withColumn(col, F.max(F.when(F.col("variable") == F.lit(label), F.col("value"))).over(row))
-        df = df.filter(F.coalesce(F.col("value") != F.col(col), F.lit(True)))
+        df = keep_different(df, "value", col)
     return df
 
 

@@ -73,6 +73,11 @@ def split_members(df: DataFrame, col: str, sep: str = "-") -> DataFrame:
     return df.select(col, F.posexplode(F.split(F.col(col), re.escape(sep), -1)).alias("pos", "member"))
 
 
+def keep_different(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Keep rows where ``a`` differs from ``b``; a null on either side keeps the row."""
+    return df.filter(F.coalesce(F.col(a) != F.col(b), F.lit(True)))
+
+
 def drop_incomplete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of ``cols`` (all columns by default)."""
     return df.dropna("any", subset=list(cols) if cols else None)
