@@ -18,6 +18,17 @@ PROBLEM_SCHEMA = "table string, key string, problem string, rows bigint"
 ORPHAN_SCHEMA = "fk string, value string, rows bigint"
 
 
+class CheckFailed(ValueError):
+    """A strict check found rows it does not allow."""
+
+
+def fail_on_rows(df: DataFrame, what: str, show: int = 5) -> None:
+    """Raise when ``df`` has any row; the message shows the first few."""
+    sample = df.take(show)
+    if sample:
+        raise CheckFailed(f"{what}: {len(sample)}{'+' if len(sample) == show else ''} rows, e.g. {sample}")
+
+
 def check_entity_keys(df: DataFrame, entity: Entity) -> DataFrame:
     """Repeated key values (problem 'duplicate') and nulls in required columns ('null:<col>')."""
     parts = []

@@ -122,6 +122,12 @@ class CrawlWalk:
     def walk_quarantine(self) -> DataFrame:
         return K.listing_quarantine(self.walk_listing_outcomes)
 
+    def require_well_formed(self) -> None:
+        """Strict walk: fail when a followed settlement page has an unexpected layout."""
+        from tallyframe.operators.checks import fail_on_rows
+
+        fail_on_rows(self.walk_quarantine(), "settlement pages with an unexpected station table")
+
     # graph view ------------------------------------------------------------------
     def link_edges(self) -> DataFrame:
         """(src, dst): links of every successful fetch, by page kind."""

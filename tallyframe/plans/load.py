@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from tallyframe.operators import cells as C
-from tallyframe.operators.checks import check_keys, check_references
+from tallyframe.operators.checks import check_keys, check_references, fail_on_rows
 from tallyframe.plans.entities import ElectionModel
 from tallyframe.profile import Profile
 from tallyframe.sources.tables import replace_table
@@ -39,7 +39,9 @@ def quarantined_cells(model: ElectionModel) -> DataFrame:
     return bad_counts.unionByName(violating_cells)
 
 
-def load_dataset(cells: DataFrame, meta: DataFrame, profile: Profile, out_dir: str, drop_equal: bool = False) -> DataFrame:
+def load_dataset(
+    cells: DataFrame, meta: DataFrame, profile: Profile, out_dir: str, drop_equal: bool = False, strict: bool = False
+) -> DataFrame:
     """Build, check and write the ten tables under ``out_dir``; one row per table with its row count.
 
     Checks run as their own jobs before any table is written, and their findings
@@ -47,11 +49,17 @@ def load_dataset(cells: DataFrame, meta: DataFrame, profile: Profile, out_dir: s
     together with the quarantined cells.  Every table write replaces its folder,
     and ids are deterministic, so a rerun -- also after a stop part way --
     leaves the same tables.
+
+    ``strict=True`` fails before writing anything when a count cannot be read or
+    a vote row carries every organization label, instead of quarantining.
     """
     spark = cells.sparkSession
     model = ElectionModel(cells, meta, profile, drop_equal=drop_equal, shared=True)
     # Each table is computed once: the checks fill the cache and the writes read it.
     tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in model.tables().items()}
+    if strict:
+        fail_on_rows(model.quarantine, "unreadable counts")
+        fail_on_rows(model.label_violations, "vote rows with every organization label")
     problems = posixpath.join(out_dir, "problems")
     replace_table(quarantined_cells(model), posixpath.join(problems, "quarantine"))
     replace_table(check_keys(tables), posixpath.join(problems, "keys"))

@@ -110,3 +110,19 @@ def test_header_equal_value_kept_by_default(spark):
     default = sorted(r.value for r in C.promote_headers(cells, PROFILE).collect())
     by_value = sorted(r.value for r in C.drop_equal_values(cells, PROFILE).collect())
     assert default == ["3", "4"] and by_value == ["4"]
+
+
+def test_strict_load_fails_on_bad_counts(spark, tmp_path):
+    import pytest
+
+    from tallyframe.operators.checks import CheckFailed
+    from tallyframe.plans.load import load_dataset
+
+    # A made-up report whose only count is unreadable.
+    cells = spark.createDataFrame([("u", 1, 0, "Szavazat", "n/a"), ("u", 1, 0, "Lista neve", "X")], CELLS_SCHEMA)
+    meta = spark.createDataFrame([("u", dt.datetime(2010, 4, 11), False, False, "R", "M", None, "001", None)], META_SCHEMA)
+    with pytest.raises(CheckFailed):
+        load_dataset(cells, meta, PROFILE, str(tmp_path / "strict"), strict=True)
+    counts = dict(load_dataset(cells, meta, PROFILE, str(tmp_path / "lenient")).collect())
+    assert counts["vote_record"] == 0
+    assert spark.read.parquet(str(tmp_path / "lenient" / "problems" / "quarantine")).count() == 1
