@@ -177,11 +177,44 @@ precincts AS (
 )"""
 
 
+def _by_value_steps() -> str:
+    """Header promotion that drops cells equal to their header, then six lift-and-drop steps."""
+    parts = ["""
+promoted_bv AS (
+  SELECT c.inst_url, c.table_no, c.row_no, coalesce(h.header, c.variable) AS variable, c.value
+  FROM cells c LEFT JOIN hdr h ON c.inst_url = h.inst_url AND c.table_no = h.table_no AND c.variable = h.variable
+  WHERE c.value IS NULL OR h.header IS NULL OR c.value <> h.header
+),
+s0 AS (SELECT * FROM promoted_bv)"""]
+    for k, col in enumerate(_LABELS, start=1):
+        kept = ", ".join(f"s.{c}" for c in _LABELS[: k - 1])
+        kept = (kept + ", ") if kept else ""
+        parts.append(f"""
+lab{k} AS (
+  SELECT s.inst_url, s.table_no, s.row_no, max(s.value) FILTER (WHERE s.variable = lbl.l{k}) AS {col}
+  FROM s{k - 1} s, lbl GROUP BY s.inst_url, s.table_no, s.row_no
+),
+s{k} AS (
+  SELECT s.inst_url, s.table_no, s.row_no, s.variable, s.value, {kept}l.{col}
+  FROM s{k - 1} s JOIN lab{k} l ON s.inst_url = l.inst_url AND s.table_no = l.table_no AND s.row_no = l.row_no
+  WHERE s.value IS NULL OR l.{col} IS NULL OR s.value <> l.{col}
+)""")
+    return ",".join(parts)
+
+
 def _with(*parts: str) -> str:
     return "WITH RECURSIVE" + ",".join(parts) + "\n"
 
 
 _CELLS_BASE = _with(_TERMS, _PROMOTE, _LIFT)
+_LIFT_BY_VALUE = _LIFT.split("counted AS")[1]
+_BY_VALUE_BASE = _with(
+    _TERMS,
+    _PROMOTE.split("promoted AS")[0].rstrip().rstrip(","),
+    _by_value_steps(),
+    "\nlifted AS (SELECT * FROM s6),\ncounted AS" + _LIFT_BY_VALUE,
+    _VOTES,
+)
 _VOTES_BASE = _with(_TERMS, _PROMOTE, _LIFT, _VOTES)
 _STATS_BASE = _with(_TERMS, _PROMOTE, _LIFT, _STATS)
 _MODEL_BASE = _with(_TERMS, _PROMOTE, _LIFT, _VOTES, _STATS, _REPORTS)
@@ -242,6 +275,12 @@ CANONICAL_ORG_SQL = _with(_TERMS, _PROMOTE, _LIFT, _VOTES.replace(
 SELECT DISTINCT v.jelolo_szervezet AS org1, v.partlista_neve AS org2, v.lista_neve AS org3, m.nid
 FROM votes0 v JOIN omap m ON v.org0 = m.org0"""
 
+NORMALIZE_CELLS_BY_VALUE_SQL = _BY_VALUE_BASE + f"SELECT inst_url, table_no, row_no, variable, value, {_L}, is_statistic FROM normalized"
+
+BUILD_VOTE_RECORDS_BY_VALUE_SQL = _BY_VALUE_BASE + """
+SELECT 'vi-' || lpad(CAST(n AS VARCHAR), 10, '0') AS vid, value AS vote_count, org__nid, inst_url AS precinct__pid
+FROM numbered"""
+
 SEQUENTIAL_VOTE_IDS_SQL = _VOTES_BASE + """
 SELECT inst_url, table_no, row_no, variable, 'vi-' || lpad(CAST(n AS VARCHAR), 10, '0') AS vid FROM numbered"""
 
@@ -409,6 +448,8 @@ ORACLE_SQL: dict[str, str] = {
     "parse_counts": PARSE_COUNTS_SQL,
     "quarantine_bad_counts": QUARANTINE_BAD_COUNTS_SQL,
     "normalize_cells": NORMALIZE_CELLS_SQL,
+    "normalize_cells_reference_mode": NORMALIZE_CELLS_BY_VALUE_SQL,
+    "build_vote_records_reference_mode": BUILD_VOTE_RECORDS_BY_VALUE_SQL,
     "statistic_cells": STATISTIC_CELLS_SQL,
     "canonical_variable": CANONICAL_VARIABLE_SQL,
     "check_exclusive_labels": CHECK_EXCLUSIVE_LABELS_SQL,
