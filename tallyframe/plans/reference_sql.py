@@ -437,6 +437,7 @@ SELECT inst_url, table_no, row_no, variable, CAST(count(*) AS BIGINT) AS cells,
        CAST(count(DISTINCT value) AS BIGINT) AS distinct_values
 FROM promoted GROUP BY 1, 2, 3, 4 HAVING count(*) > 1"""
 
+# Reference SQL of each job, by job function name in ``tallyframe.plans.jobs``.
 ORACLE_SQL: dict[str, str] = {
     "scan_cells": SCAN_CELLS_SQL,
     "scan_report_meta": SCAN_REPORT_META_SQL,
@@ -448,8 +449,8 @@ ORACLE_SQL: dict[str, str] = {
     "parse_counts": PARSE_COUNTS_SQL,
     "quarantine_bad_counts": QUARANTINE_BAD_COUNTS_SQL,
     "normalize_cells": NORMALIZE_CELLS_SQL,
-    "normalize_cells_reference_mode": NORMALIZE_CELLS_BY_VALUE_SQL,
-    "build_vote_records_reference_mode": BUILD_VOTE_RECORDS_BY_VALUE_SQL,
+    "normalize_cells_by_value": NORMALIZE_CELLS_BY_VALUE_SQL,
+    "build_vote_records_by_value": BUILD_VOTE_RECORDS_BY_VALUE_SQL,
     "statistic_cells": STATISTIC_CELLS_SQL,
     "canonical_variable": CANONICAL_VARIABLE_SQL,
     "check_exclusive_labels": CHECK_EXCLUSIVE_LABELS_SQL,
@@ -477,7 +478,7 @@ ORACLE_SQL: dict[str, str] = {
     "precincts_without_votes": PRECINCTS_WITHOUT_VOTES_SQL,
     "ballot_balance": BALLOT_BALANCE_SQL,
     "build_elections": BUILD_ELECTIONS_SQL,
-    "election_key": ELECTION_KEY_SQL,
+    "election_key_query": ELECTION_KEY_SQL,
     "build_geo_units": BUILD_GEO_UNITS_SQL,
     "build_geo_hierarchy": BUILD_GEO_HIERARCHY_SQL,
     "geo_key": GEO_KEY_SQL,

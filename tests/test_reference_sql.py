@@ -9,10 +9,7 @@ from tallyframe.plans import jobs
 from tallyframe.plans.reference_sql import ORACLE_SQL
 from tests.conftest import TABLES, sorted_rows
 
-JOB_OF = {name: getattr(jobs, name, None) for name in ORACLE_SQL}
-JOB_OF["election_key"] = jobs.election_key_query
-JOB_OF["normalize_cells_reference_mode"] = jobs.normalize_cells_by_value
-JOB_OF["build_vote_records_reference_mode"] = jobs.build_vote_records_by_value
+JOB_OF = {name: getattr(jobs, name) for name in ORACLE_SQL}
 
 
 def _duck(folder):
