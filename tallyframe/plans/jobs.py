@@ -60,41 +60,50 @@ def _walk(spark, d) -> CrawlWalk:
 
 # scans ------------------------------------------------------------------------------
 def scan_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Report cells read with their declared schema, ``inst_url`` exposed as ``meta_id``."""
     return S.scan_cells(spark, S.table_path(d, "report_cells"))
 
 
 def scan_report_meta(spark: SparkSession, d: str) -> DataFrame:
+    """Report metadata read with its declared schema, with the election key and ``start_date``."""
     return S.scan_report_meta(spark, S.table_path(d, "report_meta"))
 
 
 # cells ------------------------------------------------------------------------------
 def header_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Row-0 cells of placeholder columns: the header that names each column."""
     return C.header_cells(_cells(spark, d), _profile(spark, d))
 
 
 def promote_headers(spark: SparkSession, d: str) -> DataFrame:
+    """Cells with placeholder columns renamed by their header, header cells dropped."""
     return C.promote_headers(_cells(spark, d), _profile(spark, d))
 
 
 def drop_equal_values(spark: SparkSession, d: str) -> DataFrame:
+    """Header promotion that also drops every data cell equal to its column header."""
     return C.drop_equal_values(_cells(spark, d), _profile(spark, d))
 
 
 def lift_label(spark: SparkSession, d: str) -> DataFrame:
+    """Cells with the candidate-name label of their row copied on, label cells dropped."""
     profile = _profile(spark, d)
     return C.lift_label(C.promote_headers(_cells(spark, d), profile), profile.labels[2], "label")
 
 
 def lift_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Measure cells with all six row labels as columns, values still text."""
     m = _model(spark, d)
     return m.lifted.select(*C.CELL_COLUMNS, *m.profile.label_columns)
 
 
 def parse_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Measure cells whose text reads as a whole number, as bigint."""
     return C.parse_counts(_model(spark, d).lifted).select(*C.CELL_ORDER, "value")
 
 
 def quarantine_bad_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Measure cells whose count cannot be read, with the reason; written as the quarantine table."""
     m = _model(spark, d)
     out = new_run_dir(spark, "quarantine_bad_counts")
     S.replace_table(m.quarantine, out)
@@ -102,122 +111,150 @@ def quarantine_bad_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalize_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Measure cells with real names, lifted labels, integer values and a statistic flag."""
     return _model(spark, d).normalized
 
 
 def normalize_cells_by_value(spark: SparkSession, d: str) -> DataFrame:
+    """Normalization that drops every cell equal to a header or a lifted label of its row."""
     return _model(spark, d, drop_equal=True).normalized
 
 
 def statistic_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Statistic cells with canonical names, section and whether the section is kept."""
     return _model(spark, d).statistics
 
 
 def canonical_variable(spark: SparkSession, d: str) -> DataFrame:
+    """Each statistic name with its canonical spelling after the ordered variable rules."""
     m = _model(spark, d)
     return C.canonical_variables(m.normalized, m.profile)
 
 
 def canonical_org(spark: SparkSession, d: str) -> DataFrame:
+    """Each triple of organization labels with its canonical organization key."""
     m = _model(spark, d)
     return C.canonical_orgs(m.normalized, m.profile)
 
 
 def check_exclusive_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Vote rows carrying all three organization labels (the check fails when any exist)."""
     return _model(spark, d).label_violations
 
 
 def check_cell_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Cells sharing a row and column name after header promotion."""
     return C.check_cell_keys(_model(spark, d).promoted)
 
 
 def sequential_vote_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Gap-free vote ids of the vote cells in (report, table, row, column) order."""
     return _model(spark, d).numbered_votes.select(*C.CELL_ORDER, "vid")
 
 
 # metadata ---------------------------------------------------------------------------
 def clean_info_text(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned info text of each report."""
     reports = E.distinct_reports(_meta(spark, d)).filter(F.col("info").isNotNull())
     return reports.select("meta_id", clean_text("info").alias("clean"))
 
 
 def explode_keywords(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned lower-case keyword tokens of each report's info text."""
     return explode_keyword_tokens(E.distinct_reports(_meta(spark, d)))
 
 
 def one_hot_keywords(spark: SparkSession, d: str) -> DataFrame:
+    """One flag per external-vote keyword telling whether a report's info holds it."""
     return one_hot_keyword_flags(E.distinct_reports(_meta(spark, d)), _profile(spark, d).keywords)
 
 
 def external_vote_flags(spark: SparkSession, d: str) -> DataFrame:
+    """Whether a report's info marks external, special or re-registered voting."""
     return E.external_vote_flags(_meta(spark, d), _profile(spark, d))
 
 
 def election_key_query(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct (polling day, ballot type, round) with its election key."""
     meta = _meta(spark, d).select("held_date", "is_individual", "is_second_round").distinct()
     return meta.withColumn("eid", election_key("held_date", "is_individual", "is_second_round"))
 
 
 def geo_key(spark: SparkSession, d: str) -> DataFrame:
+    """County and settlement keys of each report."""
     return E.geo_keys(_meta(spark, d), _profile(spark, d))
 
 
 # statistics -------------------------------------------------------------------------
 def pivot_statistics(spark: SparkSession, d: str) -> DataFrame:
+    """Mean of each register measure per report, over kept statistics."""
     m = _model(spark, d)
     return E.pivot_statistics(m.statistics, m.profile)
 
 
 def eligible_voters(spark: SparkSession, d: str) -> DataFrame:
+    """Eligible voters per report: the largest per-measure mean."""
     return _model(spark, d).eligible
 
 
 # entities ---------------------------------------------------------------------------
 def build_elections(spark: SparkSession, d: str) -> DataFrame:
+    """The election table."""
     return E.build_elections(_meta(spark, d), _profile(spark, d))
 
 
 def build_geo_units(spark: SparkSession, d: str) -> DataFrame:
+    """The geographical-unit table: counties and settlements with hashed keys and levels."""
     return E.build_geo_units(_meta(spark, d), _profile(spark, d))
 
 
 def build_geo_hierarchy(spark: SparkSession, d: str) -> DataFrame:
+    """County-to-settlement edges."""
     return E.build_hierarchy(_meta(spark, d), _profile(spark, d))
 
 
 def build_precincts(spark: SparkSession, d: str) -> DataFrame:
+    """The precinct table: one row per report."""
     return _model(spark, d).precincts
 
 
 def build_vote_records(spark: SparkSession, d: str) -> DataFrame:
+    """The vote table with gap-free ids."""
     return _model(spark, d).vote_records()
 
 
 def build_vote_records_by_value(spark: SparkSession, d: str) -> DataFrame:
+    """The vote table over by-value normalized cells."""
     return _model(spark, d, drop_equal=True).vote_records()
 
 
 def build_organizations(spark: SparkSession, d: str) -> DataFrame:
+    """The nominating-organization table."""
     return _model(spark, d).organizations()
 
 
 def build_parties(spark: SparkSession, d: str) -> DataFrame:
+    """The party table: members of the organization keys."""
     return _model(spark, d).parties()
 
 
 def build_affiliations(spark: SparkSession, d: str) -> DataFrame:
+    """Party-to-organization bridge."""
     return _model(spark, d).affiliations()
 
 
 def build_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Vote-to-candidate bridge for candidate-ballot records."""
     return _model(spark, d).runs()
 
 
 def build_candidates(spark: SparkSession, d: str) -> DataFrame:
+    """The candidate table: distinct candidate names of the runs."""
     return _model(spark, d).candidates()
 
 
 def split_members(spark: SparkSession, d: str) -> DataFrame:
+    """Members of each organization key, split at every hyphen."""
     return split_member_pieces(_model(spark, d).vote_cells.select("org__nid").distinct(), "org__nid")
 
 
@@ -228,12 +265,14 @@ def _shared_tables(spark, d):
 
 
 def check_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Repeated keys and nulls in required columns of the built tables."""
     from tallyframe.operators.checks import check_keys as keys
 
     return keys(_shared_tables(spark, d))
 
 
 def check_references(spark: SparkSession, d: str) -> DataFrame:
+    """Foreign-key values of the built tables without a parent row."""
     from tallyframe.operators.checks import check_references as refs
 
     return refs(_shared_tables(spark, d))
@@ -241,6 +280,7 @@ def check_references(spark: SparkSession, d: str) -> DataFrame:
 
 # the load and round trips -------------------------------------------------------------
 def load_election_dataset(spark: SparkSession, d: str) -> DataFrame:
+    """The whole load: ten checked tables written under a fresh run folder; row counts."""
     cells = S.read_declared(spark, S.table_path(d, "report_cells"), S.CELLS_SCHEMA)
     meta = S.read_declared(spark, S.table_path(d, "report_meta"), S.META_SCHEMA)
     return load_dataset(cells, meta, _profile(spark, d), new_run_dir(spark, "election_dataset"))
@@ -268,53 +308,64 @@ def append_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
 
 # analytics -----------------------------------------------------------------------------
 def votes_by_org_election(spark: SparkSession, d: str) -> DataFrame:
+    """Total votes, records and precincts of each organization in each election."""
     m = _model(spark, d)
     return A.votes_by_org_election(m.vote_cells, m.report_elections)
 
 
 def org_vote_share_by_election(spark: SparkSession, d: str) -> DataFrame:
+    """Share and rank of each organization in its election."""
     return A.org_vote_share_by_election(votes_by_org_election(spark, d))
 
 
 def vote_share_by_precinct(spark: SparkSession, d: str) -> DataFrame:
+    """Share of each organization in each precinct report."""
     return A.vote_share_by_precinct(_model(spark, d).vote_cells)
 
 
 def precinct_winners(spark: SparkSession, d: str) -> DataFrame:
+    """Leading organizations of each precinct with their margin."""
     return A.precinct_winners(vote_share_by_precinct(spark, d))
 
 
 def party_votes_via_affiliation(spark: SparkSession, d: str) -> DataFrame:
+    """Votes credited to each party through its organizations, per election."""
     m = _model(spark, d)
     return A.party_votes_via_affiliation(A.votes_by_org_election(m.vote_cells, m.report_elections), m.affiliations())
 
 
 def candidate_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Votes and precinct count of each candidate name per election."""
     m = _model(spark, d)
     return A.candidate_totals(m.vote_cells, m.report_elections, m.profile)
 
 
 def votes_by_county(spark: SparkSession, d: str) -> DataFrame:
+    """Votes of each organization per election and county."""
     m = _model(spark, d)
     return A.votes_by_county(m.vote_cells, m.meta, m.profile)
 
 
 def turnout_by_precinct(spark: SparkSession, d: str) -> DataFrame:
+    """Voters who appeared over eligible voters, per report."""
     m = _model(spark, d)
     return A.turnout_by_precinct(m.statistics, m.eligible, m.profile)
 
 
 def overvote_precincts(spark: SparkSession, d: str) -> DataFrame:
+    """Reports whose votes exceed their eligible voters."""
     m = _model(spark, d)
     return A.overvote_precincts(m.vote_cells, m.eligible)
 
 
 def ballot_balance(spark: SparkSession, d: str) -> DataFrame:
+    """Vote totals of each report against its valid-ballot statistic."""
     m = _model(spark, d)
     return A.ballot_balance(m.vote_cells, m.statistics, m.profile)
 
 
 def precincts_without_votes(spark: SparkSession, d: str) -> DataFrame:
+    """Precincts with no vote record, and whether they had cells at all."""
     m = _model(spark, d)
     return A.precincts_without_votes(m.precincts, m.vote_cells, m.cells)
 
@@ -328,37 +379,45 @@ def coalition_blocs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_candidates(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated number of distinct candidate names per election."""
     m = _model(spark, d)
     return A.approx_distinct_candidates(m.vote_cells, m.report_elections, m.profile)
 
 
 def approx_vote_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Median and 90th percentile of record vote counts per election."""
     m = _model(spark, d)
     return A.vote_quantiles(m.vote_cells, m.report_elections)
 
 
 # crawl ----------------------------------------------------------------------------------
 def latest_fetches(spark: SparkSession, d: str) -> DataFrame:
+    """Latest successful fetch of every URL in the crawl store."""
     return _walk(spark, d).latest
 
 
 def extract_link_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Election ids of the anchors of election-list pages."""
     return _walk(spark, d).link_ids_all.select("fetch_id", "pos", "ea")
 
 
 def expand_letter_urls(spark: SparkSession, d: str) -> DataFrame:
+    """Settlement-index URLs: every election id crossed with the letters."""
     return _walk(spark, d).letter_urls_all
 
 
 def extract_settlement_links(spark: SparkSession, d: str) -> DataFrame:
+    """Settlement-page links of the letter index pages."""
     return _walk(spark, d).settlement_links_all.select("fetch_id", "pos", "link")
 
 
 def extract_listing_records(spark: SparkSession, d: str) -> DataFrame:
+    """Station rows of settlement pages: link, address, notes."""
     return _walk(spark, d).listing_records_all
 
 
 def quarantine_listing_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Settlement pages with an unexpected station table, with the reason; written as the quarantine table."""
     from tallyframe.operators.crawl import listing_quarantine
 
     out = new_run_dir(spark, "listing_quarantine")
@@ -367,14 +426,17 @@ def quarantine_listing_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_url_params(spark: SparkSession, d: str) -> DataFrame:
+    """Election and station parameters of settlement-page URLs and station links."""
     return _walk(spark, d).url_params_all.drop("url")
 
 
 def route_report_urls(spark: SparkSession, d: str) -> DataFrame:
+    """The two report URLs of every station row."""
     return _walk(spark, d).report_urls_all.drop("page_url")
 
 
 def select_report_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Latest stored HTML of every linked report page."""
     from tallyframe.operators.crawl import select_report_pages as select_pages
 
     w = _walk(spark, d)
@@ -382,10 +444,12 @@ def select_report_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def tables_to_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Every table of every stored report page melted to report cells."""
     return _walk(spark, d).report_cells()
 
 
 def pending_urls(spark: SparkSession, d: str) -> DataFrame:
+    """Discovered URLs still lacking a successful fetch, with their stage; written as the pending list."""
     out = new_run_dir(spark, "pending_urls")
     S.replace_table(_walk(spark, d).pending(), out)
     return spark.read.parquet(out)
@@ -403,6 +467,7 @@ def collect_report_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def crawl_reachability(spark: SparkSession, d: str) -> DataFrame:
+    """Every URL reachable from the election list, with link distance and fetch state."""
     return _walk(spark, d).reachability()
 
 
@@ -423,6 +488,7 @@ def pages_to_vote_records(spark: SparkSession, d: str) -> DataFrame:
 
 # streams --------------------------------------------------------------------------------
 def stream_latest_fetches(spark: SparkSession, d: str) -> DataFrame:
+    """Latest successful fetch per URL maintained by a stream over the crawl store."""
     out = new_run_dir(spark, "stream_latest_fetches")
     source = SC.stream_source(spark, S.table_path(d, "crawled_pages"), S.PAGES_SCHEMA)
     start_latest_fetches(source, posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
@@ -430,6 +496,7 @@ def stream_latest_fetches(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_listing_records(spark: SparkSession, d: str) -> DataFrame:
+    """Station rows extracted by a stream over the crawl store."""
     out = new_run_dir(spark, "stream_listing_records")
     source = SC.stream_source(spark, S.table_path(d, "crawled_pages"), S.PAGES_SCHEMA)
     start_listing_records(source, posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
@@ -437,6 +504,7 @@ def stream_listing_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_vote_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Running vote totals per election and organization from a stream of report cells."""
     out = new_run_dir(spark, "stream_vote_totals")
     source = SC.stream_source(spark, S.table_path(d, "report_cells"), S.CELLS_SCHEMA)
     start_vote_totals(source, _meta(spark, d), _profile(spark, d), posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
