@@ -135,6 +135,25 @@ def ballot_balance(vote_cells: DataFrame, statistics: DataFrame, profile: Profil
     )
 
 
+def turnout_by_settlement(turnout: DataFrame, meta: DataFrame, profile: Profile) -> DataFrame:
+    """Turnout per election, county and settlement over precincts with both counts.
+
+    Precincts count when they have voters who appeared and a positive eligible
+    count; turnout is the ratio of the sums.  County and settlement names are
+    used as stored, so same-named settlements of different counties stay apart.
+    """
+    usable = turnout.filter(F.col("appeared").isNotNull() & (F.col("eligible_voters") > 0))
+    reports = with_election_key(distinct_reports(meta), profile).select(
+        F.col("meta_id").alias("inst_url"), "eid", "region_name", "main_name"
+    )
+    sums = usable.join(reports, "inst_url").groupBy("eid", "region_name", "main_name").agg(
+        F.count(F.lit(1)).alias("precincts"),
+        F.sum("appeared").alias("appeared"),
+        F.sum("eligible_voters").alias("eligible_voters"),
+    )
+    return sums.withColumn("turnout", F.col("appeared") / F.col("eligible_voters"))
+
+
 def overvote_precincts(vote_cells: DataFrame, eligible: DataFrame) -> DataFrame:
     """Reports whose vote records add up to more than their (positive) eligible voters."""
     totals = vote_cells.groupBy(F.col("inst_url").alias("pid")).agg(F.sum("value").alias("votes"))

@@ -352,6 +352,12 @@ def turnout_by_precinct(spark: SparkSession, d: str) -> DataFrame:
     return A.turnout_by_precinct(m.statistics, m.eligible, m.profile)
 
 
+def turnout_by_settlement(spark: SparkSession, d: str) -> DataFrame:
+    """Turnout per election, county and settlement."""
+    m = _model(spark, d)
+    return A.turnout_by_settlement(A.turnout_by_precinct(m.statistics, m.eligible, m.profile), m.meta, m.profile)
+
+
 def overvote_precincts(spark: SparkSession, d: str) -> DataFrame:
     """Reports whose votes exceed their eligible voters."""
     m = _model(spark, d)

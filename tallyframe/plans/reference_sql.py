@@ -365,6 +365,16 @@ SELECT e.inst_url, e.eligible_voters, a.appeared,
        CASE WHEN e.eligible_voters <> 0 THEN a.appeared / e.eligible_voters END AS turnout
 FROM eligible e LEFT JOIN appeared a ON a.inst_url = e.inst_url"""
 
+TURNOUT_BY_SETTLEMENT_SQL = f"""
+WITH t AS ({TURNOUT_BY_PRECINCT_SQL}),
+r AS (SELECT DISTINCT meta_id, {_eid()} AS eid, region_name, main_name FROM report_meta)
+SELECT r.eid, r.region_name, r.main_name, CAST(count(*) AS BIGINT) AS precincts,
+       sum(t.appeared) AS appeared, sum(t.eligible_voters) AS eligible_voters,
+       sum(t.appeared) / sum(t.eligible_voters) AS turnout
+FROM t JOIN r ON r.meta_id = t.inst_url
+WHERE t.appeared IS NOT NULL AND t.eligible_voters > 0
+GROUP BY 1, 2, 3"""
+
 OVERVOTE_PRECINCTS_SQL = _with(_TERMS, _PROMOTE, _LIFT, _VOTES, _STATS) + """
 SELECT v.inst_url AS pid, CAST(sum(v.value) AS BIGINT) AS votes, e.eligible_voters,
        sum(v.value) - e.eligible_voters AS excess
@@ -477,6 +487,7 @@ ORACLE_SQL: dict[str, str] = {
     "overvote_precincts": OVERVOTE_PRECINCTS_SQL,
     "precincts_without_votes": PRECINCTS_WITHOUT_VOTES_SQL,
     "ballot_balance": BALLOT_BALANCE_SQL,
+    "turnout_by_settlement": TURNOUT_BY_SETTLEMENT_SQL,
     "build_elections": BUILD_ELECTIONS_SQL,
     "election_key_query": ELECTION_KEY_SQL,
     "build_geo_units": BUILD_GEO_UNITS_SQL,
