@@ -133,3 +133,48 @@ def test_pages_to_vote_records_end_to_end(spark, folder):
     cells = jobs.tables_to_cells(spark, folder)
     report_urls = {r.precinct__pid for r in records.select("precinct__pid").distinct().collect()}
     assert report_urls <= {r.inst_url for r in cells.select("inst_url").distinct().collect()}
+
+
+def test_pages_to_vote_records_match_sql_over_melted_cells(spark, folder, tmp_path):
+    import duckdb
+
+    from tallyframe.plans.reference_sql import BUILD_VOTE_RECORDS_SQL
+
+    melted = str(tmp_path / "melted")
+    jobs.tables_to_cells(spark, folder).write.parquet(melted)
+    con = duckdb.connect()
+    con.read_parquet(f"{melted}/*.parquet").create_view("report_cells")
+    for t in ("alias_rules", "profile_terms"):
+        con.read_parquet(f"{folder}/{t}.parquet").create_view(t)
+    want = con.sql(BUILD_VOTE_RECORDS_SQL).fetchall()
+    assert sorted_rows(jobs.pages_to_vote_records(spark, folder).collect()) == sorted_rows(want)
+
+
+def test_url_params_match_regex(spark, folder):
+    records = {(r.fetch_id, r.row_pos): (r.url, r.link) for r in jobs.extract_listing_records(spark, folder).collect()}
+    for r in jobs.extract_url_params(spark, folder).collect():
+        url, link = records[(r.fetch_id, r.row_pos)]
+        page = re.search(r"EA=([0-9]+)&", url)
+        assert r.page_ea == (int(page.group(1)) if page else None)
+        m = re.search(r"EA=([0-9]+)&MAZ=([0-9]+)&TAZ=([0-9]+)&SORSZ=([0-9]+)", link)
+        assert r.params == (m.group(0) if m else None)
+        assert (r.ea, r.maz, r.taz, r.sorsz) == (tuple(int(x) for x in m.groups()) if m else (None,) * 4)
+
+
+def test_select_report_pages_and_pending_by_brute_force(spark, folder, pages):
+    latest = {}
+    for p in pages:
+        if _ok(p):
+            key = (p["fetched_at"], p["fetch_id"])
+            if p["url"] not in latest or key > (latest[p["url"]]["fetched_at"], latest[p["url"]]["fetch_id"]):
+                latest[p["url"]] = p
+    linked = {r.url for r in jobs.route_report_urls(spark, folder).collect()}
+    want = [(u, latest[u]["fetch_id"], latest[u]["fetched_at"], latest[u]["html"]) for u in linked if u in latest]
+    assert sorted_rows(jobs.select_report_pages(spark, folder).collect()) == sorted_rows(want)
+
+    discovered = {(CRAWL.seed, "list")}
+    discovered |= {(r.url, "letter") for r in jobs.expand_letter_urls(spark, folder).collect()}
+    discovered |= {(r.link, "loc") for r in jobs.extract_settlement_links(spark, folder).collect()}
+    discovered |= {(u, "report") for u in linked}
+    want_pending = sorted((u, s) for u, s in discovered if u not in latest)
+    assert sorted(tuple(r) for r in jobs.pending_urls(spark, folder).collect()) == want_pending

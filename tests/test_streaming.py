@@ -51,12 +51,16 @@ def test_latest_fetches_stream_with_restart(spark, data_root, tmp_path):
     assert sorted_rows(got.collect()) == sorted_rows(K.latest_fetches(pages).collect())
 
 
-def test_listing_stream_equals_batch(spark, data_root, tmp_path):
+def test_listing_stream_with_restart_equals_batch(spark, data_root, tmp_path):
     pages = read_table(spark, os.path.join(data_root, "sf0.001"), "crawled_pages")
-    folder = str(tmp_path / "in")
-    _write_parts(pages, folder, [F.col("fetch_id") % 2 == 0, F.col("fetch_id") % 2 == 1])
+    staged, incoming = str(tmp_path / "staged"), str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    _write_parts(pages, staged, [F.col("fetch_id") % 2 == 0, F.col("fetch_id") % 2 == 1])
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    start_listing_records(stream_source(spark, folder + "/*", PAGES_SCHEMA, 1), out, ck)
+    _arrive(staged, incoming, ["part0"])
+    start_listing_records(stream_source(spark, incoming + "/*", PAGES_SCHEMA, 1), out, ck)
+    _arrive(staged, incoming, ["part1"])
+    start_listing_records(stream_source(spark, incoming + "/*", PAGES_SCHEMA, 1), out, ck)
     outcomes = K.listing_outcomes(pages)
     assert sorted_rows(read_listing_records(spark, out).collect()) == sorted_rows(K.listing_records(outcomes).collect())
     assert read_listing_quarantine(spark, out).count() == K.listing_quarantine(outcomes).count()
