@@ -178,3 +178,62 @@ def test_select_report_pages_and_pending_by_brute_force(spark, folder, pages):
     discovered |= {(u, "report") for u in linked}
     want_pending = sorted((u, s) for u, s in discovered if u not in latest)
     assert sorted(tuple(r) for r in jobs.pending_urls(spark, folder).collect()) == want_pending
+
+
+def _melt_by_regex(page):
+    """Independent melt: regex tokens of table/tr/td/th, text between tags, implied end tags."""
+    import html as std_html
+
+    body = re.sub(r"(?is)<!--.*?-->", "", page)
+    body = re.sub(r"(?is)<(script|style)\b.*?</\1\s*>", "", body)
+    tables, stack = [], []
+    pos = 0
+    for m in re.finditer(r"(?is)<(/?)([a-z][a-z0-9]*)\b[^>]*>", body):
+        text = std_html.unescape(body[pos:m.start()])
+        pos = m.end()
+        for t in stack:
+            if t["cell"] is not None:
+                t["cell"].append(text)
+        closing, tag = m.group(1) == "/", m.group(2).lower()
+        if tag == "table" and not closing:
+            t = {"rows": [], "row": None, "cell": None}
+            tables.append(t["rows"])
+            stack.append(t)
+        elif tag == "table" and stack:
+            stack.pop()
+        elif stack and tag == "tr":
+            top = stack[-1]
+            top["cell"] = None
+            top["row"] = None
+            if not closing:
+                top["row"] = []
+                top["rows"].append(top["row"])
+        elif stack and tag in ("td", "th"):
+            top = stack[-1]
+            top["cell"] = None
+            if not closing:
+                if top["row"] is None:
+                    top["row"] = []
+                    top["rows"].append(top["row"])
+                top["cell"] = []
+                top["row"].append(top["cell"])
+    return [
+        (t, r, str(c), "".join(parts).strip())
+        for t, rows in enumerate(tables)
+        for r, row in enumerate(rows)
+        for c, parts in enumerate(row)
+    ]
+
+
+def test_tables_to_cells_matches_regex_melt(spark, folder, pages):
+    latest = {}
+    for p in pages:
+        if _ok(p) and p["handler"] == "report":
+            key = (p["fetched_at"], p["fetch_id"])
+            if p["url"] not in latest or key > (latest[p["url"]]["fetched_at"], latest[p["url"]]["fetch_id"]):
+                latest[p["url"]] = p
+    want = []
+    for url, p in latest.items():
+        if p["html"].rstrip().lower().endswith("</html>"):
+            want += [(url, *cell) for cell in _melt_by_regex(p["html"])]
+    assert sorted_rows(jobs.tables_to_cells(spark, folder).collect()) == sorted_rows(want)
