@@ -32,19 +32,25 @@ def is_complete_page(c: str = "html"):
     return F.col(c).rlike(TRUNCATION_TAIL)
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Latest successful fetch of each URL: greatest fetched_at, ties to the greater fetch_id.
+def latest_by_url(rows: DataFrame, tiebreak: tuple[str, ...] = ()) -> DataFrame:
+    """The row of greatest (fetched_at, fetch_id, *tiebreak) of each URL, page columns only.
 
     ``max`` over a struct keeps one candidate per URL in each map task (partial
     aggregation), so a URL fetched very often costs one row per task.
     """
-    rest = [c for c in PAGE_COLUMNS if c not in ("url", *LATEST_ORDER)]
-    best = F.max(F.struct(*[F.col(c) for c in (*LATEST_ORDER, *rest)])).alias("_best")
-    return successful(pages).groupBy("url").agg(best).select("url", *[F.col(f"_best.{c}").alias(c) for c in (*LATEST_ORDER, *rest)]).select(
-        *PAGE_COLUMNS
+    order = (*LATEST_ORDER, *tiebreak)
+    rest = [c for c in PAGE_COLUMNS if c not in ("url", *order)]
+    best = F.max(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_best")
+    return rows.groupBy("url").agg(best).select(
+        *[F.col("url") if c == "url" else F.col(f"_best.{c}").alias(c) for c in PAGE_COLUMNS]
     )
 
 
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """Latest successful fetch of each URL: greatest fetched_at, ties to the greater fetch_id."""
+    return latest_by_url(successful(pages))
+
+
 def matching_links(pages: DataFrame, keep) -> DataFrame:
     """(fetch_id, url, pos, href) for anchors whose href passes ``keep`` (Column -> Column);
     pos counts the kept anchors of each fetch from 0."""

@@ -9,20 +9,16 @@ writes them as the batch's partition; reading takes the greatest version per URL
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators.crawl import LATEST_ORDER, PAGE_COLUMNS, successful
+from tallyframe.operators.crawl import PAGE_COLUMNS, latest_by_url, successful
 from tallyframe.streaming.common import BATCH_COL, read_batches, run_to_end, write_batch
 
-_REST = [c for c in PAGE_COLUMNS if c not in ("url", *LATEST_ORDER)]
 LATEST_SCHEMA = "fetch_id bigint, url string, handler string, fetched_at timestamp_ntz, status int, html string"
 
 
 def latest_fetch_updates(stream: DataFrame) -> DataFrame:
-    best = F.max(F.struct(*[F.col(c) for c in (*LATEST_ORDER, *_REST)])).alias("_best")
-    return successful(stream).groupBy("url").agg(best).select(
-        "url", *[F.col(f"_best.{c}").alias(c) for c in (*LATEST_ORDER, *_REST)]
-    )
+    return latest_by_url(successful(stream))
 
 
 def start_latest_fetches(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -42,6 +38,4 @@ def start_latest_fetches(stream: DataFrame, out_dir: str, checkpoint: str, avail
 
 def read_latest_fetches(spark: SparkSession, out_dir: str) -> DataFrame:
     """The output table: for each URL the newest version written by any batch."""
-    versions = read_batches(spark, out_dir, LATEST_SCHEMA)
-    best = F.max(F.struct(*[F.col(c) for c in (*LATEST_ORDER, BATCH_COL, *_REST)])).alias("_best")
-    return versions.groupBy("url").agg(best).select(*[F.col(f"_best.{c}").alias(c) if c != "url" else F.col("url") for c in PAGE_COLUMNS])
+    return latest_by_url(read_batches(spark, out_dir, LATEST_SCHEMA), tiebreak=(BATCH_COL,))
