@@ -56,6 +56,16 @@ def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
 
 
+def _bucketed_write(df: DataFrame, path: str) -> None:
+    """Write one folder per bucket with few files each.
+
+    The rebalance hint groups rows by bucket before the write (about one file per
+    bucket instead of one per task and bucket); adaptive execution still splits a
+    bucket that holds a very large report.
+    """
+    df.hint("rebalance", BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+
+
 def report_contributions(report_cells: DataFrame, profile: Profile) -> DataFrame:
     """Votes and records per (report, organization)."""
     votes = C.vote_cells(C.normalize_cells(report_cells, profile), profile)
@@ -101,9 +111,7 @@ def start_vote_totals(
 
     def sink(batch: DataFrame, batch_id: int):
         this_store = posixpath.join(store_dir, f"{BATCH_COL}={batch_id}")
-        batch.select(*C.CELL_COLUMNS).withColumn(BUCKET_COL, _bucket("inst_url", n_buckets)).write.mode("overwrite").partitionBy(
-            BUCKET_COL
-        ).parquet(this_store)
+        _bucketed_write(batch.select(*C.CELL_COLUMNS).withColumn(BUCKET_COL, _bucket("inst_url", n_buckets)), this_store)
         written = spark.read.parquet(this_store)
         touched = written.select("inst_url", BUCKET_COL).distinct().persist(StorageLevel.MEMORY_AND_DISK)
         # One value per touched bucket, at most n_buckets of them: a bounded collect.
@@ -122,9 +130,7 @@ def start_vote_totals(
             F.lit(0).cast("bigint").alias("records"),
         )
         this_contrib = posixpath.join(contrib_dir, f"{BATCH_COL}={batch_id}")
-        new.unionByName(markers).withColumn(BUCKET_COL, _bucket("pid", n_buckets)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(
-            this_contrib
-        )
+        _bucketed_write(new.unionByName(markers).withColumn(BUCKET_COL, _bucket("pid", n_buckets)), this_contrib)
 
         earlier = read_batches(spark, contrib_dir, f"{CONTRIB_SCHEMA}, {BUCKET_COL} int").filter(
             F.col(BUCKET_COL).isin(buckets) & (F.col(BATCH_COL) < batch_id)
