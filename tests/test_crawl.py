@@ -237,3 +237,74 @@ def test_tables_to_cells_matches_regex_melt(spark, folder, pages):
         if p["html"].rstrip().lower().endswith("</html>"):
             want += [(url, *cell) for cell in _melt_by_regex(p["html"])]
     assert sorted_rows(jobs.tables_to_cells(spark, folder).collect()) == sorted_rows(want)
+
+
+def _listing_by_regex(page, table_index=2):
+    """Independent station-row reading: regex tokens, td/th kept apart, first href per cell."""
+    import html as std_html
+
+    if not page.rstrip().lower().endswith("</html>"):
+        return "truncated", []
+    body = re.sub(r"(?is)<!--.*?-->", "", page)
+    body = re.sub(r"(?is)<(script|style)\b.*?</\1\s*>", "", body)
+    tables, stack, pos = [], [], 0
+    for m in re.finditer(r"(?is)<(/?)([a-z][a-z0-9]*)\b([^>]*)>", body):
+        text = std_html.unescape(body[pos:m.start()])
+        pos = m.end()
+        for t in stack:
+            if t["cell"] is not None:
+                t["cell"]["text"].append(text)
+        closing, tag = m.group(1) == "/", m.group(2).lower()
+        if tag == "a" and not closing:
+            href = re.search(r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", m.group(3))
+            if href:
+                for t in stack:
+                    if t["cell"] is not None and t["cell"]["href"] is None:
+                        t["cell"]["href"] = std_html.unescape(href.group(1) or href.group(2) or href.group(3))
+        elif tag == "table" and not closing:
+            stack.append({"rows": [], "row": None, "cell": None})
+            tables.append(stack[-1]["rows"])
+        elif tag == "table" and stack:
+            stack.pop()
+        elif stack and tag == "tr":
+            top = stack[-1]
+            top["cell"], top["row"] = None, None
+            if not closing:
+                top["row"] = []
+                top["rows"].append(top["row"])
+        elif stack and tag in ("td", "th"):
+            top = stack[-1]
+            top["cell"] = None
+            if not closing:
+                if top["row"] is None:
+                    top["row"] = []
+                    top["rows"].append(top["row"])
+                top["cell"] = {"tag": tag, "text": [], "href": None}
+                top["row"].append(top["cell"])
+    if len(tables) <= table_index:
+        return "no_table", []
+    rows = [[c for c in row if c["tag"] == "td"] for row in tables[table_index][1:]]
+    if any(len(r) != 3 for r in rows):
+        return "cells", []
+    if any(r[0]["href"] is None for r in rows):
+        return "no_link", []
+    return None, [(r[0]["href"], "".join(r[1]["text"]).strip(), "".join(r[2]["text"]).strip()) for r in rows]
+
+
+def test_listing_records_and_quarantine_match_regex_reading(spark, data_root):
+    big = os.path.join(data_root, "sf0.1")
+    pages = [
+        r.asDict()
+        for r in read_table(spark, big, "crawled_pages")
+        .filter((F.col("handler") == "loc") & (F.col("status") == 200) & F.col("html").isNotNull())
+        .collect()
+    ]
+    want_rows, want_bad = [], []
+    for p in pages:
+        reason, rows = _listing_by_regex(p["html"])
+        if reason:
+            want_bad.append((p["fetch_id"], p["url"], reason))
+        want_rows += [(p["fetch_id"], p["url"], i, *row) for i, row in enumerate(rows)]
+    assert want_bad, "expected rejected pages at this scale"
+    assert sorted_rows(jobs.extract_listing_records(spark, big).collect()) == sorted_rows(want_rows)
+    assert sorted_rows(jobs.quarantine_listing_pages(spark, big).collect()) == sorted_rows(want_bad)
