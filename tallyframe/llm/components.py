@@ -1,0 +1,31 @@
+"""Connected components of a link table, by alternating star operations.
+
+Every round links each node to the smallest one it can see, first among its larger
+neighbours, then among its smaller ones, until all components are stars.  The number of
+rounds grows with the logarithm of a component's size, not with its diameter.  Only two
+numbers per round reach the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from tallyframe.sources.workspace import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, root) of every node of ``links`` (a, b) that is not the smallest of its component."""
+    stars = links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    stars = materialize(stars)
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
+        large = both.join(least, "node").filter("root > node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
+        smallest = large.groupBy("node").agg(F.min("root").alias("least"))
+        pairs = large.join(smallest, "node").select(F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("p"))
+        stars = materialize(pairs.select("p.*").filter("node != root").distinct())
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        if now == before:
+            return stars
+        before = now
