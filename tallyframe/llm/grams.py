@@ -73,12 +73,11 @@ def count_grams(docs: DataFrame, bits: int, features: Callable = words_and_pairs
 def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Log ratio of two multinomials per bucket.
 
-    The target is smoothed towards the raw distribution with a thousandth of its own
-    weight, so buckets that it never showed count against a text but stay finite.  Without
-    target counts the ratio is 0 everywhere.
+    The target is smoothed towards the raw distribution by one count per bucket on average,
+    so n-grams that a small target never showed count little against a text.  Without target
+    counts the ratio is 0 everywhere.
     """
     if not target.sum() or not raw.sum():
         return np.zeros(len(raw))
     p = (raw + 0.5) / (raw.sum() + 0.5 * len(raw))
-    strength = 0.001 * target.sum() + 1
-    return np.log((target + strength * p) / (target.sum() + strength) / p)
+    return np.log((target + len(raw) * p) / (target.sum() + len(raw)) / p)

@@ -20,7 +20,7 @@ from tallyframe.llm.text import WORD_BYTES, Texts, Words, extended, slices, work
 
 BITS = 18
 #: Mean log ratio per n-gram under which a document is rejected.
-THRESHOLD = -0.3
+THRESHOLD = -0.25
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
