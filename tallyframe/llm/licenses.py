@@ -120,7 +120,9 @@ def licenses(docs: DataFrame) -> DataFrame:
     sorted, with ``unknown`` for notices that no template confirms.  Null and empty texts have
     none.  Repeated rows get equal results.
     """
-    sample = docs.select("text").filter(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
+    order = F.xxhash64("doc_id")
+    last = docs.select(order.alias("order")).orderBy("order").limit(SAMPLE_DOCUMENTS).agg(F.max("order")).first()[0]
+    sample = docs.filter((order <= last) & (F.length("text") > 0)).select("text").limit(SAMPLE_DOCUMENTS)
     ordinary = [line for (text,) in sample.collect() for line in text.encode().split(b"\n")]
     model = train([line.translate(FOLD) for line in ordinary])
 
