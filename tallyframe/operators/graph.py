@@ -8,11 +8,12 @@ go on.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, functions as F
 
 from tallyframe.sources.workspace import materialize
 
-MAX_ITERATIONS = 1_000
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -24,7 +25,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     e = materialize(edges.select(left, right).filter(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct())
     labels = materialize(e.select(left).distinct().withColumn("label", F.col(left)))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         new = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
         new = materialize(new)
@@ -32,7 +33,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("components did not converge")
 
 
 def reachability(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -40,7 +40,7 @@ def reachability(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
     e = materialize(edges.select(src, dst).distinct())
     frontier = materialize(seeds.select("url").distinct().withColumn("depth", F.lit(0)))
     reached = frontier
-    for depth in range(1, MAX_ITERATIONS):
+    for depth in itertools.count(1):
         step = (
             frontier.join(e, frontier["url"] == e[src])
             .select(F.col(dst).alias("url"))
@@ -53,4 +53,3 @@ def reachability(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
             return reached
         reached = materialize(reached.unionByName(step))
         frontier = step
-    raise RuntimeError("reachability did not converge")

@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyframe.sources.workspace import materialize
 
-# Upper bound for the broadcast offsets table: one row per partition.
-MAX_ID_PARTITIONS = 1_000_000
-
 
 def sequential_ids(
     df: DataFrame,
@@ -43,9 +40,6 @@ def sequential_ids(
             raise ValueError("range partitioning must be on a prefix of the order")
         staged = df
     staged = materialize(staged.sortWithinPartitions(*order))
-    num_parts = staged.rdd.getNumPartitions()
-    if num_parts > MAX_ID_PARTITIONS:
-        raise ValueError(f"{num_parts} partitions exceed the offsets bound {MAX_ID_PARTITIONS}")
     positioned = staged.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.withColumn(

@@ -52,10 +52,12 @@ def one_hot_keywords(df: DataFrame, keywords: Sequence[str], key: str = "meta_id
 def pivot_mean(df: DataFrame, key: str, col: str, value: str, values: Sequence[str], prefix: str = "measure_") -> DataFrame:
     """Long to wide with the mean of repeated values; one column per listed value.
 
+    Every key of ``df`` gives a row; a column is null where the key has no such value.
+
     Written as conditional aggregates (what ``pivot`` with a value list plans to),
     so no discovery job runs and partial aggregation happens before the shuffle.
     """
-    return df.filter(F.col(col).isin(*values)).groupBy(key).agg(
+    return df.groupBy(key).agg(
         *[F.avg(F.when(F.col(col) == F.lit(v), F.col(value))).alias(f"{prefix}{i + 1}") for i, v in enumerate(values)]
     )
 

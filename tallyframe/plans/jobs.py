@@ -3,8 +3,9 @@
 ``profile_terms`` as ``<name>.parquet``) and returns the result DataFrame.
 
 Jobs that write (the load, quarantines, crawl outputs, round trips, streams)
-write below a fresh run folder of the shared output root
-(``tallyframe.sources.workspace.new_run_dir``) and return what they wrote, read back.
+write below one folder per job and input folder (``tallyframe.sources.workspace.job_dir``)
+and return what they wrote, read back.  A second run replaces the tables of the first, and
+a stream goes on from where it stopped.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tallyframe.plans.load import load_dataset
 from tallyframe.profile import CrawlProfile, Profile, profile_from_tables
 from tallyframe.schema import GEOGRAPHICAL_UNIT, VOTE_RECORD
 from tallyframe.sources import tables as S
-from tallyframe.sources.workspace import new_run_dir
+from tallyframe.sources.workspace import job_dir
 from tallyframe.streaming import common as SC
 from tallyframe.streaming.fetches import read_latest_fetches, start_latest_fetches
 from tallyframe.streaming.listing import read_listing_records, start_listing_records
@@ -105,19 +106,28 @@ def parse_counts(spark: SparkSession, d: str) -> DataFrame:
 def quarantine_bad_counts(spark: SparkSession, d: str) -> DataFrame:
     """Measure cells whose count cannot be read, with the reason; written as the quarantine table."""
     m = _model(spark, d)
-    out = new_run_dir(spark, "quarantine_bad_counts")
+    out = job_dir(spark, "quarantine_bad_counts", d)
     S.replace_table(m.quarantine, out)
     return spark.read.parquet(out)
 
 
+def _normalized(spark, d, name, drop_equal=False) -> DataFrame:
+    m = _model(spark, d, drop_equal=drop_equal)
+    S.replace_table(m.quarantine, posixpath.join(job_dir(spark, name, d), "quarantine"))
+    return m.normalized
+
+
 def normalize_cells(spark: SparkSession, d: str) -> DataFrame:
-    """Measure cells with real names, lifted labels, integer values and a statistic flag."""
-    return _model(spark, d).normalized
+    """Measure cells with real names, lifted labels, integer values and a statistic flag.
+
+    Cells whose count cannot be read are written to the job's quarantine table.
+    """
+    return _normalized(spark, d, "normalize_cells")
 
 
 def normalize_cells_by_value(spark: SparkSession, d: str) -> DataFrame:
-    """Normalization that drops every cell equal to a header or a lifted label of its row."""
-    return _model(spark, d, drop_equal=True).normalized
+    """Normalization that drops every cell equal to a header or a lifted label of its row; unreadable counts go to quarantine."""
+    return _normalized(spark, d, "normalize_cells_by_value", drop_equal=True)
 
 
 def statistic_cells(spark: SparkSession, d: str) -> DataFrame:
@@ -280,15 +290,15 @@ def check_references(spark: SparkSession, d: str) -> DataFrame:
 
 # the load and round trips -------------------------------------------------------------
 def load_election_dataset(spark: SparkSession, d: str) -> DataFrame:
-    """The whole load: ten checked tables written under a fresh run folder; row counts."""
+    """The whole load: ten checked tables each replacing its folder; row counts."""
     cells = S.read_declared(spark, S.table_path(d, "report_cells"), S.CELLS_SCHEMA)
     meta = S.read_declared(spark, S.table_path(d, "report_meta"), S.META_SCHEMA)
-    return load_dataset(cells, meta, _profile(spark, d), new_run_dir(spark, "election_dataset"))
+    return load_dataset(cells, meta, _profile(spark, d), job_dir(spark, "election_dataset", d))
 
 
 def replace_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Write an older vote table, replace it with the current one, and read the folder back."""
-    out = new_run_dir(spark, "vote_record")
+    out = job_dir(spark, "vote_record", d)
     older = spark.createDataFrame([("vi-older", -1, "OLDER", "older")], VOTE_RECORD.schema)
     S.replace_table(older, out)
     records = _model(spark, d).vote_records()
@@ -298,7 +308,7 @@ def replace_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
 
 def append_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Empty the geography table, append the county then the settlement level, read it back."""
-    out = new_run_dir(spark, "geographical_unit")
+    out = job_dir(spark, "geographical_unit", d)
     meta, profile = _meta(spark, d), _profile(spark, d)
     S.purge_table(spark, GEOGRAPHICAL_UNIT.schema, out)
     S.append_table(E.geo_level_units(meta, profile, E.REGION_LEVEL), out)
@@ -426,7 +436,7 @@ def quarantine_listing_pages(spark: SparkSession, d: str) -> DataFrame:
     """Settlement pages with an unexpected station table, with the reason; written as the quarantine table."""
     from tallyframe.operators.crawl import listing_quarantine
 
-    out = new_run_dir(spark, "listing_quarantine")
+    out = job_dir(spark, "listing_quarantine", d)
     S.replace_table(listing_quarantine(_walk(spark, d).listing_outcomes_all), out)
     return spark.read.parquet(out)
 
@@ -456,7 +466,7 @@ def tables_to_cells(spark: SparkSession, d: str) -> DataFrame:
 
 def pending_urls(spark: SparkSession, d: str) -> DataFrame:
     """Discovered URLs still lacking a successful fetch, with their stage; written as the pending list."""
-    out = new_run_dir(spark, "pending_urls")
+    out = job_dir(spark, "pending_urls", d)
     S.replace_table(_walk(spark, d).pending(), out)
     return spark.read.parquet(out)
 
@@ -464,7 +474,7 @@ def pending_urls(spark: SparkSession, d: str) -> DataFrame:
 def collect_report_pages(spark: SparkSession, d: str) -> DataFrame:
     """Walk the stored crawl; write report pages, the settlement-page quarantine and the pending list."""
     w = CrawlWalk(_pages(spark, d), CrawlProfile(), shared=True)
-    out = new_run_dir(spark, "collect")
+    out = job_dir(spark, "collect", d)
     S.replace_table(w.walk_quarantine(), posixpath.join(out, "listing_quarantine"))
     S.replace_table(w.pending(), posixpath.join(out, "pending_urls"))
     S.replace_table(w.report_pages(), posixpath.join(out, "report_pages"))
@@ -481,7 +491,7 @@ def pages_to_vote_records(spark: SparkSession, d: str) -> DataFrame:
     """Stored report pages -> melted cells -> normalized cells -> vote table."""
     w = _walk(spark, d)
     profile = _profile(spark, d)
-    out = new_run_dir(spark, "pages_to_vote_records")
+    out = job_dir(spark, "pages_to_vote_records", d)
     S.replace_table(w.report_cells(), posixpath.join(out, "cells"))
     cells = spark.read.parquet(posixpath.join(out, "cells"))
     model = E.ElectionModel(cells, _meta(spark, d), profile, shared=True)
@@ -495,7 +505,7 @@ def pages_to_vote_records(spark: SparkSession, d: str) -> DataFrame:
 # streams --------------------------------------------------------------------------------
 def stream_latest_fetches(spark: SparkSession, d: str) -> DataFrame:
     """Latest successful fetch per URL maintained by a stream over the crawl store."""
-    out = new_run_dir(spark, "stream_latest_fetches")
+    out = job_dir(spark, "stream_latest_fetches", d)
     source = SC.stream_source(spark, S.table_path(d, "crawled_pages"), S.PAGES_SCHEMA)
     start_latest_fetches(source, posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
     return read_latest_fetches(spark, posixpath.join(out, "table"))
@@ -503,7 +513,7 @@ def stream_latest_fetches(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_listing_records(spark: SparkSession, d: str) -> DataFrame:
     """Station rows extracted by a stream over the crawl store."""
-    out = new_run_dir(spark, "stream_listing_records")
+    out = job_dir(spark, "stream_listing_records", d)
     source = SC.stream_source(spark, S.table_path(d, "crawled_pages"), S.PAGES_SCHEMA)
     start_listing_records(source, posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
     return read_listing_records(spark, posixpath.join(out, "table"))
@@ -511,7 +521,7 @@ def stream_listing_records(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_vote_totals(spark: SparkSession, d: str) -> DataFrame:
     """Running vote totals per election and organization from a stream of report cells."""
-    out = new_run_dir(spark, "stream_vote_totals")
+    out = job_dir(spark, "stream_vote_totals", d)
     source = SC.stream_source(spark, S.table_path(d, "report_cells"), S.CELLS_SCHEMA)
     start_vote_totals(source, _meta(spark, d), _profile(spark, d), posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
     return read_vote_totals(spark, posixpath.join(out, "table"))

@@ -61,9 +61,12 @@ def load_dataset(
         fail_on_rows(model.quarantine, "unreadable counts")
         fail_on_rows(model.label_violations, "vote rows with every organization label")
     problems = posixpath.join(out_dir, "problems")
-    replace_table(quarantined_cells(model), posixpath.join(problems, "quarantine"))
-    replace_table(check_keys(tables), posixpath.join(problems, "keys"))
-    replace_table(check_references(tables), posixpath.join(problems, "references"))
+    findings = {"keys": check_keys(tables).persist(), "references": check_references(tables).persist()}
+    for found in findings.values():
+        found.count()
+    for name, found in {"quarantine": quarantined_cells(model), **findings}.items():
+        replace_table(found, posixpath.join(problems, name))
+        found.unpersist()
     for name in TABLE_ORDER:
         replace_table(tables[name], posixpath.join(out_dir, name))
     counts = [(name, spark.read.parquet(posixpath.join(out_dir, name)).count()) for name in TABLE_ORDER]

@@ -141,7 +141,7 @@ wide AS (
     avg(s.value) FILTER (WHERE s.variable = (SELECT term FROM terms WHERE kind = 'measure' AND position = 4)) AS measure_4,
     avg(s.value) FILTER (WHERE s.variable = (SELECT term FROM terms WHERE kind = 'measure' AND position = 5)) AS measure_5,
     avg(s.value) FILTER (WHERE s.variable = (SELECT term FROM terms WHERE kind = 'measure' AND position = 6)) AS measure_6
-  FROM stats s WHERE s.kept AND s.variable IN (SELECT term FROM terms WHERE kind = 'measure')
+  FROM stats s WHERE s.kept
   GROUP BY s.inst_url
 ),
 eligible AS (

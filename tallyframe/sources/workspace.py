@@ -7,6 +7,7 @@ directory); an explicit ``tallyframe.output.dir`` setting wins for outputs.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 import uuid
@@ -37,7 +38,13 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit
-    return posixpath.join(checkpoint_dir(spark), "tallyframe-output")
+    # Every session checkpoints into a new folder below the configured one; outputs stay beside them.
+    return posixpath.join(posixpath.dirname(checkpoint_dir(spark).rstrip("/")), "tallyframe-output")
+
+
+def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of a job's outputs and progress over one input folder, the same for every run."""
+    return posixpath.join(output_root(spark), f"{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -108,7 +108,7 @@ def test_pending_shrinks_as_fetches_arrive(spark, folder):
     early = CrawlWalk(pages.filter(F.col("fetch_id") <= cut)).pending()
     full = CrawlWalk(pages).pending()
     full_rows, early_rows = set(full.collect()), set(early.collect())
-    assert full_rows - early_rows <= full_rows
+    assert early_rows != full_rows
     done = {r.url for r in pages.filter((F.col("status") == 200) & F.col("html").isNotNull()).collect()}
     assert not any(r.url in done for r in full_rows)
 
@@ -122,7 +122,7 @@ def test_collect_report_pages_are_latest_linked_fetches(spark, folder, pages):
     for url, (fid, html) in got.items():
         assert latest[url]["fetch_id"] == fid and latest[url]["html"] == html
     linked = {r.url for r in jobs.route_report_urls(spark, folder).collect()}
-    assert set(got) <= linked
+    assert got and set(got) <= linked
 
 
 def test_pages_to_vote_records_end_to_end(spark, folder):

@@ -19,9 +19,9 @@ def test_max_of_means(spark):
 
 
 def test_rules_chain_in_order(spark):
-    df = spark.createDataFrame([("Fiatal Demokraták Szövetsége Magyar Demokrata Fórum",)], "o string")
-    rules = (("FIATAL DEMOKRATÁK SZÖVETSÉGE", "FIDESZ"), ("MAGYAR DEMOKRATA FÓRUM", "MDF"), ("FIDESZ MDF", "FIDESZ-MDF"))
-    assert df.select(canonical_org(["o"], rules).alias("n")).first().n == "FIDESZ-MDF"
+    df = spark.createDataFrame([("Erdei Túrázók Szövetsége Malomparti Dalos Kör",)], "o string")
+    rules = (("ERDEI TÚRÁZÓK SZÖVETSÉGE", "ETSZ"), ("MALOMPARTI DALOS KÖR", "MDK"), ("ETSZ MDK", "ETSZ-MDK"))
+    assert df.select(canonical_org(["o"], rules).alias("n")).first().n == "ETSZ-MDK"
 
 
 def test_rule_may_leave_trailing_space_and_nulls_give_empty(spark):

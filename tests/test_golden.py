@@ -28,11 +28,11 @@ PROFILE = Profile(
     capital="BUDAPEST",
     org_rules=(
         ("  ", " "),
-        ("MAGYAR DEMOKRATA FÓRUM", "MDF"),
-        ("FIATAL DEMOKRATÁK SZÖVETSÉGE", "FIDESZ"),
-        ("KERESZTÉNYDEMOKRATA NÉPPÁRT", "KDNP"),
-        ("MDF-FIDESZ", "FIDESZ-MDF"),
-        ("MAGYAR SZOCIALISTA PÁRT", "MSZP"),
+        ("MALOMPARTI DALOS KÖR", "MDK"),
+        ("ERDEI TÚRÁZÓK SZÖVETSÉGE", "ETSZ"),
+        ("KÉK HEGYEK KÖRE", "KHK"),
+        ("MDK-ETSZ", "ETSZ-MDK"),
+        ("MEZEI HORGÁSZ TÁRSASÁG", "MHT"),
         ("FÜGGETLEN JELÖLT", "FÜGGETLEN"),
     ),
     variable_rules=(("  ", " "), ("választó polgár", "választópolgár"), ("A névjegyzékben lévő választópolgárok száma", "A névjegyzékben szereplők száma összesen")),
@@ -56,11 +56,11 @@ CELLS = [
     (U1, 1, 0, "3", "Kapott érvényes szavazat"),
     (U1, 1, 1, "0", "1"),
     (U1, 1, 1, "1", "Minta Anna"),
-    (U1, 1, 1, "2", "Fiatal Demokraták Szövetsége-Kereszténydemokrata Néppárt"),
+    (U1, 1, 1, "2", "Erdei Túrázók Szövetsége-Kék Hegyek Köre"),
     (U1, 1, 1, "3", "410"),
     (U1, 1, 2, "0", "2"),
     (U1, 1, 2, "1", "Példa Béla"),
-    (U1, 1, 2, "2", "Magyar Szocialista Párt"),
+    (U1, 1, 2, "2", "Mezei Horgász Társaság"),
     (U1, 1, 2, "3", "250"),
     (U1, 1, 3, "0", "3"),
     (U1, 1, 3, "1", "Teszt Csaba"),
@@ -71,10 +71,10 @@ CELLS = [
     (U2, 0, 1, "index", "Nemzetiségi"),
     (U2, 0, 1, "A névjegyzékben lévő választópolgárok száma", "950"),
     (U2, 1, 0, "Sorszám", "1"),
-    (U2, 1, 0, "Lista neve", "MDF-Fidesz"),
+    (U2, 1, 0, "Lista neve", "MDK-Etsz"),
     (U2, 1, 0, "Szavazat", "300"),
     (U2, 1, 1, "Sorszám", "2"),
-    (U2, 1, 1, "Lista neve", "Magyar Szocialista Párt"),
+    (U2, 1, 1, "Lista neve", "Mezei Horgász Társaság"),
     (U2, 1, 1, "Szavazat", "280"),
 ]
 
@@ -97,21 +97,21 @@ def _records_with_candidates(model):
 def test_vote_records_default_mode(inputs):
     model = ElectionModel(*inputs, PROFILE)
     assert _records_with_candidates(model) == [
-        ("vi-0000000000", 410, "FIDESZ-KDNP", U1, "Minta Anna"),
-        ("vi-0000000001", 250, "MSZP", U1, "Példa Béla"),
+        ("vi-0000000000", 410, "ETSZ-KHK", U1, "Minta Anna"),
+        ("vi-0000000001", 250, "MHT", U1, "Példa Béla"),
         ("vi-0000000002", 3, "FÜGGETLEN", U1, "Teszt Csaba"),
-        ("vi-0000000003", 300, "FIDESZ-MDF", U2, None),
-        ("vi-0000000004", 280, "MSZP", U2, None),
+        ("vi-0000000003", 300, "ETSZ-MDK", U2, None),
+        ("vi-0000000004", 280, "MHT", U2, None),
     ]
 
 
 def test_vote_records_by_value_drop_count_equal_to_serial(inputs):
     model = ElectionModel(*inputs, PROFILE, drop_equal=True)
     assert _records_with_candidates(model) == [
-        ("vi-0000000000", 410, "FIDESZ-KDNP", U1, "Minta Anna"),
-        ("vi-0000000001", 250, "MSZP", U1, "Példa Béla"),
-        ("vi-0000000002", 300, "FIDESZ-MDF", U2, None),
-        ("vi-0000000003", 280, "MSZP", U2, None),
+        ("vi-0000000000", 410, "ETSZ-KHK", U1, "Minta Anna"),
+        ("vi-0000000001", 250, "MHT", U1, "Példa Béla"),
+        ("vi-0000000002", 300, "ETSZ-MDK", U2, None),
+        ("vi-0000000003", 280, "MHT", U2, None),
     ]
 
 
