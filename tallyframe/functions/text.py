@@ -58,10 +58,14 @@ def rewrite_ordered(c, rules: Sequence[tuple[str, str]]) -> Column:
     return out
 
 
+def org_text(cols: Iterable) -> Column:
+    """Organization labels concatenated (null as empty) and upper-cased."""
+    return F.upper(F.concat(*[F.coalesce(_col(c), F.lit("")) for c in cols]))
+
+
 def canonical_org(cols: Iterable, rules: Sequence[tuple[str, str]]) -> Column:
     """Concatenate organization labels (null as empty), upper-case, apply the rules."""
-    parts = [F.coalesce(_col(c), F.lit("")) for c in cols]
-    return rewrite_ordered(F.upper(F.concat(*parts)), rules)
+    return rewrite_ordered(org_text(cols), rules)
 
 
 def is_whole_number(c) -> Column:

@@ -4,14 +4,12 @@ Input cells follow the cell layout ``(inst_url, table_no, row_no, variable, valu
 The *column key* is ``(inst_url, table_no, variable)`` and the *row key* is
 ``(inst_url, table_no, row_no)``.
 
-Partitioning: header values are a small grouped aggregate of the row-0 cells
-(partially aggregated before its shuffle), joined back to the cells on the
-column key; the join's shuffle can be split by adaptive skew handling when one
-column is very large, or turned into a broadcast when the headers are small.
-Label lifting then shuffles once on the row key, and repeated input rows are
-removed inside that same shuffle.  No step partitions on the report alone, so a
-report that holds a large share of all cells (a report of votes cast abroad has
-thousands of tables) is spread over many tasks.
+Partitioning: one shuffle on ``(inst_url, table_no)`` serves everything.  Repeated
+rows, column headers and row labels are all found within one table, so each later
+step reuses that partitioning.  A table comes from one page and stays small, while a
+report can hold a large share of all cells (a report of votes cast abroad has
+thousands of tables): no step partitions on the report alone, so it is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from tallyframe.operators.reshape import keep_different
 from tallyframe.profile import Profile
 
 CELL_COLUMNS = ("inst_url", "table_no", "row_no", "variable", "value")
+TABLE_KEY = ("inst_url", "table_no")
 COLUMN_KEY = ("inst_url", "table_no", "variable")
 ROW_KEY = ("inst_url", "table_no", "row_no")
 CELL_ORDER = ("inst_url", "table_no", "row_no", "variable")
@@ -46,14 +45,6 @@ def filter_cells(cells: DataFrame, profile: Profile, variable: str | None = None
     return cells.filter(F.col("variable") == F.lit(variable))
 
 
-def column_headers(rewritten: DataFrame, profile: Profile) -> DataFrame:
-    """(inst_url, table_no, variable, _header): the header value naming each placeholder column.
-
-    With two different header cells for one column the greatest value wins.
-    """
-    return filter_cells(rewritten, profile).groupBy(*COLUMN_KEY).agg(F.max("value").alias("_header"))
-
-
 def header_cells(cells: DataFrame, profile: Profile) -> DataFrame:
     """Header cells: distinct row-0 cells of placeholder columns, ``header`` naming the column."""
     rewritten = with_serial_rewrite(cells.select(*CELL_COLUMNS), profile)
@@ -64,34 +55,23 @@ def header_cells(cells: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-def promote_headers(cells: DataFrame, profile: Profile, drop_equal: bool = False, keep_source: bool = False) -> DataFrame:
+def promote_headers(cells: DataFrame, profile: Profile, drop_equal: bool = False, by_range: bool = False) -> DataFrame:
     """Give placeholder columns their header value as variable and drop the header cells.
 
-    With ``drop_equal=True`` every cell whose value equals its column header is
-    dropped (a null value, or a column without header, keeps the cell), the
-    by-value rule.  Repeated input rows count once.
+    With two different header cells for one column the greatest value wins, and
+    repeated input rows count once.  With ``drop_equal=True`` every cell whose value
+    equals its column header is dropped (a null value, or a column without header,
+    keeps the cell), the by-value rule.
 
-    ``keep_source=True`` keeps the column name before promotion as
-    ``_source_variable`` and leaves repeated rows in place, for callers that
-    remove them inside a later shuffle on the row key (see ``lift_labels``).
+    ``by_range=True`` range-partitions on the table key instead of hashing, so the
+    output is ordered across partitions (used for gap-free ids).
     """
     rewritten = with_serial_rewrite(cells.select(*CELL_COLUMNS), profile)
-    joined = rewritten.join(column_headers(rewritten, profile), list(COLUMN_KEY), "left")
-    if drop_equal:
-        kept = keep_different(joined, "value", "_header")
-    else:
-        kept = joined.filter(~is_header_cell(profile))
-    promoted = kept.select(
-        "inst_url",
-        "table_no",
-        "row_no",
-        F.coalesce(F.col("_header"), F.col("variable")).alias("variable"),
-        "value",
-        F.col("variable").alias("_source_variable"),
-    )
-    if keep_source:
-        return promoted
-    return promoted.distinct().drop("_source_variable")
+    by_table = rewritten.repartitionByRange(*TABLE_KEY) if by_range else rewritten.repartition(*TABLE_KEY)
+    header = F.max(F.when(is_header_cell(profile), F.col("value"))).over(Window.partitionBy(*COLUMN_KEY))
+    headed = by_table.distinct().withColumn("_header", header)
+    kept = keep_different(headed, "value", "_header") if drop_equal else headed.filter(~is_header_cell(profile))
+    return kept.select(*ROW_KEY, F.coalesce(F.col("_header"), F.col("variable")).alias("variable"), "value")
 
 
 def drop_equal_values(cells: DataFrame, profile: Profile) -> DataFrame:
@@ -111,30 +91,16 @@ def lift_label(promoted: DataFrame, label: str, name: str = "label") -> DataFram
     )
 
 
-def lift_labels(promoted: DataFrame, profile: Profile, drop_equal: bool = False, by_range: bool = False) -> DataFrame:
+def lift_labels(promoted: DataFrame, profile: Profile, drop_equal: bool = False) -> DataFrame:
     """Lift all row labels onto the remaining measure cells.
 
     Default: the labels are read from the row at once and every label cell is
     dropped.  ``drop_equal=True``: labels are lifted one at a time in profile
     order; after each, every cell of the row equal to the label value is dropped
     (null on either side keeps it), so a later label is only looked up among the
-    cells left.  All windows share one partitioning on the row key.
-
-    If ``promoted`` still carries ``_source_variable`` (``promote_headers`` with
-    ``keep_source=True``), repeated input rows are removed here, inside the same
-    shuffle.  ``by_range=True`` range-partitions on the row key instead of
-    hashing, so the output is ordered across partitions by row key (used for
-    gap-free ids).
+    cells left.
     """
     df = promoted
-    if by_range:
-        df = df.repartitionByRange(*ROW_KEY)
-    elif "_source_variable" in df.columns:
-        df = df.repartition(*ROW_KEY)
-    if "_source_variable" in df.columns:
-        # The promoted name is a function of the row key and the source name, so a
-        # distinct over all columns removes exactly the repeated input rows.
-        df = df.distinct().drop("_source_variable")
     row = Window.partitionBy(*ROW_KEY)
     if not drop_equal:
         lifted = df.withColumns(
@@ -182,7 +148,7 @@ def quarantine_bad_counts(lifted: DataFrame) -> DataFrame:
 
 def lifted_cells(cells: DataFrame, profile: Profile, drop_equal: bool = False, by_range: bool = False) -> DataFrame:
     """Header promotion and label lifting: measure cells with text values and label columns."""
-    return lift_labels(promote_headers(cells, profile, drop_equal, keep_source=True), profile, drop_equal, by_range)
+    return lift_labels(promote_headers(cells, profile, drop_equal, by_range), profile, drop_equal)
 
 
 def normalized_from_lifted(lifted: DataFrame, profile: Profile) -> DataFrame:

@@ -113,8 +113,10 @@ def listing_quarantine(outcomes: DataFrame) -> DataFrame:
 STATION_PARAMS = r"EA=([0-9]+)&MAZ=([0-9]+)&TAZ=([0-9]+)&SORSZ=([0-9]+)"
 
 
-def extract_url_params(records: DataFrame) -> DataFrame:
-    """Election id of the page URL and the station parameters of each link."""
+def extract_url_params(records: DataFrame, keep=()) -> DataFrame:
+    """Election id of the page URL and the station parameters of each link.
+
+    ``keep`` names further columns of ``records`` to carry along."""
     found = F.regexp_extract("link", STATION_PARAMS, 0)
     params = F.when(found != "", found)
     nums = {
@@ -129,32 +131,51 @@ def extract_url_params(records: DataFrame) -> DataFrame:
         F.when(page_ea != "", page_ea.try_cast("bigint")).alias("page_ea"),
         params.alias("params"),
         *[c.alias(n) for n, c in nums.items()],
+        *keep,
     )
 
 
-def route_report_urls(params: DataFrame, crawl: CrawlProfile = CrawlProfile()) -> DataFrame:
-    """Two report URLs (one per ballot variant) per station row, page chosen by election id."""
+def route_report_urls(params: DataFrame, crawl: CrawlProfile = CrawlProfile(), keep=()) -> DataFrame:
+    """Two report URLs (one per ballot variant) per station row, page chosen by election id.
+
+    ``keep`` names further columns of ``params`` to carry along."""
     page = F.when(F.col("page_ea") < crawl.report_page_threshold, F.lit(crawl.report_page_old)).otherwise(
         F.lit(crawl.report_page_new)
     )
     variants = F.array(*[F.lit(w) for w in crawl.ballot_variants])
     return (
         params.filter(F.col("params").isNotNull())
-        .select("fetch_id", F.col("url").alias("page_url"), "row_pos", page.alias("_page"), "params", F.explode(variants).alias("w"))
+        .select("fetch_id", F.col("url").alias("page_url"), "row_pos", page.alias("_page"), "params", F.explode(variants).alias("w"), *keep)
         .select(
             "fetch_id",
             "page_url",
             "row_pos",
             F.col("w").cast("int").alias("w"),
             F.concat(F.lit(crawl.base), F.col("_page"), F.lit("?"), F.col("params"), F.lit("&W="), F.col("w").cast("string")).alias("url"),
+            *keep,
         )
     )
 
 
-def select_report_pages(report_urls: DataFrame, latest: DataFrame) -> DataFrame:
-    """Latest successful fetch of every linked report URL, HTML unchanged."""
+def select_report_pages(report_urls: DataFrame, pages: DataFrame) -> DataFrame:
+    """Latest successful fetch of every linked report URL, HTML unchanged.
+
+    Fetches of unlinked pages are dropped before the latest one is picked, so their
+    HTML is never shuffled for it.
+    """
     linked = report_urls.select("url").distinct()
-    return latest.join(linked, "url", "left_semi").select("url", "fetch_id", "fetched_at", "html")
+    return latest_fetches(pages.join(linked, "url", "left_semi")).select("url", "fetch_id", "fetched_at", "html")
+
+
+def latest_of_handler(pages: DataFrame, handler: str) -> DataFrame:
+    """Latest fetches that are of one page kind.
+
+    A URL may be fetched as different kinds, so all its fetches compete; those of other
+    kinds do so without their HTML.
+    """
+    wanted = F.col("handler") == F.lit(handler)
+    light = successful(pages).withColumn("html", F.when(wanted, F.col("html")))
+    return latest_by_url(light).filter(wanted)
 
 
 def tables_to_cells(report_pages: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, functions as F
 from tallyframe.sources.workspace import materialize
 
 
-
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``left`` node with the smallest ``left`` node of its component.
 
@@ -53,3 +52,20 @@ def reachability(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
             return reached
         reached = materialize(reached.unionByName(step))
         frontier = step
+
+
+def ancestors(edges: DataFrame, child: str, parent: str) -> DataFrame:
+    """Distinct (child, parent) pairs of every node and each node above it, however far.
+
+    Each pass climbs one level from the pairs found last; it ends when none is new,
+    so edges that form a circle do no harm.
+    """
+    e = materialize(edges.select(child, parent).distinct())
+    found = frontier = e
+    step = e.select(F.col(child).alias("_via"), F.col(parent).alias("_up"))
+    while True:
+        higher = frontier.join(step, F.col(parent) == F.col("_via")).select(child, F.col("_up").alias(parent)).distinct()
+        frontier = materialize(higher.join(found, [child, parent], "left_anti"))
+        if frontier.isEmpty():
+            return found
+        found = found.unionByName(frontier)

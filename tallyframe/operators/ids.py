@@ -24,22 +24,28 @@ def sequential_ids(
     order: Sequence[str],
     id_col: str = "n",
     range_partitioned_prefix: Sequence[str] | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` = position (from 0) of each row in ``order``.
 
     ``order`` must be a total order over the rows (ties give an arbitrary but
     valid numbering).  If ``df`` is already range-partitioned on a prefix of
     ``order`` pass that prefix as ``range_partitioned_prefix`` to skip the shuffle.
+    ``materialized=True`` says that ``df`` only filters and projects a checkpoint whose
+    rows already stand in ``order``, so nothing is stored again.
     """
     order = list(order)
-    if range_partitioned_prefix is None:
+    if materialized:
+        staged = df
+    elif range_partitioned_prefix is None:
         staged = df.repartitionByRange(*order)
     else:
         prefix = list(range_partitioned_prefix)
         if order[: len(prefix)] != prefix:
             raise ValueError("range partitioning must be on a prefix of the order")
         staged = df
-    staged = materialize(staged.sortWithinPartitions(*order))
+    if not materialized:
+        staged = materialize(staged.sortWithinPartitions(*order))
     positioned = staged.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.withColumn(

@@ -1,9 +1,8 @@
-"""Reshaping: keyword tokens and flags, pivots, member splits and null handling."""
+"""Reshaping: keyword tokens and flags, pivots, member splits, null handling and complete columns."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -80,11 +79,6 @@ def keep_different(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.filter(F.coalesce(F.col(a) != F.col(b), F.lit(True)))
 
 
-def drop_incomplete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any of ``cols`` (all columns by default)."""
-    return df.dropna("any", subset=list(cols) if cols else None)
-
-
 def null_counts(df: DataFrame) -> dict[str, int]:
     """Null count of every column, computed in one aggregation job."""
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]).first()
@@ -117,21 +111,23 @@ def split_by_nullness(df: DataFrame, col: str) -> list[DataFrame]:
     return parts
 
 
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Fill nulls column by column with typed defaults."""
-    return df.fillna(dict(defaults))
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Stack frames by column name."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
+def complete_columns(df: DataFrame, key: str, col: str, value: str) -> tuple[DataFrame, DataFrame]:
+    """Long to wide with only the columns that every key has, and how far each is filled.
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Project and remove repeated rows."""
-    return df.select(*cols).distinct()
-
-
-def attach_by_key(df: DataFrame, key: str, *others: DataFrame) -> DataFrame:
-    """Left-join per-key values; unmatched keys get nulls."""
-    return reduce(lambda a, b: a.join(b, key, "left"), others, df)
+    ``df`` has one row per (key, col).  Returns the wide table, with ``key`` alone when no
+    column is complete, and (col, reports, filled, complete) per column.  Only names of
+    complete columns reach the driver, so at most as many as one key has.  Names that
+    differ in case only get a number, as a table cannot hold both.
+    """
+    reports = df.select(key).distinct().count()
+    filled = df.groupBy(col).agg(F.count(F.lit(1)).alias("filled")).select(
+        col, F.lit(reports).cast("bigint").alias("reports"), "filled", (F.col("filled") == reports).alias("complete")
+    )
+    names = sorted(r[0] for r in filled.filter("complete").select(col).collect())
+    taken, columns = {key.lower()}, []
+    for name in names:
+        out = next(n for n in (name, *(f"{name} ({i})" for i in range(2, len(names) + 3))) if n.lower() not in taken)
+        taken.add(out.lower())
+        columns.append(F.max(F.when(F.col(col) == F.lit(name), F.col(value))).alias(out))
+    wide = df.groupBy(key).agg(*columns) if columns else df.select(key).distinct()
+    return wide, filled

@@ -12,6 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tallyframe.functions.text import org_text
+from tallyframe.operators.cells import has_all_org_labels
+from tallyframe.operators.graph import ancestors
+from tallyframe.operators.reshape import pivot_mean
 from tallyframe.plans.entities import distinct_reports, with_election_key
 from tallyframe.profile import Profile
 
@@ -23,11 +27,13 @@ def votes_by_precinct_org(vote_cells: DataFrame) -> DataFrame:
     )
 
 
-def votes_by_org_election(vote_cells: DataFrame, precincts: DataFrame) -> DataFrame:
-    """Total votes, records and precincts of each organization in each election."""
-    per_precinct = votes_by_precinct_org(vote_cells)
+def votes_by_org_election(per_precinct: DataFrame, precincts: DataFrame) -> DataFrame:
+    """Total votes, records and precincts of each organization in each election.
+
+    ``per_precinct`` has one row per (pid, org), as ``votes_by_precinct_org`` gives.
+    """
     joined = per_precinct.join(precincts.select("pid", F.col("election__eid").alias("eid")), "pid")
-    # (pid, org) is unique after the first aggregation and each pid has one eid,
+    # (pid, org) is unique and each pid has one eid,
     # so counting rows counts distinct precincts without a distinct aggregation.
     return joined.groupBy("eid", "org").agg(
         F.sum("votes").alias("votes"),
@@ -73,10 +79,13 @@ def precinct_winners(shares: DataFrame) -> DataFrame:
     )
 
 
-def party_votes_via_affiliation(by_org: DataFrame, affiliations: DataFrame) -> DataFrame:
-    """Votes credited in full to each member party of every organization, per election."""
-    members = affiliations.select(F.col("party__pid").alias("party"), F.col("org__nid").alias("org")).distinct()
-    return by_org.join(members, "org").groupBy("eid", "party").agg(
+def party_votes_via_affiliation(by_org: DataFrame) -> DataFrame:
+    """Votes credited in full to each member party of every organization, per election.
+
+    The members are the pieces of the organization key, each counted once.
+    """
+    parties = F.explode(F.array_distinct(F.split("org", "-", -1))).alias("party")
+    return by_org.select("eid", "votes", parties).groupBy("eid", "party").agg(
         F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("organizations")
     )
 
@@ -100,19 +109,33 @@ def votes_by_county(vote_cells: DataFrame, meta: DataFrame, profile: Profile) ->
     return per_precinct.join(reports, "pid").groupBy("eid", "region_name", "org").agg(F.sum("votes").alias("votes"))
 
 
-def turnout_by_precinct(statistics: DataFrame, eligible: DataFrame, profile: Profile) -> DataFrame:
-    """Voters who appeared over eligible voters, per report with an eligible-voter count."""
-    appeared = (
-        statistics.filter(F.col("kept") & (F.col("variable") == F.lit(profile.turnout_measure)))
-        .groupBy("inst_url")
-        .agg(F.avg("value").alias("appeared"))
+def turnout_by_precinct(statistics: DataFrame, profile: Profile) -> DataFrame:
+    """Voters who appeared over eligible voters, per report with an eligible-voter count.
+
+    One grouping gives the register measures and the voters who appeared.
+    """
+    means = pivot_mean(statistics.filter("kept"), "inst_url", "variable", "value", [*profile.measures, profile.turnout_measure])
+    *register, appeared = means.columns[1:]
+    counted = means.select("inst_url", F.greatest(*register).alias("eligible_voters"), F.col(appeared).alias("appeared"))
+    return counted.filter(F.col("eligible_voters").isNotNull()).withColumn(
+        "turnout", F.when(F.col("eligible_voters") != 0, F.col("appeared") / F.col("eligible_voters"))
     )
-    joined = eligible.join(appeared, "inst_url", "left")
-    return joined.select(
-        "inst_url",
-        "eligible_voters",
-        "appeared",
-        F.when(F.col("eligible_voters") != 0, F.col("appeared") / F.col("eligible_voters")).alias("turnout"),
+
+
+def statistic_identities(statistics: DataFrame, profile: Profile) -> DataFrame:
+    """Valid plus invalid ballots against the ballots found in the urn, per report.
+
+    Each number is the mean of the report's kept cells of that name; a missing one
+    leaves the difference unknown.  Reports with none of the three have no row.
+    """
+    names = [profile.valid_ballots_measure, profile.invalid_ballots_measure, *profile.urn_ballots_measures]
+    means = pivot_mean(statistics.filter("kept"), "inst_url", "variable", "value", names)
+    valid, invalid, *urn = means.columns[1:]
+    numbers = means.select("inst_url", F.col(valid).alias("valid"), F.col(invalid).alias("invalid"), F.coalesce(*urn).alias("in_urn"))
+    return (
+        numbers.filter(F.coalesce("valid", "invalid", "in_urn").isNotNull())
+        .withColumn("difference", F.col("valid") + F.col("invalid") - F.col("in_urn"))
+        .withColumn("balanced", F.abs("difference") < 1e-6)
     )
 
 
@@ -214,3 +237,153 @@ def vote_quantiles(vote_cells: DataFrame, report_elections: DataFrame, quantiles
         for q in quantiles
     ]
     return running.groupBy("eid").agg(F.first("records").alias("records"), *picks)
+
+
+def alias_rule_audit(normalized: DataFrame, rules: DataFrame, profile: Profile) -> DataFrame:
+    """How many names and records each rewrite rule changes, idle rules included.
+
+    Organization rules start from the joined labels of the vote cells, variable rules
+    from the statistic names.  Cells are counted per distinct text first, and the
+    rules of a set then run in order over those texts alone.
+    """
+    rules = rules.dropDuplicates(["rule_set", "rule_no"])
+    is_variable = F.col("is_statistic")
+    texts = (
+        normalized.filter(is_variable | ~has_all_org_labels(profile))
+        .select(
+            F.when(is_variable, F.lit("variable")).otherwise(F.lit("organization")).alias("rule_set"),
+            F.when(is_variable, F.col("variable")).otherwise(org_text(profile.org_columns)).alias("text"),
+        )
+        .groupBy("rule_set", "text")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    ordered = rules.groupBy("rule_set").agg(F.sort_array(F.collect_list(F.struct("rule_no", "find", "replace_with"))).alias("rules"))
+
+    def apply_rule(state, rule):
+        text = F.replace(state["text"], rule["find"], rule["replace_with"])
+        hits = F.when(text != state["text"], F.concat(state["hits"], F.array(rule["rule_no"]))).otherwise(state["hits"])
+        return F.struct(text.alias("text"), hits.alias("hits"))
+
+    start = F.struct(F.col("text"), F.array().cast("array<int>").alias("hits"))
+    changed = texts.join(ordered, "rule_set").select(
+        "rule_set", "records", F.explode(F.aggregate("rules", start, apply_rule)["hits"]).alias("rule_no")
+    )
+    counts = changed.groupBy("rule_set", "rule_no").agg(F.count(F.lit(1)).alias("names"), F.sum("records").alias("records"))
+    return rules.join(counts, ["rule_set", "rule_no"], "left").select(
+        "rule_set", "rule_no", "find", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("names", "records")]
+    )
+
+
+def _votes_by_place(vote_cells: DataFrame, places: DataFrame) -> DataFrame:
+    """(eid, gid, org) sums over the reports' own settlements; ``places`` is (pid, eid, gid)."""
+    return (
+        votes_by_precinct_org(vote_cells)
+        .join(places, "pid")
+        .groupBy("eid", "gid", "org")
+        .agg(F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("precincts"))
+    )
+
+
+def results_by_geo_unit(vote_cells: DataFrame, places: DataFrame, units: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Votes of each organization in every geographic unit, at every level.
+
+    Votes are summed per settlement first and then credited to the settlement and to
+    each unit above it.  A settlement with two counties counts in full in both.
+    """
+    above = ancestors(hierarchy, "child__gid", "parent__gid").filter(F.col("child__gid") != F.col("parent__gid"))
+    above = above.groupBy(F.col("child__gid").alias("gid")).agg(F.collect_set("parent__gid").alias("_above"))
+    lies_in = F.concat(F.array("gid"), F.coalesce("_above", F.array().cast("array<string>")))
+    return (
+        _votes_by_place(vote_cells, places)
+        .join(above, "gid", "left")
+        .select("eid", F.explode(lies_in).alias("gid"), "org", "votes", "precincts")
+        .groupBy("eid", "gid", "org")
+        .agg(F.sum("votes").alias("votes"), F.sum("precincts").alias("precincts"))
+        .join(units, "gid", "left")
+        .select("eid", "gid", "org", "name", "level_info", "votes", "precincts")
+    )
+
+
+def org_swing_by_settlement(vote_cells: DataFrame, places: DataFrame, profile: Profile) -> DataFrame:
+    """Change of each organization's share in a settlement since the previous comparable election.
+
+    Elections compare when only the year of their key differs; those in which the
+    settlement has no votes are passed over.  Each row of sums serves twice, as the
+    result of its own election and as the base of the next one, so nothing is joined.
+    """
+    year_at = len(profile.key_prefix) + 1
+    series = ["gid", F.substring("eid", year_at + 4, 100)]
+    year = F.substring("eid", year_at, 4).cast("int")
+    total = F.sum("votes").over(Window.partitionBy(*series, year))
+    shares = _votes_by_place(vote_cells, places).withColumn("_total", total).filter(F.col("_total") > 0)
+    by_year = Window.partitionBy(*series).orderBy(year)
+    shares = shares.select(
+        "eid",
+        "gid",
+        "org",
+        (F.col("votes") / F.col("_total")).alias("_share"),
+        F.max("eid").over(by_year.rangeBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.min("eid").over(by_year.rangeBetween(1, Window.unboundedFollowing)).alias("_after"),
+    )
+    none = F.lit(0.0)
+    own = F.struct(
+        F.col("eid"), F.col("_before").alias("previous_eid"), F.col("_share").alias("share"), none.alias("previous_share")
+    )
+    base = F.struct(
+        F.col("_after").alias("eid"), F.col("eid").alias("previous_eid"), none.alias("share"), F.col("_share").alias("previous_share")
+    )
+    return (
+        shares.select("gid", "org", F.inline(F.array(own, base)))
+        .filter(F.col("eid").isNotNull() & F.col("previous_eid").isNotNull())
+        .groupBy("eid", "gid", "org", "previous_eid")
+        .agg(F.sum("share").alias("share"), F.sum("previous_share").alias("previous_share"))
+        .withColumn("swing", F.col("share") - F.col("previous_share"))
+    )
+
+
+BALLOT_ENDING = r"&W=([12])\z"
+
+
+def split_ticket_votes(vote_cells: DataFrame) -> DataFrame:
+    """Candidate votes against party-list votes of each organization at every polling station.
+
+    A station's two reports differ in the ending of their id; stations with votes in
+    one of them only give no row.
+    """
+    ballot = F.regexp_extract("pid", BALLOT_ENDING, 1)
+    station = Window.partitionBy("station")
+    votes = votes_by_precinct_org(vote_cells).select(
+        F.regexp_replace("pid", BALLOT_ENDING, "").alias("station"), "org", "votes", ballot.alias("ballot")
+    )
+    both = (
+        votes.filter(F.col("ballot") != "")
+        .withColumns({"_first": F.min("ballot").over(station), "_last": F.max("ballot").over(station)})
+        .filter(F.col("_first") != F.col("_last"))
+    )
+    sums = both.groupBy("station", "org").agg(
+        *[
+            F.sum(F.when(F.col("ballot") == number, F.col("votes")).otherwise(F.lit(0))).alias(name)
+            for number, name in (("1", "candidate_votes"), ("2", "list_votes"))
+        ]
+    )
+    return sums.withColumn("difference", F.col("candidate_votes") - F.col("list_votes"))
+
+
+def statistics_by_turnout(statistics: DataFrame, profile: Profile) -> DataFrame:
+    """(has_turnout, inst_url, variable, value): the mean of each kept statistic of a report,
+    with whether the report states its turnout."""
+    means = statistics.filter("kept").groupBy("inst_url", "variable").agg(F.avg("value").alias("value"))
+    states_turnout = F.max(F.col("variable") == F.lit(profile.turnout_measure)).over(Window.partitionBy("inst_url"))
+    return means.select(states_turnout.alias("has_turnout"), "inst_url", "variable", "value")
+
+
+def station_results(vote_cells: DataFrame, stations: DataFrame) -> DataFrame:
+    """Votes of each organization on a report page with the station row that links to it.
+
+    ``stations`` holds one row per link: url, the fetch it was read from and its texts.
+    Of several rows linking to one page, the latest fetched counts.
+    """
+    texts = ["ea", "maz", "taz", "sorsz", "w", "loc", "info"]
+    newest = stations.groupBy("url").agg(F.max_by(F.struct(*texts), F.struct("fetched_at", "fetch_id", "row_pos")).alias("_row"))
+    votes = votes_by_precinct_org(vote_cells).withColumnRenamed("pid", "url")
+    return votes.join(newest, "url").select("url", "org", *[f"_row.{c}" for c in texts], "votes")

@@ -83,6 +83,13 @@ class CrawlWalk:
     def report_urls_all(self) -> DataFrame:
         return K.route_report_urls(self.url_params_all, self.crawl)
 
+    def station_links(self) -> DataFrame:
+        """Each report URL with the station row that links to it and the time of its fetch."""
+        texts = ("loc", "info")
+        params = K.extract_url_params(self.listing_records_all, keep=texts)
+        links = K.route_report_urls(params, self.crawl, keep=("ea", "maz", "taz", "sorsz", *texts))
+        return links.join(self.pages.select("fetch_id", "fetched_at"), "fetch_id")
+
     def discovered_all(self) -> DataFrame:
         return (
             self.seed()
@@ -117,7 +124,7 @@ class CrawlWalk:
 
     def report_pages(self) -> DataFrame:
         """Latest successful fetch of every report URL the walk discovered."""
-        return K.select_report_pages(self.walk_report_urls, self.latest)
+        return K.select_report_pages(self.walk_report_urls, self.pages)
 
     def walk_quarantine(self) -> DataFrame:
         return K.listing_quarantine(self.walk_listing_outcomes)
@@ -145,9 +152,5 @@ class CrawlWalk:
         )
 
     def report_cells(self) -> DataFrame:
-        """Every table of the latest fetch of each report page, melted to cells.
-
-        Report fetches are selected before the latest-fetch aggregation, so only
-        report pages travel through its shuffle.
-        """
-        return K.tables_to_cells(K.latest_fetches(K.of_handler(self.pages, "report")))
+        """Every table of the latest fetch of each report page, melted to cells."""
+        return K.tables_to_cells(K.latest_of_handler(self.pages, "report"))

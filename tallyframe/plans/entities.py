@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from tallyframe.functions.keys import classify_level, compose_name, election_key, format_sequential_id, hashed_key
+from tallyframe.functions.text import parse_count
 from tallyframe.operators import cells as C
 from tallyframe.operators.ids import sequential_ids
 from tallyframe.operators.reshape import keyword_flag, max_of_measures, pivot_mean, split_members
@@ -30,6 +30,7 @@ from tallyframe.schema import (
     VOTE_RECORD,
     conform_to_entity,
 )
+from tallyframe.sources.workspace import materialize
 
 REGION_LEVEL = "region"
 MAIN_LEVEL = "main"
@@ -174,38 +175,37 @@ class ElectionModel:
     def __init__(
         self,
         cells: DataFrame,
-        meta: DataFrame,
+        meta: DataFrame | None,
         profile: Profile,
         drop_equal: bool = False,
         shared: bool = False,
+        first_vote: int = 0,
     ):
         """``shared=True`` is for jobs that build many tables at once: the lifted
-        cells are range-partitioned (so vote ids reuse that shuffle) and kept
-        in memory and on disk for all tables."""
+        cells are checkpointed in id order, once, and every table derives from them.
+        ``meta`` may be None for results that need cells alone; vote ids start at
+        ``first_vote``."""
         self.cells = cells
         self.meta = meta
         self.profile = profile
         self.drop_equal = drop_equal
         self.shared = shared
+        self.first_vote = first_vote
 
     # cells -----------------------------------------------------------------
     @cached_property
     def promoted(self) -> DataFrame:
         return C.promote_headers(self.cells, self.profile, self.drop_equal)
 
-    @cached_property
-    def promoted_with_source(self) -> DataFrame:
-        return C.promote_headers(self.cells, self.profile, self.drop_equal, keep_source=True)
-
     @cached_property
     def lifted(self) -> DataFrame:
         if self.shared:
-            return self.lifted_by_range.persist(StorageLevel.MEMORY_AND_DISK)
-        return C.lift_labels(self.promoted_with_source, self.profile, self.drop_equal)
+            return materialize(self.lifted_by_range.sortWithinPartitions(*C.CELL_ORDER, parse_count("value")))
+        return C.lift_labels(self.promoted, self.profile, self.drop_equal)
 
     @cached_property
     def lifted_by_range(self) -> DataFrame:
-        return C.lift_labels(self.promoted_with_source, self.profile, self.drop_equal, by_range=True)
+        return C.lifted_cells(self.cells, self.profile, self.drop_equal, by_range=True)
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -233,18 +233,20 @@ class ElectionModel:
         """Vote cells numbered gap-free in (inst_url, table_no, row_no, variable) order.
 
         The value breaks ties between two cells of one row with the same name.
-        The label lifting shuffle is a range partitioning on the row key, which
-        the numbering reuses instead of shuffling again.
+        The cells are range-partitioned on the table key, which the numbering
+        reuses instead of shuffling again.
         """
         lifted = self.lifted if self.shared else self.lifted_by_range
-        normalized = C.normalized_from_lifted(lifted, self.profile)
-        votes = C.vote_cells(normalized, self.profile)
+        votes = C.vote_cells(C.normalized_from_lifted(lifted, self.profile), self.profile)
         numbered = sequential_ids(
-            votes, [*C.CELL_ORDER, "value"], id_col="_n", range_partitioned_prefix=list(C.ROW_KEY)
+            votes,
+            [*C.CELL_ORDER, "value"],
+            id_col="_n",
+            range_partitioned_prefix=list(C.TABLE_KEY),
+            materialized=self.shared,
         )
-        return numbered.withColumn(
-            "vid", format_sequential_id("_n", self.profile.vote_id_prefix, self.profile.vote_id_digits)
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        number = F.col("_n") + F.lit(self.first_vote)
+        return numbered.withColumn("vid", format_sequential_id(number, self.profile.vote_id_prefix, self.profile.vote_id_digits))
 
     # entities ----------------------------------------------------------------
     @cached_property
@@ -268,6 +270,40 @@ class ElectionModel:
     def report_elections(self) -> DataFrame:
         return report_elections(self.meta, self.profile)
 
+    @cached_property
+    def report_places(self) -> DataFrame:
+        """(pid, eid, gid) of every report: its election and settlement."""
+        return with_election_key(distinct_reports(self.meta), self.profile).select(
+            F.col("meta_id").alias("pid"),
+            "eid",
+            hashed_key("main_name", MAIN_LEVEL, self.profile.key_prefix).alias("gid"),
+        )
+
+    def flat_results(self) -> DataFrame:
+        """Each vote record with its candidate and the election, place and precinct of its report.
+
+        Report columns are null for reports without metadata.
+        """
+        reports = with_election_key(distinct_reports(self.meta), self.profile).select(
+            F.col("meta_id").alias("pid"),
+            "eid",
+            "held_date",
+            "region_name",
+            "main_name",
+            compose_name("main_name", "loc_id").alias("precinct"),
+            keyword_flag("info", self.profile.keywords).alias("external_votes"),
+        )
+        votes = self.numbered_votes.select(
+            "vid",
+            F.col("inst_url").alias("pid"),
+            F.col("org__nid").alias("org"),
+            F.col(self.profile.candidate_column).alias("candidate"),
+            F.col("value").alias("votes"),
+        )
+        return votes.join(reports, "pid", "left").select(
+            "vid", "eid", "held_date", "region_name", "main_name", "pid", "precinct", "external_votes", "org", "candidate", "votes"
+        )
+
     def vote_records(self) -> DataFrame:
         return conform_to_entity(
             self.numbered_votes.select("vid", F.col("value").alias("vote_count"), "org__nid", F.col("inst_url").alias("precinct__pid")),

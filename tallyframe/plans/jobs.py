@@ -17,20 +17,23 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyframe.functions.keys import election_key
 from tallyframe.functions.text import clean_text
 from tallyframe.operators import cells as C
+from tallyframe.operators import crawl as K
 from tallyframe.operators.graph import bipartite_components
+from tallyframe.operators.reshape import complete_columns
 from tallyframe.operators.reshape import explode_keywords as explode_keyword_tokens
 from tallyframe.operators.reshape import one_hot_keywords as one_hot_keyword_flags
 from tallyframe.operators.reshape import split_members as split_member_pieces
 from tallyframe.plans import analytics as A
 from tallyframe.plans import entities as E
 from tallyframe.plans.collect import CrawlWalk
+from tallyframe.plans.extend import read_dataset_table, split_latest_day, store_part
 from tallyframe.plans.load import load_dataset
 from tallyframe.profile import CrawlProfile, Profile, profile_from_tables
 from tallyframe.schema import GEOGRAPHICAL_UNIT, VOTE_RECORD
 from tallyframe.sources import tables as S
 from tallyframe.sources.workspace import job_dir
 from tallyframe.streaming import common as SC
-from tallyframe.streaming.fetches import read_latest_fetches, start_latest_fetches
+from tallyframe.streaming.fetches import merge_latest_fetches, read_latest_fetches, start_latest_fetches
 from tallyframe.streaming.listing import read_listing_records, start_listing_records
 from tallyframe.streaming.totals import read_vote_totals, start_vote_totals
 
@@ -55,6 +58,11 @@ def _model(spark, d, drop_equal=False) -> E.ElectionModel:
     return E.ElectionModel(_cells(spark, d), _meta(spark, d), _profile(spark, d), drop_equal=drop_equal)
 
 
+def _cell_model(spark, d, drop_equal=False) -> E.ElectionModel:
+    """For results that need the report cells alone."""
+    return E.ElectionModel(_cells(spark, d), None, _profile(spark, d), drop_equal=drop_equal)
+
+
 def _walk(spark, d) -> CrawlWalk:
     return CrawlWalk(_pages(spark, d), CrawlProfile())
 
@@ -94,25 +102,25 @@ def lift_label(spark: SparkSession, d: str) -> DataFrame:
 
 def lift_labels(spark: SparkSession, d: str) -> DataFrame:
     """Measure cells with all six row labels as columns, values still text."""
-    m = _model(spark, d)
+    m = _cell_model(spark, d)
     return m.lifted.select(*C.CELL_COLUMNS, *m.profile.label_columns)
 
 
 def parse_counts(spark: SparkSession, d: str) -> DataFrame:
     """Measure cells whose text reads as a whole number, as bigint."""
-    return C.parse_counts(_model(spark, d).lifted).select(*C.CELL_ORDER, "value")
+    return C.parse_counts(_cell_model(spark, d).lifted).select(*C.CELL_ORDER, "value")
 
 
 def quarantine_bad_counts(spark: SparkSession, d: str) -> DataFrame:
     """Measure cells whose count cannot be read, with the reason; written as the quarantine table."""
-    m = _model(spark, d)
+    m = _cell_model(spark, d)
     out = job_dir(spark, "quarantine_bad_counts", d)
     S.replace_table(m.quarantine, out)
     return spark.read.parquet(out)
 
 
 def _normalized(spark, d, name, drop_equal=False) -> DataFrame:
-    m = _model(spark, d, drop_equal=drop_equal)
+    m = _cell_model(spark, d, drop_equal=drop_equal)
     S.replace_table(m.quarantine, posixpath.join(job_dir(spark, name, d), "quarantine"))
     return m.normalized
 
@@ -132,34 +140,34 @@ def normalize_cells_by_value(spark: SparkSession, d: str) -> DataFrame:
 
 def statistic_cells(spark: SparkSession, d: str) -> DataFrame:
     """Statistic cells with canonical names, section and whether the section is kept."""
-    return _model(spark, d).statistics
+    return _cell_model(spark, d).statistics
 
 
 def canonical_variable(spark: SparkSession, d: str) -> DataFrame:
     """Each statistic name with its canonical spelling after the ordered variable rules."""
-    m = _model(spark, d)
+    m = _cell_model(spark, d)
     return C.canonical_variables(m.normalized, m.profile)
 
 
 def canonical_org(spark: SparkSession, d: str) -> DataFrame:
     """Each triple of organization labels with its canonical organization key."""
-    m = _model(spark, d)
+    m = _cell_model(spark, d)
     return C.canonical_orgs(m.normalized, m.profile)
 
 
 def check_exclusive_labels(spark: SparkSession, d: str) -> DataFrame:
     """Vote rows carrying all three organization labels (the check fails when any exist)."""
-    return _model(spark, d).label_violations
+    return _cell_model(spark, d).label_violations
 
 
 def check_cell_keys(spark: SparkSession, d: str) -> DataFrame:
     """Cells sharing a row and column name after header promotion."""
-    return C.check_cell_keys(_model(spark, d).promoted)
+    return C.check_cell_keys(_cell_model(spark, d).promoted)
 
 
 def sequential_vote_ids(spark: SparkSession, d: str) -> DataFrame:
     """Gap-free vote ids of the vote cells in (report, table, row, column) order."""
-    return _model(spark, d).numbered_votes.select(*C.CELL_ORDER, "vid")
+    return _cell_model(spark, d).numbered_votes.select(*C.CELL_ORDER, "vid")
 
 
 # metadata ---------------------------------------------------------------------------
@@ -198,13 +206,13 @@ def geo_key(spark: SparkSession, d: str) -> DataFrame:
 # statistics -------------------------------------------------------------------------
 def pivot_statistics(spark: SparkSession, d: str) -> DataFrame:
     """Mean of each register measure per report, over kept statistics."""
-    m = _model(spark, d)
+    m = _cell_model(spark, d)
     return E.pivot_statistics(m.statistics, m.profile)
 
 
 def eligible_voters(spark: SparkSession, d: str) -> DataFrame:
     """Eligible voters per report: the largest per-measure mean."""
-    return _model(spark, d).eligible
+    return _cell_model(spark, d).eligible
 
 
 # entities ---------------------------------------------------------------------------
@@ -230,42 +238,42 @@ def build_precincts(spark: SparkSession, d: str) -> DataFrame:
 
 def build_vote_records(spark: SparkSession, d: str) -> DataFrame:
     """The vote table with gap-free ids."""
-    return _model(spark, d).vote_records()
+    return _cell_model(spark, d).vote_records()
 
 
 def build_vote_records_by_value(spark: SparkSession, d: str) -> DataFrame:
     """The vote table over by-value normalized cells."""
-    return _model(spark, d, drop_equal=True).vote_records()
+    return _cell_model(spark, d, drop_equal=True).vote_records()
 
 
 def build_organizations(spark: SparkSession, d: str) -> DataFrame:
     """The nominating-organization table."""
-    return _model(spark, d).organizations()
+    return _cell_model(spark, d).organizations()
 
 
 def build_parties(spark: SparkSession, d: str) -> DataFrame:
     """The party table: members of the organization keys."""
-    return _model(spark, d).parties()
+    return _cell_model(spark, d).parties()
 
 
 def build_affiliations(spark: SparkSession, d: str) -> DataFrame:
     """Party-to-organization bridge."""
-    return _model(spark, d).affiliations()
+    return _cell_model(spark, d).affiliations()
 
 
 def build_runs(spark: SparkSession, d: str) -> DataFrame:
     """Vote-to-candidate bridge for candidate-ballot records."""
-    return _model(spark, d).runs()
+    return _cell_model(spark, d).runs()
 
 
 def build_candidates(spark: SparkSession, d: str) -> DataFrame:
     """The candidate table: distinct candidate names of the runs."""
-    return _model(spark, d).candidates()
+    return _cell_model(spark, d).candidates()
 
 
 def split_members(spark: SparkSession, d: str) -> DataFrame:
     """Members of each organization key, split at every hyphen."""
-    return split_member_pieces(_model(spark, d).vote_cells.select("org__nid").distinct(), "org__nid")
+    return split_member_pieces(_cell_model(spark, d).vote_cells.select("org__nid").distinct(), "org__nid")
 
 
 # checks -----------------------------------------------------------------------------
@@ -296,12 +304,32 @@ def load_election_dataset(spark: SparkSession, d: str) -> DataFrame:
     return load_dataset(cells, meta, _profile(spark, d), job_dir(spark, "election_dataset", d))
 
 
+def extend_election_dataset(spark: SparkSession, d: str) -> DataFrame:
+    """Store the dataset without its latest polling day, then add that day; returns the vote table.
+
+    Votes stored first keep their ids, and the added ones go on from there.
+    """
+    out, profile = job_dir(spark, "extended_dataset", d), _profile(spark, d)
+    day, others, latest = split_latest_day(_cells(spark, d), _meta(spark, d))
+    store_part(*others, profile, out)
+    if day:
+        store_part(*latest, profile, out, day)
+    return read_dataset_table(spark, out, "vote_record")
+
+
+def flat_results(spark: SparkSession, d: str) -> DataFrame:
+    """Every vote record with its election, place, precinct, organization and candidate, as one written table."""
+    out = job_dir(spark, "flat_results", d)
+    S.replace_table(_model(spark, d).flat_results(), out)
+    return spark.read.parquet(out)
+
+
 def replace_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Write an older vote table, replace it with the current one, and read the folder back."""
     out = job_dir(spark, "vote_record", d)
     older = spark.createDataFrame([("vi-older", -1, "OLDER", "older")], VOTE_RECORD.schema)
     S.replace_table(older, out)
-    records = _model(spark, d).vote_records()
+    records = _cell_model(spark, d).vote_records()
     S.replace_table(records, out)
     return spark.read.parquet(out)
 
@@ -320,7 +348,7 @@ def append_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
 def votes_by_org_election(spark: SparkSession, d: str) -> DataFrame:
     """Total votes, records and precincts of each organization in each election."""
     m = _model(spark, d)
-    return A.votes_by_org_election(m.vote_cells, m.report_elections)
+    return A.votes_by_org_election(A.votes_by_precinct_org(m.vote_cells), m.report_elections)
 
 
 def org_vote_share_by_election(spark: SparkSession, d: str) -> DataFrame:
@@ -330,7 +358,7 @@ def org_vote_share_by_election(spark: SparkSession, d: str) -> DataFrame:
 
 def vote_share_by_precinct(spark: SparkSession, d: str) -> DataFrame:
     """Share of each organization in each precinct report."""
-    return A.vote_share_by_precinct(_model(spark, d).vote_cells)
+    return A.vote_share_by_precinct(_cell_model(spark, d).vote_cells)
 
 
 def precinct_winners(spark: SparkSession, d: str) -> DataFrame:
@@ -341,7 +369,7 @@ def precinct_winners(spark: SparkSession, d: str) -> DataFrame:
 def party_votes_via_affiliation(spark: SparkSession, d: str) -> DataFrame:
     """Votes credited to each party through its organizations, per election."""
     m = _model(spark, d)
-    return A.party_votes_via_affiliation(A.votes_by_org_election(m.vote_cells, m.report_elections), m.affiliations())
+    return A.party_votes_via_affiliation(A.votes_by_org_election(A.votes_by_precinct_org(m.vote_cells), m.report_elections))
 
 
 def candidate_totals(spark: SparkSession, d: str) -> DataFrame:
@@ -358,25 +386,25 @@ def votes_by_county(spark: SparkSession, d: str) -> DataFrame:
 
 def turnout_by_precinct(spark: SparkSession, d: str) -> DataFrame:
     """Voters who appeared over eligible voters, per report."""
-    m = _model(spark, d)
-    return A.turnout_by_precinct(m.statistics, m.eligible, m.profile)
+    m = _cell_model(spark, d)
+    return A.turnout_by_precinct(m.statistics, m.profile)
 
 
 def turnout_by_settlement(spark: SparkSession, d: str) -> DataFrame:
     """Turnout per election, county and settlement."""
     m = _model(spark, d)
-    return A.turnout_by_settlement(A.turnout_by_precinct(m.statistics, m.eligible, m.profile), m.meta, m.profile)
+    return A.turnout_by_settlement(A.turnout_by_precinct(m.statistics, m.profile), m.meta, m.profile)
 
 
 def overvote_precincts(spark: SparkSession, d: str) -> DataFrame:
     """Reports whose votes exceed their eligible voters."""
-    m = _model(spark, d)
+    m = _cell_model(spark, d)
     return A.overvote_precincts(m.vote_cells, m.eligible)
 
 
 def ballot_balance(spark: SparkSession, d: str) -> DataFrame:
     """Vote totals of each report against its valid-ballot statistic."""
-    m = _model(spark, d)
+    m = _cell_model(spark, d)
     return A.ballot_balance(m.vote_cells, m.statistics, m.profile)
 
 
@@ -386,9 +414,55 @@ def precincts_without_votes(spark: SparkSession, d: str) -> DataFrame:
     return A.precincts_without_votes(m.precincts, m.vote_cells, m.cells)
 
 
+def alias_rule_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Names and records that each rewrite rule changes, to show idle and greedy rules."""
+    m = _cell_model(spark, d)
+    return A.alias_rule_audit(m.normalized, S.read_table(spark, d, "alias_rules"), m.profile)
+
+
+def statistic_identities(spark: SparkSession, d: str) -> DataFrame:
+    """Valid plus invalid ballots of each report against the ballots in the urn."""
+    m = _cell_model(spark, d)
+    return A.statistic_identities(m.statistics, m.profile)
+
+
+def results_by_geo_unit(spark: SparkSession, d: str) -> DataFrame:
+    """Votes of each organization rolled up through the geographic hierarchy."""
+    m = _model(spark, d)
+    return A.results_by_geo_unit(m.vote_cells, m.report_places, m.geo_units(), m.hierarchy())
+
+
+def org_swing_by_settlement(spark: SparkSession, d: str) -> DataFrame:
+    """Change of each organization's share per settlement since the previous comparable election."""
+    m = _model(spark, d)
+    return A.org_swing_by_settlement(m.vote_cells, m.report_places, m.profile)
+
+
+def split_ticket_votes(spark: SparkSession, d: str) -> DataFrame:
+    """Candidate votes against party-list votes of each organization per polling station."""
+    return A.split_ticket_votes(_cell_model(spark, d).vote_cells)
+
+
+def split_statistics_by_turnout(spark: SparkSession, d: str) -> DataFrame:
+    """Statistics of the reports with and without turnout, and which of them are complete.
+
+    Each group is written as a table with one column per statistic that all its reports have.
+    """
+    out = job_dir(spark, "split_statistics_by_turnout", d)
+    m = _cell_model(spark, d)
+    S.replace_table(A.statistics_by_turnout(m.statistics, m.profile), posixpath.join(out, "means"))
+    means = spark.read.parquet(posixpath.join(out, "means"))
+    groups = []
+    for has_turnout, name in ((True, "with_turnout"), (False, "without_turnout")):
+        wide, filled = complete_columns(means.filter(F.col("has_turnout") == has_turnout), "inst_url", "variable", "value")
+        S.replace_table(wide, posixpath.join(out, name))
+        groups.append(filled.select(F.lit(has_turnout).alias("has_turnout"), "variable", "reports", "filled", "complete"))
+    return groups[0].unionByName(groups[1])
+
+
 def coalition_blocs(spark: SparkSession, d: str) -> DataFrame:
     """Parties connected through shared organizations; bloc = smallest party of the component."""
-    aff = _model(spark, d).affiliations()
+    aff = _cell_model(spark, d).affiliations()
     labels = bipartite_components(aff, "party__pid", "org__nid")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("party__pid").alias("party"), F.col("label").alias("bloc"), "size")
@@ -434,10 +508,8 @@ def extract_listing_records(spark: SparkSession, d: str) -> DataFrame:
 
 def quarantine_listing_pages(spark: SparkSession, d: str) -> DataFrame:
     """Settlement pages with an unexpected station table, with the reason; written as the quarantine table."""
-    from tallyframe.operators.crawl import listing_quarantine
-
     out = job_dir(spark, "listing_quarantine", d)
-    S.replace_table(listing_quarantine(_walk(spark, d).listing_outcomes_all), out)
+    S.replace_table(K.listing_quarantine(_walk(spark, d).listing_outcomes_all), out)
     return spark.read.parquet(out)
 
 
@@ -453,10 +525,8 @@ def route_report_urls(spark: SparkSession, d: str) -> DataFrame:
 
 def select_report_pages(spark: SparkSession, d: str) -> DataFrame:
     """Latest stored HTML of every linked report page."""
-    from tallyframe.operators.crawl import select_report_pages as select_pages
-
     w = _walk(spark, d)
-    return select_pages(w.report_urls_all, w.latest)
+    return K.select_report_pages(w.report_urls_all, w.pages)
 
 
 def tables_to_cells(spark: SparkSession, d: str) -> DataFrame:
@@ -487,28 +557,42 @@ def crawl_reachability(spark: SparkSession, d: str) -> DataFrame:
     return _walk(spark, d).reachability()
 
 
+def _crawled_model(spark, d, walk: CrawlWalk, out: str) -> E.ElectionModel:
+    """The model over the cells of the stored report pages; unreadable counts go to quarantine."""
+    S.replace_table(walk.report_cells(), posixpath.join(out, "cells"))
+    cells = spark.read.parquet(posixpath.join(out, "cells"))
+    model = E.ElectionModel(cells, None, _profile(spark, d), shared=True)
+    S.replace_table(model.quarantine, posixpath.join(out, "quarantine"))
+    return model
+
+
 def pages_to_vote_records(spark: SparkSession, d: str) -> DataFrame:
     """Stored report pages -> melted cells -> normalized cells -> vote table."""
-    w = _walk(spark, d)
-    profile = _profile(spark, d)
     out = job_dir(spark, "pages_to_vote_records", d)
-    S.replace_table(w.report_cells(), posixpath.join(out, "cells"))
-    cells = spark.read.parquet(posixpath.join(out, "cells"))
-    model = E.ElectionModel(cells, _meta(spark, d), profile, shared=True)
-    S.replace_table(model.quarantine, posixpath.join(out, "quarantine"))
+    model = _crawled_model(spark, d, _walk(spark, d), out)
     S.replace_table(model.vote_records(), posixpath.join(out, "vote_record"))
-    model.numbered_votes.unpersist()
-    model.lifted.unpersist()
     return spark.read.parquet(posixpath.join(out, "vote_record"))
 
 
+def crawled_station_results(spark: SparkSession, d: str) -> DataFrame:
+    """Votes of each organization on every linked report page, with the station's address and notes."""
+    out = job_dir(spark, "crawled_station_results", d)
+    w = CrawlWalk(_pages(spark, d), CrawlProfile(), shared=True)
+    S.replace_table(K.listing_quarantine(w.listing_outcomes_all), posixpath.join(out, "listing_quarantine"))
+    model = _crawled_model(spark, d, w, out)
+    S.replace_table(A.station_results(model.vote_cells, w.station_links()), posixpath.join(out, "results"))
+    w.release()
+    return spark.read.parquet(posixpath.join(out, "results"))
+
+
 # streams --------------------------------------------------------------------------------
 def stream_latest_fetches(spark: SparkSession, d: str) -> DataFrame:
     """Latest successful fetch per URL maintained by a stream over the crawl store."""
     out = job_dir(spark, "stream_latest_fetches", d)
     source = SC.stream_source(spark, S.table_path(d, "crawled_pages"), S.PAGES_SCHEMA)
-    start_latest_fetches(source, posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
-    return read_latest_fetches(spark, posixpath.join(out, "table"))
+    start_latest_fetches(source, posixpath.join(out, "fetches"), posixpath.join(out, "progress"))
+    merge_latest_fetches(spark, posixpath.join(out, "fetches"))
+    return read_latest_fetches(spark, posixpath.join(out, "fetches"))
 
 
 def stream_listing_records(spark: SparkSession, d: str) -> DataFrame:
@@ -523,5 +607,8 @@ def stream_vote_totals(spark: SparkSession, d: str) -> DataFrame:
     """Running vote totals per election and organization from a stream of report cells."""
     out = job_dir(spark, "stream_vote_totals", d)
     source = SC.stream_source(spark, S.table_path(d, "report_cells"), S.CELLS_SCHEMA)
-    start_vote_totals(source, _meta(spark, d), _profile(spark, d), posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
-    return read_vote_totals(spark, posixpath.join(out, "table"))
+    profile = _profile(spark, d)
+    start_vote_totals(source, profile, posixpath.join(out, "versions"), posixpath.join(out, "progress"))
+    totals = read_vote_totals(spark, posixpath.join(out, "versions"), E.report_elections(_meta(spark, d), profile))
+    S.replace_table(totals, posixpath.join(out, "totals"))
+    return spark.read.parquet(posixpath.join(out, "totals"))

@@ -39,6 +39,36 @@ def quarantined_cells(model: ElectionModel) -> DataFrame:
     return bad_counts.unionByName(violating_cells)
 
 
+# Tables of the load that take more than a projection of the stored cells to compute.
+AGGREGATED = tuple(name for name in TABLE_ORDER if name not in ("vote_record", "run"))
+
+
+def build_checked(model: ElectionModel, problems: str, strict: bool = False) -> dict[str, DataFrame]:
+    """The ten tables, after checks whose findings are written below ``problems``.
+
+    Vote records and runs derive from the model's one stored copy of the cells; the
+    other tables are kept from the checks to the writes (release them with ``release``).
+    """
+    if strict:
+        fail_on_rows(model.quarantine, "unreadable counts")
+        fail_on_rows(model.label_violations, "vote rows with every organization label")
+    tables = model.tables()
+    for name in AGGREGATED:
+        tables[name] = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
+    findings = {"keys": check_keys(tables).persist(), "references": check_references(tables).persist()}
+    for found in findings.values():
+        found.count()
+    for name, found in {"quarantine": quarantined_cells(model), **findings}.items():
+        replace_table(found, posixpath.join(problems, name))
+        found.unpersist()
+    return tables
+
+
+def release(tables: dict[str, DataFrame]) -> None:
+    for name in AGGREGATED:
+        tables[name].unpersist()
+
+
 def load_dataset(
     cells: DataFrame, meta: DataFrame, profile: Profile, out_dir: str, drop_equal: bool = False, strict: bool = False
 ) -> DataFrame:
@@ -55,23 +85,9 @@ def load_dataset(
     """
     spark = cells.sparkSession
     model = ElectionModel(cells, meta, profile, drop_equal=drop_equal, shared=True)
-    # Each table is computed once: the checks fill the cache and the writes read it.
-    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in model.tables().items()}
-    if strict:
-        fail_on_rows(model.quarantine, "unreadable counts")
-        fail_on_rows(model.label_violations, "vote rows with every organization label")
-    problems = posixpath.join(out_dir, "problems")
-    findings = {"keys": check_keys(tables).persist(), "references": check_references(tables).persist()}
-    for found in findings.values():
-        found.count()
-    for name, found in {"quarantine": quarantined_cells(model), **findings}.items():
-        replace_table(found, posixpath.join(problems, name))
-        found.unpersist()
+    tables = build_checked(model, posixpath.join(out_dir, "problems"), strict)
     for name in TABLE_ORDER:
         replace_table(tables[name], posixpath.join(out_dir, name))
+    release(tables)
     counts = [(name, spark.read.parquet(posixpath.join(out_dir, name)).count()) for name in TABLE_ORDER]
-    for df in tables.values():
-        df.unpersist()
-    model.numbered_votes.unpersist()
-    model.lifted.unpersist()
     return spark.createDataFrame(counts, "table string, rows bigint")

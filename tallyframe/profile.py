@@ -42,6 +42,12 @@ class Profile:
     max_header_len: int = 3
     turnout_measure: str = "Szavazóként megjelentek száma összesen"
     valid_ballots_measure: str = "Érvényes szavazólapok száma"
+    invalid_ballots_measure: str = "Érvénytelen szavazólapok száma"
+    # Ballots found in the urn; the second wording counts only where the first is missing.
+    urn_ballots_measures: tuple[str, ...] = (
+        "Urnában lévő szavazólapok száma",
+        "Urnában lévő, le nem pecsételt szavazólapok száma",
+    )
     default_section: str = field(default="")
 
     def __post_init__(self):

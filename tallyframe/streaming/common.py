@@ -33,6 +33,13 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(posixpath.join(out_dir, f"{BATCH_COL}={batch_id}"))
 
 
+def finished_batches(spark: SparkSession, out_dir: str) -> list[int]:
+    """Numbers of the batch partitions below ``out_dir`` that were written to the end."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(out_dir, f"{BATCH_COL}=*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [int(f.getPath().getParent().getName().split("=")[1]) for f in found]
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All batch partitions of a sink folder, with the ``batch`` column; empty when none exist."""
     jvm = spark.sparkContext._jvm

@@ -1,41 +1,54 @@
 """Latest successful fetch per URL, maintained while the crawl store streams in.
 
-The state store keeps one row per URL: the greatest (fetched_at, fetch_id)
-successful fetch seen so far.  No watermark is set, because a late row that is
-the newest for its URL must still win; the state is as large as the output
-table itself.  Update mode emits only the URLs a batch changed, and the sink
-writes them as the batch's partition; reading takes the greatest version per URL.
+The stream keeps no state: each batch writes the latest fetch of each URL among its own
+rows, HTML included, and reading takes the greatest (fetched_at, fetch_id) over all
+batches, so a late row wins exactly when it is the newest.  ``merge_latest_fetches``
+brings the output table up to date: it merges the last table with the batches after it,
+and readers take the newest finished table and what came later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
 
-from tallyframe.operators.crawl import PAGE_COLUMNS, latest_by_url, successful
-from tallyframe.streaming.common import BATCH_COL, read_batches, run_to_end, write_batch
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tallyframe.operators.crawl import PAGE_COLUMNS, latest_by_url, latest_fetches
+from tallyframe.streaming.common import BATCH_COL, finished_batches, read_batches, run_to_end, write_batch
 
 LATEST_SCHEMA = "fetch_id bigint, url string, handler string, fetched_at timestamp_ntz, status int, html string"
 
 
-def latest_fetch_updates(stream: DataFrame) -> DataFrame:
-    return latest_by_url(successful(stream))
+def start_latest_fetches(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Run the stream into ``out_dir``; returns the finished (or running) query."""
 
+    def sink(batch: DataFrame, batch_id: int):
+        write_batch(latest_fetches(batch), posixpath.join(out_dir, "batches"), batch_id)
 
-def start_latest_fetches(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Run the upsert stream into ``out_dir``; returns the finished (or running) query."""
+    return run_to_end(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
+
+
+def _last_table(spark: SparkSession, out_dir: str) -> tuple[int, str]:
+    """The last batch that a finished table covers (-1 without a table), and the tables' folder."""
+    tables = posixpath.join(out_dir, "tables")
+    return max(finished_batches(spark, tables), default=-1), tables
 
-    def upsert(batch: DataFrame, batch_id: int):
-        write_batch(batch.select(*PAGE_COLUMNS), out_dir, batch_id)
 
-    writer = (
-        latest_fetch_updates(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-    )
-    return run_to_end(writer, available_now)
+def merge_latest_fetches(spark: SparkSession, out_dir: str) -> None:
+    """Write the latest fetch of every URL as a new table, if batches came since the last one."""
+    covered, tables = _last_table(spark, out_dir)
+    newest = max(finished_batches(spark, posixpath.join(out_dir, "batches")), default=-1)
+    if newest > covered:
+        write_batch(read_latest_fetches(spark, out_dir, newest), tables, newest)
 
 
-def read_latest_fetches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The output table: for each URL the newest version written by any batch."""
-    return latest_by_url(read_batches(spark, out_dir, LATEST_SCHEMA), tiebreak=(BATCH_COL,))
+def read_latest_fetches(spark: SparkSession, out_dir: str, up_to: int | None = None) -> DataFrame:
+    """For each URL its latest successful fetch so far (or up to one batch)."""
+    covered, tables = _last_table(spark, out_dir)
+    later = read_batches(spark, posixpath.join(out_dir, "batches"), LATEST_SCHEMA).filter(F.col(BATCH_COL) > covered)
+    if up_to is not None:
+        later = later.filter(F.col(BATCH_COL) <= up_to)
+    if covered < 0:
+        return latest_by_url(later)
+    table = spark.read.parquet(posixpath.join(tables, f"{BATCH_COL}={covered}"))
+    return latest_by_url(table.select(*PAGE_COLUMNS).unionByName(later.select(*PAGE_COLUMNS)))

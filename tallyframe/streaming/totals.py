@@ -1,165 +1,62 @@
 """Running vote totals per election and organization while report cells stream in.
 
-A report cannot be normalized before all of its cells have arrived, and cells
-of one report may come in different batches (repeats included).  Each batch:
-
-1. appends its cells to a cell store, partitioned by a hash bucket of the report
-   (``bucket_count`` buckets, fixed for the life of the output);
-2. re-normalizes only the reports it touched, reading just the buckets it
-   touched (partition pruning), and writes their per-(report, organization)
-   contributions, bucketed the same way;
-3. turns the change of those reports' contributions into a delta per
-   (election, organization) and adds it to the previous batch's totals.
-
-So a batch costs the cells of the reports it touches plus the (small) totals,
-not a rescan of everything seen so far.  Every output is a per-batch partition
-computed only from earlier batches, so a replayed batch rewrites the same data.
+Cells of one table may come in different batches, repeats included, and a table can
+only be normalized from all of its cells.  The stream's state therefore holds the
+distinct cells of each ``(inst_url, table_no)``, which stay few because a table comes
+from one page.  A batch emits the tables it changed; their votes per organization are
+written as the batch's partition, with a version for every changed table.  So a batch
+costs the tables it touches, however much was seen before, and a replayed batch
+rewrites the same rows.  Totals add up the newest version of every table.
+
+For large inputs keep the state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tallyframe.operators import cells as C
-from tallyframe.plans.entities import report_elections
+from tallyframe.plans.analytics import votes_by_org_election
 from tallyframe.profile import Profile
-from tallyframe.streaming.common import BATCH_COL, read_batches, run_to_end
-
-CELL_SCHEMA = "inst_url string, table_no int, row_no int, variable string, value string"
-CONTRIB_SCHEMA = "pid string, org string, votes bigint, records bigint"
-TOTALS_SCHEMA = "eid string, org string, votes bigint, records bigint, precincts bigint"
-BUCKET_COL = "bucket"
-
-
-def bucket_count(spark: SparkSession, out_dir: str, default: int | None = None) -> int:
-    """Number of report buckets of this output, fixed when the output is first written.
-
-    Defaults to ``spark.sql.shuffle.partitions``, the parallelism the cluster is
-    sized for; later runs read the recorded value, so a restart with other
-    settings still finds every report in its bucket.
-    """
-    settings = posixpath.join(out_dir, "settings")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(settings)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        return int(spark.read.parquet(settings).first()["buckets"])
-    n = default or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(settings)
-    return n
-
-
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
+from tallyframe.streaming.common import BATCH_COL, read_batches, run_to_end, write_batch
 
+VOTES_SCHEMA = "inst_url string, table_no int, org__nid string, votes bigint, records bigint"
 
-def _bucketed_write(df: DataFrame, path: str) -> None:
-    """Write one folder per bucket with few files each.
 
-    The rebalance hint groups rows by bucket before the write (about one file per
-    bucket instead of one per task and bucket); adaptive execution still splits a
-    bucket that holds a very large report.
-    """
-    df.hint("rebalance", BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+def changed_tables(stream: DataFrame) -> DataFrame:
+    """Each table that a batch brings cells of, with all its distinct cells so far."""
+    cell = F.struct(*[c for c in C.CELL_COLUMNS if c not in C.TABLE_KEY])
+    return stream.groupBy(*C.TABLE_KEY).agg(F.collect_set(cell).alias("cells"))
 
 
-def report_contributions(report_cells: DataFrame, profile: Profile) -> DataFrame:
-    """Votes and records per (report, organization)."""
-    votes = C.vote_cells(C.normalize_cells(report_cells, profile), profile)
-    return votes.groupBy(F.col("inst_url").alias("pid"), F.col("org__nid").alias("org")).agg(
-        F.sum("value").alias("votes"), F.count(F.lit(1)).alias("records")
-    )
-
+def table_votes(tables: DataFrame, profile: Profile) -> DataFrame:
+    """Votes and records per (table, organization), and one row without organization per
+    table, so that a table without votes still has a version."""
+    cells = tables.select(*C.TABLE_KEY, F.inline("cells"))
+    votes = C.vote_cells(C.normalize_cells(cells, profile), profile).groupBy(*C.TABLE_KEY, "org__nid")
+    none = F.lit(0).cast("bigint")
+    versions = tables.select(*C.TABLE_KEY, F.lit(None).cast("string").alias("org__nid"), none.alias("votes"), none.alias("records"))
+    return votes.agg(F.sum("value").alias("votes"), F.count(F.lit(1)).alias("records")).unionByName(versions)
 
-def _latest_contributions(contrib: DataFrame) -> DataFrame:
-    """For each report, its contribution rows from the newest batch that recomputed it."""
-    newest = F.max(BATCH_COL).over(Window.partitionBy("pid"))
-    return contrib.withColumn("_newest", newest).filter(F.col(BATCH_COL) == F.col("_newest")).drop("_newest")
 
-
-def _per_election(contrib: DataFrame, reports: DataFrame, sign: int) -> DataFrame:
-    return (
-        contrib.filter(F.col("org").isNotNull())
-        .join(reports, "pid")
-        .groupBy("eid", "org")
-        .agg(
-            (F.sum("votes") * sign).alias("votes"),
-            (F.sum("records") * sign).alias("records"),
-            (F.count(F.lit(1)) * sign).alias("precincts"),
-        )
-    )
-
-
-def start_vote_totals(
-    stream: DataFrame,
-    meta: DataFrame,
-    profile: Profile,
-    out_dir: str,
-    checkpoint: str,
-    available_now: bool = True,
-    buckets: int | None = None,
-):
-    spark = stream.sparkSession
-    n_buckets = bucket_count(spark, out_dir, buckets)
-    store_dir = posixpath.join(out_dir, "cells")
-    contrib_dir = posixpath.join(out_dir, "contributions")
-    totals_dir = posixpath.join(out_dir, "totals")
-    reports = report_elections(meta, profile).select("pid", F.col("election__eid").alias("eid"))
+def start_vote_totals(stream: DataFrame, profile: Profile, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Run the stream into ``out_dir``; returns the finished (or running) query."""
 
     def sink(batch: DataFrame, batch_id: int):
-        this_store = posixpath.join(store_dir, f"{BATCH_COL}={batch_id}")
-        _bucketed_write(batch.select(*C.CELL_COLUMNS).withColumn(BUCKET_COL, _bucket("inst_url", n_buckets)), this_store)
-        written = spark.read.parquet(this_store)
-        touched = written.select("inst_url", BUCKET_COL).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        # One value per touched bucket, at most n_buckets of them: a bounded collect.
-        buckets = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
-
-        stored = read_batches(spark, store_dir, f"{CELL_SCHEMA}, {BUCKET_COL} int").filter(
-            F.col(BUCKET_COL).isin(buckets) & (F.col(BATCH_COL) <= batch_id)
-        )
-        report_cells = stored.join(touched.select("inst_url"), "inst_url", "left_semi").select(*C.CELL_COLUMNS)
-        new = report_contributions(report_cells, profile)
-        # A marker row per touched report, so a report that lost all its votes still replaces its old rows.
-        markers = touched.select(
-            F.col("inst_url").alias("pid"),
-            F.lit(None).cast("string").alias("org"),
-            F.lit(0).cast("bigint").alias("votes"),
-            F.lit(0).cast("bigint").alias("records"),
-        )
-        this_contrib = posixpath.join(contrib_dir, f"{BATCH_COL}={batch_id}")
-        _bucketed_write(new.unionByName(markers).withColumn(BUCKET_COL, _bucket("pid", n_buckets)), this_contrib)
-
-        earlier = read_batches(spark, contrib_dir, f"{CONTRIB_SCHEMA}, {BUCKET_COL} int").filter(
-            F.col(BUCKET_COL).isin(buckets) & (F.col(BATCH_COL) < batch_id)
-        )
-        old = _latest_contributions(earlier.join(touched.select(F.col("inst_url").alias("pid")), "pid", "left_semi"))
-        fresh = spark.read.parquet(this_contrib)
-        delta = _per_election(fresh, reports, 1).unionByName(_per_election(old, reports, -1))
-
-        previous = read_batches(spark, totals_dir, TOTALS_SCHEMA).filter(F.col(BATCH_COL) < batch_id)
-        newest = previous.agg(F.max(BATCH_COL).alias("_b"))
-        previous = previous.join(F.broadcast(newest), F.col(BATCH_COL) == F.col("_b")).select(
-            "eid", "org", "votes", "records", "precincts"
-        )
-        totals = previous.unionByName(delta).groupBy("eid", "org").agg(
-            F.sum("votes").alias("votes"), F.sum("records").alias("records"), F.sum("precincts").alias("precincts")
-        )
-        totals.write.mode("overwrite").parquet(posixpath.join(totals_dir, f"{BATCH_COL}={batch_id}"))
-        touched.unpersist()
-
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        kept = batch.persist()
+        write_batch(table_votes(kept, profile), out_dir, batch_id)
+        kept.unpersist()
+
+    writer = changed_tables(stream).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run_to_end(writer, available_now)
 
 
-def read_vote_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Totals written by the newest batch (organizations with at least one record)."""
-    totals = read_batches(spark, posixpath.join(out_dir, "totals"), TOTALS_SCHEMA)
-    newest = totals.agg(F.max(BATCH_COL).alias("_newest"))
-    return (
-        totals.join(F.broadcast(newest), F.col(BATCH_COL) == F.col("_newest"))
-        .filter(F.col("records") > 0)
-        .select("eid", "org", F.col("votes").cast("bigint"), F.col("records").cast("bigint"), F.col("precincts").cast("bigint"))
+def read_vote_totals(spark: SparkSession, out_dir: str, report_elections: DataFrame) -> DataFrame:
+    """Votes, records and precincts of each organization in each election so far."""
+    versions = read_batches(spark, out_dir, VOTES_SCHEMA)
+    newest = F.max(BATCH_COL).over(Window.partitionBy(*C.TABLE_KEY))
+    current = versions.withColumn("_newest", newest).filter((F.col(BATCH_COL) == F.col("_newest")) & F.col("org__nid").isNotNull())
+    per_precinct = current.groupBy(F.col("inst_url").alias("pid"), F.col("org__nid").alias("org")).agg(
+        F.sum("votes").alias("votes"), F.sum("records").alias("records")
     )
+    return votes_by_org_election(per_precinct, report_elections)

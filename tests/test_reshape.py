@@ -4,14 +4,10 @@ import pytest
 
 from tallyframe.operators import cells as C
 from tallyframe.operators.reshape import (
-    attach_by_key,
-    distinct_rows,
+    complete_columns,
     drop_incomplete_columns,
-    drop_incomplete_rows,
-    fill_defaults,
     keep_different,
     split_by_nullness,
-    union_all,
 )
 from tallyframe.schema import NOMINATING_ORGANIZATION, conform_to_entity
 from tallyframe.sources.tables import CELLS_SCHEMA
@@ -28,11 +24,7 @@ def frame(spark):
 
 
 def test_null_handling(frame):
-    assert drop_incomplete_rows(frame).count() == 0
-    assert drop_incomplete_rows(frame, ["s"]).count() == 2
     assert drop_incomplete_columns(frame).columns == ["k"]
-    filled = fill_defaults(frame, {"s": "", "d": 0.0}).collect()
-    assert [r.s for r in filled] == ["a", "b", "", ""] and filled[1].d == 0.0
 
 
 def test_split_by_nullness(frame):
@@ -41,12 +33,12 @@ def test_split_by_nullness(frame):
     assert [p.count() for p in parts] == [3, 1]
 
 
-def test_distinct_union_attach(spark, frame):
-    assert distinct_rows(frame, ["k", "t"]).count() == 3
-    assert union_all(frame, frame).count() == 8
-    extra = spark.createDataFrame([(1, "one")], "k int, name string")
-    attached = {r.k: r.name for r in attach_by_key(frame.select("k").distinct(), "k", extra).collect()}
-    assert attached == {1: "one", 2: None, 3: None}
+def test_complete_columns(spark):
+    rows = [("a", "X", 1.0), ("a", "x", 2.0), ("a", "K", 3.0), ("b", "X", 4.0), ("b", "x", 5.0), ("b", "K", 6.0), ("b", "y", 7.0)]
+    wide, filled = complete_columns(spark.createDataFrame(rows, "k string, c string, v double"), "k", "c", "v")
+    assert wide.columns == ["k", "K (2)", "X", "x (2)"]
+    assert sorted(map(tuple, wide.collect())) == [("a", 3.0, 1.0, 2.0), ("b", 6.0, 4.0, 5.0)]
+    assert sorted(map(tuple, filled.collect())) == [("K", 2, 2, True), ("X", 2, 2, True), ("x", 2, 2, True), ("y", 2, 1, False)]
 
 
 def test_keep_different_keeps_nulls(frame):

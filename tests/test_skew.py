@@ -32,11 +32,11 @@ def test_hot_report_is_spread_and_complete(spark):
     old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        lifted = C.lift_labels(C.promote_headers(cells, PROFILE, keep_source=True), PROFILE)
+        lifted = C.lift_labels(C.promote_headers(cells, PROFILE), PROFILE)
         parts = lifted.filter(F.col("inst_url") == "hot").select(F.spark_partition_id()).distinct().count()
         assert parts >= 4
         votes = C.vote_cells(C.normalize_cells(cells, PROFILE), PROFILE)
-        totals = {r.org: r.votes for r in A.votes_by_org_election(votes, report_elections(meta, PROFILE)).collect()}
+        totals = {r.org: r.votes for r in A.votes_by_org_election(A.votes_by_precinct_org(votes), report_elections(meta, PROFILE)).collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
     want = {}
