@@ -1,21 +1,26 @@
-"""Plan shape: no Python outside page reading, two cell shuffles, pushed filters."""
+"""Plan shape: no Python outside page reading, one cell shuffle, pushed filters."""
 
 import os
 
 from tallyframe.plans import jobs
+from tallyframe.plans.entities import ElectionModel
+from tallyframe.sources.tables import read_table
+from tests.test_golden import PROFILE
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_normalization_stays_in_the_jvm_with_two_cell_shuffles(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    plan = _plan(jobs.normalize_cells(spark, folder))
+def test_normalization_shuffles_and_scans_the_cells_once(spark, data_root):
+    model = ElectionModel(read_table(spark, os.path.join(data_root, "sf0.001"), "report_cells"), None, PROFILE)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(model.normalized)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Python" not in plan and "ArrowEval" not in plan
-    big_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
-    # header aggregate (small side) plus the label-lifting shuffle; the join may broadcast the small side
-    assert len(big_exchanges) <= 3
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
 
 
 def test_header_filter_reaches_the_scan(spark, data_root):
