@@ -313,11 +313,16 @@ class ElectionModel:
     def organizations(self) -> DataFrame:
         return build_organizations(self.vote_cells)
 
+    @cached_property
+    def org_keys(self) -> DataFrame:
+        """Keys of the organization table: the votes are read once for it and the tables of its members."""
+        return self.organizations().select(F.col("nid").alias("org__nid"))
+
     def parties(self) -> DataFrame:
-        return build_parties(self.vote_cells)
+        return build_parties(self.org_keys)
 
     def affiliations(self) -> DataFrame:
-        return build_affiliations(self.vote_cells)
+        return build_affiliations(self.org_keys)
 
     def runs(self) -> DataFrame:
         cand = self.profile.candidate_column
