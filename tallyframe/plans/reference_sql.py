@@ -447,6 +447,106 @@ SELECT inst_url, table_no, row_no, variable, CAST(count(*) AS BIGINT) AS cells,
        CAST(count(DISTINCT value) AS BIGINT) AS distinct_values
 FROM promoted GROUP BY 1, 2, 3, 4 HAVING count(*) > 1"""
 
+_VOTES_STATS_BASE = _with(_TERMS, _PROMOTE, _LIFT, _VOTES, _STATS)
+
+ALIAS_RULE_AUDIT_SQL = _VOTES_STATS_BASE + """,
+ranked AS (
+  SELECT rule_set, rule_no, find, row_number() OVER (PARTITION BY rule_set ORDER BY rule_no) AS k
+  FROM (SELECT DISTINCT rule_set, rule_no, find, replace_with FROM alias_rules)
+),
+changed AS (
+  SELECT 'organization' AS rule_set, b.k, b.org0 AS text FROM orw a JOIN orw b ON b.org0 = a.org0 AND b.k = a.k + 1 WHERE a.s <> b.s
+  UNION ALL
+  SELECT 'variable', b.k, b.v0 FROM vrw a JOIN vrw b ON b.v0 = a.v0 AND b.k = a.k + 1 WHERE a.s <> b.s
+),
+uses AS (
+  SELECT 'organization' AS rule_set, org0 AS text, count(*) AS n FROM votes0 GROUP BY org0
+  UNION ALL
+  SELECT 'variable', variable, count(*) FROM normalized WHERE is_statistic GROUP BY variable
+)
+SELECT r.rule_set, r.rule_no, r.find, CAST(count(u.text) AS BIGINT) AS names, CAST(coalesce(sum(u.n), 0) AS BIGINT) AS records
+FROM ranked r LEFT JOIN changed c ON c.rule_set = r.rule_set AND c.k = r.k
+LEFT JOIN uses u ON u.rule_set = c.rule_set AND u.text = c.text
+GROUP BY 1, 2, 3"""
+
+EXTEND_ELECTION_DATASET_SQL = _VOTES_BASE + """,
+latest AS (SELECT DISTINCT meta_id FROM report_meta WHERE held_date = (SELECT max(held_date) FROM report_meta)),
+renumbered AS (
+  SELECT v.*, row_number() OVER (ORDER BY l.meta_id IS NOT NULL, inst_url, table_no, row_no, variable, value) - 1 AS n
+  FROM votes v LEFT JOIN latest l ON l.meta_id = v.inst_url
+)
+SELECT 'vi-' || lpad(CAST(n AS VARCHAR), 10, '0') AS vid, value AS vote_count, org__nid, inst_url AS precinct__pid FROM renumbered"""
+
+FLAT_RESULTS_SQL = _MODEL_BASE + """
+SELECT 'vi-' || lpad(CAST(v.n AS VARCHAR), 10, '0') AS vid, p.election__eid AS eid, r.held_date, r.region_name, r.main_name,
+       v.inst_url AS pid, p.name AS precinct, p.external_votes, v.org__nid AS org, v.jelolt_neve AS candidate, v.value AS votes
+FROM numbered v LEFT JOIN precincts p ON p.pid = v.inst_url LEFT JOIN reports r ON r.meta_id = v.inst_url"""
+
+ORG_SWING_BY_SETTLEMENT_SQL = _MODEL_BASE + """,
+sums AS (
+  SELECT p.election__eid AS eid, p.geo_parent__gid AS gid, v.org__nid AS org, sum(v.value) AS votes
+  FROM votes v JOIN precincts p ON p.pid = v.inst_url GROUP BY 1, 2, 3
+),
+totals AS (SELECT eid, gid, sum(votes) AS total FROM sums GROUP BY 1, 2 HAVING sum(votes) > 0),
+pairs AS (
+  SELECT a.eid, a.gid, a.total, max(b.eid) AS previous_eid
+  FROM totals a JOIN totals b
+    ON a.gid = b.gid AND substr(a.eid, 9) = substr(b.eid, 9) AND substr(b.eid, 5, 4) < substr(a.eid, 5, 4)
+  GROUP BY 1, 2, 3
+),
+orgs AS (
+  SELECT p.eid, p.gid, p.previous_eid, s.org FROM pairs p JOIN sums s ON s.gid = p.gid AND s.eid IN (p.eid, p.previous_eid)
+  GROUP BY ALL
+),
+shares AS (SELECT s.eid, s.gid, s.org, s.votes / t.total AS share FROM sums s JOIN totals t ON t.eid = s.eid AND t.gid = s.gid)
+SELECT o.eid, o.gid, o.org, o.previous_eid, coalesce(n.share, 0) AS share, coalesce(b.share, 0) AS previous_share,
+       coalesce(n.share, 0) - coalesce(b.share, 0) AS swing
+FROM orgs o LEFT JOIN shares n ON n.eid = o.eid AND n.gid = o.gid AND n.org = o.org
+LEFT JOIN shares b ON b.eid = o.previous_eid AND b.gid = o.gid AND b.org = o.org"""
+
+RESULTS_BY_GEO_UNIT_SQL = _MODEL_BASE + f""",
+units AS ({BUILD_GEO_UNITS_SQL}),
+edges AS ({BUILD_GEO_HIERARCHY_SQL}),
+lies_in(gid, unit) AS (
+  SELECT gid, gid FROM units
+  UNION
+  SELECT l.gid, e.parent__gid FROM lies_in l JOIN edges e ON e.child__gid = l.unit
+)
+SELECT p.election__eid AS eid, u.gid, v.org__nid AS org, u.name, u.level_info,
+       CAST(sum(v.value) AS BIGINT) AS votes, CAST(count(DISTINCT p.pid) AS BIGINT) AS precincts
+FROM votes v JOIN precincts p ON p.pid = v.inst_url JOIN lies_in l ON l.gid = p.geo_parent__gid JOIN units u ON u.gid = l.unit
+GROUP BY 1, 2, 3, 4, 5"""
+
+SPLIT_STATISTICS_BY_TURNOUT_SQL = _STATS_BASE + """,
+held AS (SELECT DISTINCT inst_url, variable FROM stats WHERE kept),
+turnout AS (SELECT inst_url, bool_or(variable = 'Szavazóként megjelentek száma összesen') AS has_turnout FROM held GROUP BY 1),
+sizes AS (SELECT has_turnout, count(*) AS reports FROM turnout GROUP BY 1)
+SELECT t.has_turnout, h.variable, CAST(s.reports AS BIGINT) AS reports, CAST(count(*) AS BIGINT) AS filled, count(*) = s.reports AS complete
+FROM held h JOIN turnout t ON t.inst_url = h.inst_url JOIN sizes s ON s.has_turnout = t.has_turnout
+GROUP BY t.has_turnout, h.variable, s.reports"""
+
+SPLIT_TICKET_VOTES_SQL = _VOTES_BASE + """,
+ballots AS (
+  SELECT substr(inst_url, 1, length(inst_url) - 4) AS station, right(inst_url, 1) AS w, org__nid AS org, value
+  FROM votes WHERE inst_url LIKE '%&W=1' OR inst_url LIKE '%&W=2'
+),
+both_held AS (SELECT station FROM ballots GROUP BY station HAVING count(DISTINCT w) = 2)
+SELECT station, org, CAST(coalesce(sum(value) FILTER (WHERE w = '1'), 0) AS BIGINT) AS candidate_votes,
+       CAST(coalesce(sum(value) FILTER (WHERE w = '2'), 0) AS BIGINT) AS list_votes,
+       CAST(coalesce(sum(value) FILTER (WHERE w = '1'), 0) - coalesce(sum(value) FILTER (WHERE w = '2'), 0) AS BIGINT) AS difference
+FROM ballots JOIN both_held USING (station) GROUP BY 1, 2"""
+
+STATISTIC_IDENTITIES_SQL = _STATS_BASE + """,
+numbers AS (
+  SELECT inst_url, avg(value) FILTER (WHERE variable = 'Érvényes szavazólapok száma') AS valid,
+         avg(value) FILTER (WHERE variable = 'Érvénytelen szavazólapok száma') AS invalid,
+         coalesce(avg(value) FILTER (WHERE variable = 'Urnában lévő szavazólapok száma'),
+                  avg(value) FILTER (WHERE variable = 'Urnában lévő, le nem pecsételt szavazólapok száma')) AS in_urn
+  FROM stats WHERE kept GROUP BY inst_url
+)
+SELECT *, valid + invalid - in_urn AS difference, abs(valid + invalid - in_urn) < 0.000001 AS balanced
+FROM numbers WHERE coalesce(valid, invalid, in_urn) IS NOT NULL"""
+
 # Reference SQL of each job, by job function name in ``tallyframe.plans.jobs``.
 ORACLE_SQL: dict[str, str] = {
     "scan_cells": SCAN_CELLS_SQL,
@@ -499,6 +599,14 @@ ORACLE_SQL: dict[str, str] = {
     "external_vote_flags": EXTERNAL_VOTE_FLAGS_SQL,
     "latest_fetches": LATEST_FETCHES_SQL,
     "check_cell_keys": CHECK_CELL_KEYS_SQL,
+    "alias_rule_audit": ALIAS_RULE_AUDIT_SQL,
+    "extend_election_dataset": EXTEND_ELECTION_DATASET_SQL,
+    "flat_results": FLAT_RESULTS_SQL,
+    "org_swing_by_settlement": ORG_SWING_BY_SETTLEMENT_SQL,
+    "results_by_geo_unit": RESULTS_BY_GEO_UNIT_SQL,
+    "split_statistics_by_turnout": SPLIT_STATISTICS_BY_TURNOUT_SQL,
+    "split_ticket_votes": SPLIT_TICKET_VOTES_SQL,
+    "statistic_identities": STATISTIC_IDENTITIES_SQL,
     # Jobs that write and read back, or stream, end with the rows of a batch job.
     "stream_vote_totals": VOTES_BY_ORG_ELECTION_SQL,
     "stream_latest_fetches": LATEST_FETCHES_SQL,
