@@ -14,6 +14,8 @@ many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallyframe.functions.text import canonical_org, count_reject_reason, parse_count, rewrite_ordered
@@ -191,9 +193,13 @@ def vote_cells(normalized: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
+def statistic_section(profile: Profile) -> Column:
+    return F.coalesce(F.col(profile.section_column), F.lit(profile.default_section))
+
+
 def statistic_cells(normalized: DataFrame, profile: Profile) -> DataFrame:
     """Statistic cells with canonical names, their section and whether the section is kept."""
-    section = F.coalesce(F.col(profile.section_column), F.lit(profile.default_section))
+    section = statistic_section(profile)
     return normalized.filter(F.col("is_statistic")).select(
         *ROW_KEY,
         rewrite_ordered("variable", profile.variable_rules).alias("variable"),
@@ -203,6 +209,25 @@ def statistic_cells(normalized: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
+def votes_beside_statistics(normalized: DataFrame, profile: Profile, measures: Sequence[str]) -> DataFrame:
+    """(pid, votes, measure_1, ...): each report's vote total beside the means of its kept statistics.
+
+    One grouping serves both; a side without cells is null.
+    """
+    is_statistic = F.col("is_statistic")
+    kept = is_statistic & statistic_section(profile).isin(*profile.sections)
+    cells = normalized.select(
+        F.col("inst_url").alias("pid"),
+        "value",
+        (~is_statistic & ~has_all_org_labels(profile)).alias("is_vote"),
+        F.when(kept, rewrite_ordered("variable", profile.variable_rules)).alias("measure"),
+    )
+    return cells.groupBy("pid").agg(
+        F.sum(F.when(F.col("is_vote"), F.col("value"))).alias("votes"),
+        *[F.avg(F.when(F.col("measure") == F.lit(m), F.col("value"))).alias(f"measure_{i}") for i, m in enumerate(measures, 1)],
+    )
+
+
 def canonical_variables(normalized: DataFrame, profile: Profile) -> DataFrame:
     """Each distinct statistic name with its canonical spelling."""
     return (

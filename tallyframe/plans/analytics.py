@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyframe.functions.text import org_text
-from tallyframe.operators.cells import has_all_org_labels
+from tallyframe.operators.cells import has_all_org_labels, votes_beside_statistics
 from tallyframe.operators.graph import ancestors
 from tallyframe.operators.reshape import pivot_mean
 from tallyframe.plans.entities import distinct_reports, with_election_key
@@ -139,22 +139,17 @@ def statistic_identities(statistics: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-def ballot_balance(vote_cells: DataFrame, statistics: DataFrame, profile: Profile) -> DataFrame:
+def ballot_balance(normalized: DataFrame, profile: Profile) -> DataFrame:
     """Reports' vote-record totals against their valid-ballot statistic.
 
     One row per report having both: the sum of its vote records, the mean of its
     kept valid-ballot statistic cells, and votes minus valid ballots.  In a
     consistent report the difference is 0; anything else marks a counting or
-    melting error.  Both sides are aggregated per report before they meet.
+    melting error.
     """
-    votes = vote_cells.groupBy(F.col("inst_url").alias("pid")).agg(F.sum("value").alias("votes"))
-    valid = (
-        statistics.filter(F.col("kept") & (F.col("variable") == F.lit(profile.valid_ballots_measure)))
-        .groupBy(F.col("inst_url").alias("pid"))
-        .agg(F.avg("value").alias("valid_ballots"))
-    )
-    return votes.join(valid, "pid").select(
-        "pid", "votes", "valid_ballots", (F.col("votes") - F.col("valid_ballots")).alias("difference")
+    sides = votes_beside_statistics(normalized, profile, [profile.valid_ballots_measure])
+    return sides.withColumnRenamed("measure_1", "valid_ballots").dropna().withColumn(
+        "difference", F.col("votes") - F.col("valid_ballots")
     )
 
 
@@ -177,14 +172,14 @@ def turnout_by_settlement(turnout: DataFrame, meta: DataFrame, profile: Profile)
     return sums.withColumn("turnout", F.col("appeared") / F.col("eligible_voters"))
 
 
-def overvote_precincts(vote_cells: DataFrame, eligible: DataFrame) -> DataFrame:
+def overvote_precincts(normalized: DataFrame, profile: Profile) -> DataFrame:
     """Reports whose vote records add up to more than their (positive) eligible voters."""
-    totals = vote_cells.groupBy(F.col("inst_url").alias("pid")).agg(F.sum("value").alias("votes"))
-    ev = eligible.filter(F.col("eligible_voters") > 0).select(F.col("inst_url").alias("pid"), "eligible_voters")
+    sides = votes_beside_statistics(normalized, profile, profile.measures)
+    eligible = F.greatest(*sides.columns[2:])
     return (
-        totals.join(ev, "pid")
-        .filter(F.col("votes") > F.col("eligible_voters"))
-        .select("pid", "votes", "eligible_voters", (F.col("votes") - F.col("eligible_voters")).alias("excess"))
+        sides.select("pid", "votes", eligible.alias("eligible_voters"))
+        .filter((F.col("eligible_voters") > 0) & (F.col("votes") > F.col("eligible_voters")))
+        .withColumn("excess", F.col("votes") - F.col("eligible_voters"))
     )
 
 

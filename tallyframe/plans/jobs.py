@@ -399,13 +399,13 @@ def turnout_by_settlement(spark: SparkSession, d: str) -> DataFrame:
 def overvote_precincts(spark: SparkSession, d: str) -> DataFrame:
     """Reports whose votes exceed their eligible voters."""
     m = _cell_model(spark, d)
-    return A.overvote_precincts(m.vote_cells, m.eligible)
+    return A.overvote_precincts(m.normalized, m.profile)
 
 
 def ballot_balance(spark: SparkSession, d: str) -> DataFrame:
     """Vote totals of each report against its valid-ballot statistic."""
     m = _cell_model(spark, d)
-    return A.ballot_balance(m.vote_cells, m.statistics, m.profile)
+    return A.ballot_balance(m.normalized, m.profile)
 
 
 def precincts_without_votes(spark: SparkSession, d: str) -> DataFrame:
