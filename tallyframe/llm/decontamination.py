@@ -25,6 +25,7 @@ from tallyframe.llm.text import FOLD, extended, slices, working_names
 WINDOW = 10
 #: Benchmark text sent to the tasks at a time, in bytes.
 BLOCK_BYTES = 32 << 20
+ADDED = ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -113,15 +114,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A word is hit if it lies in any occurrence of a benchmark pattern; n_items counts the
     items with one.  Null and empty texts have no words; benchmark items without words match
     nothing, and those without an id hit words but are not counted.  Repeated rows get equal
-    results.  A benchmark beyond one block is searched block by block over the same rows.
+    results.  Columns of ``docs`` with the name of an added one are replaced.  A benchmark
+    beyond one block is searched block by block over the same rows.
     """
-    schema = extended(docs.schema, "n_words long, hit array<int>, items array<string>")
-    found = docs.withColumns({"n_words": F.lit(0).cast("long"), "hit": F.array().cast("array<int>"), "items": F.array().cast("array<string>")})
+    docs = docs.drop(*ADDED)
+    names = working_names(docs, "text")
+    rows = docs.toDF(*names)
+    schema = extended(rows.schema, "n_words long, hit array<int>, items array<string>")
+    found = rows.withColumns({"n_words": F.lit(0).cast("long"), "hit": F.array().cast("array<int>"), "items": F.array().cast("array<string>")})
     for block in blocks(benchmark):
         found = found.mapInArrow(_search(compile_patterns(block), schema), schema)
     hit, ids = F.size("hit").cast("long"), F.array_join(F.array_sort("items"), ",")
     found = found.withColumns({"n_hit": hit, "n_items": F.size("items").cast("long"), "items_sha256": F.sha2(ids, 256), "contaminated": hit > 0})
-    return found.drop("hit", "items")
+    return found.select(*names, *ADDED).toDF(*docs.columns, *ADDED)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ WINDOW = 5
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
+ADDED = (*(m.split()[0] for m in MEASURES.split(", ")), "base_failed", "kept")
 
 
 def repeated_words(words: Words) -> np.ndarray:
@@ -68,11 +69,15 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRE
     ``labels`` (doc_id, quality) names trusted documents by quality 1; the trusted model
     is fitted on at most ``grams.MAX_LABELLED`` labelled ones, the raw model on all documents.
     Null and empty texts have no words and fail.  Repeated rows get equal verdicts.
-    Without trusted documents only the base rules apply.
+    Without trusted documents only the base rules apply.  Columns of ``docs`` with the name
+    of an added one are replaced.
     """
-    counts = count_grams(with_class(docs, labelled(labels, "quality")), BITS)
+    docs = docs.drop(*ADDED)
+    names = working_names(docs, "doc_id", "text")
+    rows = docs.toDF(*names)
+    counts = count_grams(with_class(rows, labelled(labels, "quality")), BITS)
     ratio = log_ratio(counts[2], counts[0])
-    schema = extended(docs.schema, MEASURES)
+    schema = extended(rows.schema, MEASURES)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +85,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRE
                 yield pa.record_batch([*part.columns, *map(pa.array, measure(texts, ratio))], schema.names)
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return docs.mapInArrow(score, schema).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= threshold))
+    judged = rows.mapInArrow(score, schema).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= threshold))
+    return judged.toDF(*docs.columns, *ADDED)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -66,6 +66,13 @@ def test_good_documents_keep_their_columns(spark):
     assert quality_rules.keep_good_documents(spark.createDataFrame([], SCHEMA), labels).count() == 0
 
 
+def test_measures_replace_columns_of_their_names(spark):
+    docs = spark.createDataFrame(rows(), SCHEMA)
+    found = quality_rules.quality_verdicts(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert found.columns == ["doc_id", "text", "source", "score", *quality_rules.ADDED]
+    assert all(r["n_words"] == len((r["text"] or "").split()) and r["score"] in (0.5, None) for r in found.collect())
+
+
 def test_resampling_takes_the_exact_share(spark):
     docs, labels = labelled_corpus(spark, junk)
     found = importance_resampling.resample(docs, labels, 0.5).collect()
