@@ -17,6 +17,8 @@ from tallyframe.llm.text import Texts, slices
 
 #: Most labelled documents that a model is fitted on; a broadcast of their ids stays below a megabyte.
 MAX_LABELLED = 20_000
+#: Counts at the raw corpus's rate that each bucket of a target starts from.
+PRIOR_COUNTS = 3.0
 
 
 def words_and_pairs(texts: Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,11 +75,12 @@ def count_grams(docs: DataFrame, bits: int, features: Callable = words_and_pairs
 def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Log ratio of two multinomials per bucket.
 
-    The target is smoothed towards the raw distribution by one count per bucket on average,
-    so n-grams that a small target never showed count little against a text.  Without target
-    counts the ratio is 0 everywhere.
+    The target's share of a bucket is its raw share times observed over expected counts, both
+    raised by PRIOR_COUNTS.  An n-gram that a target of this size would hardly show thus counts
+    little against a text, whether the corpus is small or large.  Without target counts the
+    ratio is 0 everywhere.
     """
     if not target.sum() or not raw.sum():
         return np.zeros(len(raw))
-    p = (raw + 0.5) / (raw.sum() + 0.5 * len(raw))
-    return np.log((target + len(raw) * p) / (target.sum() + len(raw)) / p)
+    expected = target.sum() * (raw / raw.sum())
+    return np.log((target + PRIOR_COUNTS) / (expected + PRIOR_COUNTS))

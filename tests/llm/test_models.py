@@ -10,7 +10,7 @@ import numpy as np
 sys.path.insert(0, str(Path(__file__).parent))
 from corpus import INSULTS, SCHEMA, prose, rows
 
-from tallyframe.llm import importance_resampling, licenses, quality_rules, toxicity
+from tallyframe.llm import grams, importance_resampling, licenses, quality_rules, toxicity
 
 ODD = [(9001, ""), (9002, None), (None, "some text without an id"), (9003, "word")]
 
@@ -49,6 +49,13 @@ def plain_measures(text):
     return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), copies, len(repeated)
 
 
+def test_rare_words_count_little():
+    raw = np.array([1_000, 1_000, 2, 0])
+    ratio = grams.log_ratio(np.array([300, 0, 0, 0]), raw)
+    assert ratio[0] > 0.5 and ratio[1] < -3 and -0.3 < ratio[2] < 0 and ratio[3] == 0
+    assert not grams.log_ratio(np.zeros(4), raw).any() and not grams.log_ratio(np.zeros(4), np.zeros(4)).any()
+
+
 def test_measures(spark):
     texts = [r[1] for r in rows()] + ["a b\n\na b\n#*$ <é>| a b\n \n ", "a b c d e " * 3 + "é"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
