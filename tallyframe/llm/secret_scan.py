@@ -36,9 +36,14 @@ ACCESS = Rule("access", 1, "AKIA[A-Z0-9]+", 0, 18)
 # A run of at least 16 digits is the same match as a run of any length that has 16, and cheaper to look for.
 HEX = Rule("hex", 1, "[0-9a-f]{16,}", 0, 16)
 BASE_RULES = (ASSIGN, ACCESS, HEX)
+# A key reaches to its END line.  Where that is missing, it reaches over the header and base64 lines that follow.
+_BREAK = r"(?:[\s>]|\\[rn])"
+_LAST_LINE = rf"{_BREAK}++[A-Za-z0-9+/=]++(?=\s*+(?:\\[rn]|\z)|[^\S\n]*+\n)"
+_UNENDED = rf"(?:(?:{_BREAK}*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{{16,}}+))++(?:{_LAST_LINE})?+)?+"
+PRIVATE_KEY = rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----|{_UNENDED})"
 #: Further formats: PEM private keys, JSON web tokens, and tokens of code hosts and chat services.
 MORE_RULES = (
-    Rule("pem", 1, "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", 2, PRIVATE_KEY),
     Rule("jwt", 1, r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("host", 1, "gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("chat", 1, "xox[abprs]-[A-Za-z0-9-]+", 0, 20),
