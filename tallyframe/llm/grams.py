@@ -1,13 +1,15 @@
-"""Hashed n-gram models of a corpus: bucket counts over all documents, and their log ratios.
+"""N-gram models of a corpus: counts over all documents, and their log ratios.
 
-Words and word pairs are hashed to a fixed number of buckets, so a model has the same
-size however large the corpus is.  Counting is one pass: each task adds its documents to
-arrays and hands on one row per used bucket.
+``count_grams`` adds up features in a fixed number of buckets.  ``target_ratios`` counts every
+distinct word and word pair by itself, however many the corpus has: tasks hand on sorted runs
+of n-grams by hash range, and each range is merged on its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,14 @@ from tallyframe.llm.text import Texts, slices
 MAX_LABELLED = 20_000
 #: Counts at the raw corpus's rate that each bucket of a target starts from.
 PRIOR_COUNTS = 3.0
+#: Hash bits that tell n-grams apart; the first RANGE_BITS choose the range that is merged together, 32 are left.
+GRAM_BITS = 42
+RANGE_BITS = 10
+#: N-grams that a task counts at a time.
+RUN_GRAMS = 1 << 23
+#: An n-gram that the target lacks is stored from this many expected occurrences on.  The ratio of
+#: the others lies between log(3 / 3.3) = -0.095 and 0, and they all count with their mean.
+LEAST_EXPECTED = 0.3
 
 
 def words_and_pairs(texts: Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,15 +82,104 @@ def count_grams(docs: DataFrame, bits: int, features: Callable = words_and_pairs
     return total
 
 
-def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Log ratio of two multinomials per bucket.
+def log_ratio(target: np.ndarray, raw: np.ndarray, sums: tuple[int, int] | None = None) -> np.ndarray:
+    """Log ratio of two multinomials per n-gram; ``sums`` are their totals if more n-grams exist than are given.
 
-    The target's share of a bucket is its raw share times observed over expected counts, both
+    The target's share of an n-gram is its raw share times observed over expected counts, both
     raised by PRIOR_COUNTS.  An n-gram that a target of this size would hardly show thus counts
     little against a text, whether the corpus is small or large.  Without target counts the
     ratio is 0 everywhere.
     """
-    if not target.sum() or not raw.sum():
+    of_target, of_raw = sums or (target.sum(), raw.sum())
+    if not of_target or not of_raw:
         return np.zeros(len(raw))
-    expected = target.sum() * (raw / raw.sum())
+    expected = of_target * (raw / of_raw)
     return np.log((target + PRIOR_COUNTS) / (expected + PRIOR_COUNTS))
+
+
+class Ratios(NamedTuple):
+    """Log ratios by n-gram: those of bucket b, its leading hash bits, stand from first[b] to first[b + 1]."""
+
+    first: np.ndarray
+    rest: np.ndarray
+    ratio: np.ndarray
+    other: float
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        bucket = grams >> (GRAM_BITS + 1 - (len(self.first) - 1).bit_length())
+        at, end, rest = self.first[bucket], self.first[bucket + 1], grams.astype(np.uint32)
+        found = np.full(len(grams), self.other, np.float32)
+        left = np.flatnonzero(at < end)
+        while len(left):
+            hit = self.rest[at[left]] == rest[left]
+            found[left[hit]] = self.ratio[at[left[hit]]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return found
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted distinct n-grams with their counts, a row per range for target documents and one for others."""
+
+    def run() -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(held), return_counts=True)
+        ranges, start = np.unique(grams >> 32, return_index=True)
+        cut = lambda x: pa.array([part.tobytes() for part in np.split(x, start[1:])], pa.binary())
+        columns = [pa.array(ranges & ((1 << RANGE_BITS) - 1)), pa.array(ranges >> RANGE_BITS == 1), cut(grams.astype(np.uint32)), cut(n.astype(np.uint32))]
+        return pa.record_batch(columns, ["range", "target", "grams", "n"])
+
+    held: list[np.ndarray] = []
+    for batch in batches:
+        for part, texts in slices(batch):
+            doc, gram = words_and_pairs(texts, GRAM_BITS)
+            target = part.column("class").fill_null(-1).to_numpy(zero_copy_only=False) == 1
+            held.append(gram | target[doc].astype(np.int64) << GRAM_BITS)
+            if sum(map(len, held)) >= RUN_GRAMS:
+                yield run()
+                held = []
+    if sum(map(len, held)):
+        yield run()
+
+
+def _merge(least: float) -> Callable:
+    def merge(runs: pa.Table) -> pa.Table:
+        whole = lambda name: np.frombuffer(b"".join(runs[name].to_pylist()), np.uint32)
+        sizes = [len(x) // 4 for x in runs["grams"].to_pylist()]
+        grams, at = np.unique(whole("grams"), return_inverse=True)
+        n = whole("n").astype(float)
+        raw = np.bincount(at, weights=n)
+        target = np.bincount(at, weights=n * np.repeat(runs["target"].to_numpy(), sizes))
+        stored = (target > 0) | (raw >= least)
+        rare, times = np.unique(raw[~stored], return_counts=True)
+        row = {"range": runs["range"][0].as_py(), "raw_sum": int(raw.sum()), "target_sum": int(target.sum()), "grams": grams[stored].tobytes()}
+        row |= {"raw": raw[stored].astype(np.float32).tobytes(), "target": target[stored].astype(np.float32).tobytes(), "rare": rare.tobytes(), "times": times.astype(float).tobytes()}
+        return pa.Table.from_pylist([row], MERGED)
+
+    return merge
+
+
+MERGED = pa.schema({"range": pa.int64(), "raw_sum": pa.int64(), "target_sum": pa.int64(), **dict.fromkeys(("grams", "raw", "target", "rare", "times"), pa.binary())})
+
+
+def target_ratios(docs: DataFrame) -> Ratios:
+    """Log ratio of every n-gram in (text, class) rows between those of class 1 and all of them."""
+    size = F.octet_length("text")
+    all_bytes, target_bytes = docs.agg(F.sum(size), F.sum(F.when(F.col("class") == 1, size))).first()
+    if not target_bytes:
+        return Ratios(np.zeros(2, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.float32), 0.0)
+    runs = docs.mapInArrow(_runs, "range long, target boolean, grams binary, n binary")
+    schema = "range long, raw_sum long, target_sum long, grams binary, raw binary, target binary, rare binary, times binary"
+    merged = runs.groupBy("range").applyInArrow(_merge(LEAST_EXPECTED * all_bytes / target_bytes), schema).toArrow().sort_by("range")
+    whole = lambda name, kind: np.frombuffer(b"".join(merged[name].to_pylist()), kind)
+    sums = sum(merged["target_sum"].to_pylist()), sum(merged["raw_sum"].to_pylist())
+    rest, rare = whole("grams", np.uint32), whole("rare", float)
+    ratio = log_ratio(whole("target", np.float32), whole("raw", np.float32), sums).astype(np.float32)
+    often = rare * whole("times", float)
+    other = float((log_ratio(np.zeros(len(rare)), rare, sums) * often).sum() / often.sum()) if len(rare) else 0.0
+    bits = max(RANGE_BITS, math.ceil(math.log2(len(rest) + 1)))
+    sizes = [len(x) // 4 for x in merged["grams"].to_pylist()]
+    bucket = np.repeat(merged["range"].to_numpy() << (bits - RANGE_BITS), sizes) + (rest >> np.uint32(GRAM_BITS - bits))
+    first = np.zeros((1 << bits) + 1, np.uint32)
+    np.cumsum(np.bincount(bucket, minlength=1 << bits), out=first[1:])
+    return Ratios(first, rest, ratio, other)

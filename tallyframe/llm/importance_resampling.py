@@ -1,6 +1,6 @@
 """Quality classifier: importance resampling of the corpus towards trusted writing.
 
-Two generative models over hashed words and word pairs, one of target documents and one of
+Two generative models over words and word pairs, one of target documents and one of
 the raw corpus, give every document an importance weight: the log ratio of its likelihoods.
 Adding Gumbel noise and taking the largest keys samples documents without replacement in
 proportion to their weights.  The noise is a hash of the document id, so reruns agree.
@@ -18,11 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallyframe.llm.grams import count_grams, labelled, log_ratio, with_class, words_and_pairs
+from tallyframe.llm.grams import GRAM_BITS, labelled, target_ratios, with_class, words_and_pairs
 from tallyframe.llm.text import slices
 from tallyframe.sources.workspace import materialize
 
-BITS = 16
 #: Share of the documents to sample.
 FRACTION = 0.85
 #: Weights are those of a text of this many n-grams, so that length alone decides nothing.
@@ -58,15 +57,14 @@ def resample(docs: DataFrame, labels: DataFrame, fraction: float = FRACTION, see
     ceil(fraction * rows) largest keys, and all rows tied with the last of them.  Null and
     empty texts have weight 0.  Repeated rows get equal keys; an empty table gives none.
     """
-    counts = count_grams(with_class(docs, labelled(labels, "quality")), BITS)
-    ratio = log_ratio(counts[2], counts[0])
+    ratios = docs.sparkSession.sparkContext.broadcast(target_ratios(with_class(docs, labelled(labels, "quality"))))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                doc, bucket = words_and_pairs(texts, BITS)
+                doc, gram = words_and_pairs(texts, GRAM_BITS)
                 n = np.bincount(doc, minlength=len(texts))
-                total = np.bincount(doc, weights=ratio[bucket], minlength=len(texts))
+                total = np.bincount(doc, weights=ratios.value.of(gram), minlength=len(texts))
                 yield pa.record_batch([part.column("doc_id"), pa.array((n + 1) // 2), pa.array(WEIGHT_GRAMS * total / np.maximum(n, 1))], ["doc_id", "n_words", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

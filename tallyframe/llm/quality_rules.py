@@ -1,6 +1,6 @@
 """Quality rules: is a text likelier under trusted writing than under the raw corpus?
 
-Two multinomials over hashed words and word pairs are counted, one over trusted documents
+Two multinomials over words and word pairs are counted, one over trusted documents
 and one over all documents.  A document's score is its log-likelihood ratio divided by its
 number of n-grams; documents below a fixed threshold are rejected.  Before that, texts of
 fewer than 10 words and texts in which over 20 % of the words lie in repeated 5-word
@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyframe.llm.grams import count_grams, labelled, log_ratio, with_class, words_and_pairs
+from tallyframe.llm.grams import GRAM_BITS, Ratios, labelled, target_ratios, with_class, words_and_pairs
 from tallyframe.llm.text import WORD_BYTES, Texts, Words, extended, slices, working_names
 
-BITS = 18
 #: Mean log ratio per n-gram under which a document is rejected.
 THRESHOLD = -0.25
 MIN_WORDS = 10
@@ -53,13 +52,13 @@ def repeated_lines(text: bytes) -> int:
     return n
 
 
-def measure(texts: Texts, ratio: np.ndarray) -> list[np.ndarray]:
+def measure(texts: Texts, ratios: Ratios) -> list[np.ndarray]:
     words = texts.words()
     inside = WORD_BYTES[texts.data] & ((texts.data & 0xC0) != 0x80)
-    doc, bucket = words_and_pairs(texts, BITS)
+    doc, gram = words_and_pairs(texts, GRAM_BITS)
     n = np.bincount(doc, minlength=len(texts))
     lines = [repeated_lines(texts.data[a:b].tobytes()) for a, b in zip(texts.offsets[:-1], texts.offsets[1:], strict=True)]
-    score = np.bincount(doc, weights=ratio[bucket], minlength=len(texts)) / np.maximum(n, 1)
+    score = np.bincount(doc, weights=ratios.of(gram), minlength=len(texts)) / np.maximum(n, 1)
     return [words.counts, texts.count(inside), texts.count(_SYMBOLS[texts.data]), np.array(lines), repeated_words(words), score]
 
 
@@ -75,14 +74,13 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRE
     docs = docs.drop(*ADDED)
     names = working_names(docs, "doc_id", "text")
     rows = docs.toDF(*names)
-    counts = count_grams(with_class(rows, labelled(labels, "quality")), BITS)
-    ratio = log_ratio(counts[2], counts[0])
+    ratios = docs.sparkSession.sparkContext.broadcast(target_ratios(with_class(rows, labelled(labels, "quality"))))
     schema = extended(rows.schema, MEASURES)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                yield pa.record_batch([*part.columns, *map(pa.array, measure(texts, ratio))], schema.names)
+                yield pa.record_batch([*part.columns, *map(pa.array, measure(texts, ratios.value))], schema.names)
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = rows.mapInArrow(score, schema).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= threshold))

@@ -3,6 +3,7 @@
 import random
 import sys
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -56,6 +57,26 @@ def test_rare_words_count_little():
     assert not grams.log_ratio(np.zeros(4), raw).any() and not grams.log_ratio(np.zeros(4), np.zeros(4)).any()
 
 
+def test_every_distinct_gram_counts_by_itself(spark):
+    rng = random.Random(6)
+    texts = [[f"w{rng.randrange(10**9)}" if rng.random() < 0.6 else f"c{i % 4 > 0}{rng.randrange(50)}" for _ in range(300)] for i in range(2000)]
+    parts = [[*words, *zip(words, words[1:], strict=False)] for words in texts]
+    raw, target = Counter(g for p in parts for g in p), Counter(g for i, p in enumerate(parts) if i % 4 for g in p)
+    assert len(raw) > 3 << 18
+    share = target.total() / raw.total()
+    plain = [np.mean([np.log((target[g] + 3) / (share * raw[g] + 3)) for g in p]) for p in parts]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(2000)], "doc_id long, quality int")
+    found = {r["doc_id"]: r for r in quality_rules.quality_verdicts(docs, labels).select("doc_id", "log_ratio").collect()}
+    assert np.allclose([found[i]["log_ratio"] for i in range(2000)], plain, atol=1e-4)
+    few = labels.filter("doc_id < 100")
+    weights = {r["doc_id"]: r["log_weight"] / 100 for r in importance_resampling.resample(docs, few).collect()}
+    target = Counter(g for i, p in enumerate(parts[:100]) if i % 4 for g in p)
+    share = target.total() / raw.total()
+    plain = [np.mean([np.log((target[g] + 3) / (share * raw[g] + 3)) for g in p]) for p in parts]
+    assert np.allclose([weights[i] for i in range(2000)], plain, atol=0.02)
+
+
 def test_measures(spark):
     texts = [r[1] for r in rows()] + ["a b\n\na b\n#*$ <é>| a b\n \n ", "a b c d e " * 3 + "é"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
