@@ -26,8 +26,8 @@ GRAM_BITS = 42
 RANGE_BITS = 10
 #: N-grams that a task counts at a time.
 RUN_GRAMS = 1 << 23
-#: An n-gram that the target lacks is stored from this many expected occurrences on.  The ratio of
-#: the others lies between log(3 / 3.3) = -0.095 and 0, and they all count with their mean.
+#: An n-gram that the target lacks is stored from this many expected occurrences on, if it is found twice.
+#: The ratio of the others hardly differs from 0, and they all count with their mean.
 LEAST_EXPECTED = 0.3
 
 
@@ -50,9 +50,15 @@ def labelled(labels: DataFrame, column: str, where=None) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
 
 
-def with_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(text, class) of all documents; class is null for those without a label."""
-    return docs.select("doc_id", "text").join(F.broadcast(classes), "doc_id", "left").select("text", "class")
+def with_class(docs: DataFrame, classes: DataFrame, *columns: str) -> DataFrame:
+    """The text, or these columns, and the class of all documents; class is null for those without a label."""
+    used = columns or ("text",)
+    return docs.select(*dict.fromkeys(("doc_id", *used))).join(F.broadcast(classes), "doc_id", "left").select(*used, "class")
+
+
+def in_target(part: pa.RecordBatch) -> np.ndarray:
+    """True for the rows of class 1."""
+    return part.column("class").fill_null(-1).to_numpy(zero_copy_only=False) == 1
 
 
 def count_grams(docs: DataFrame, bits: int, features: Callable = words_and_pairs) -> np.ndarray:
@@ -98,17 +104,23 @@ def log_ratio(target: np.ndarray, raw: np.ndarray, sums: tuple[int, int] | None
 
 
 class Ratios(NamedTuple):
-    """Log ratios by n-gram: those of bucket b, its leading hash bits, stand from first[b] to first[b + 1]."""
+    """Log ratios by n-gram: those of bucket b, its leading hash bits, stand from first[b] to first[b + 1].
+
+    An n-gram of a target document that is not stored occurs nowhere else and has the ratio
+    ``single``.  One of another document has the ratio ``other``.
+    """
 
     first: np.ndarray
     rest: np.ndarray
     ratio: np.ndarray
+    single: float
     other: float
 
-    def of(self, grams: np.ndarray) -> np.ndarray:
+    def of(self, grams: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Ratios of n-grams, of which ``target`` marks those in target documents."""
         bucket = grams >> (GRAM_BITS + 1 - (len(self.first) - 1).bit_length())
         at, end, rest = self.first[bucket], self.first[bucket + 1], grams.astype(np.uint32)
-        found = np.full(len(grams), self.other, np.float32)
+        found = np.where(target, np.float32(self.single), np.float32(self.other))
         left = np.flatnonzero(at < end)
         while len(left):
             hit = self.rest[at[left]] == rest[left]
@@ -119,22 +131,32 @@ class Ratios(NamedTuple):
         return found
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """32-bit values with their first bytes together, then their second ones, and so on, which compresses well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted distinct n-grams with their counts, a row per range for target documents and one for others."""
 
     def run() -> pa.RecordBatch:
         grams, n = np.unique(np.concatenate(held), return_counts=True)
         ranges, start = np.unique(grams >> 32, return_index=True)
-        cut = lambda x: pa.array([part.tobytes() for part in np.split(x, start[1:])], pa.binary())
-        columns = [pa.array(ranges & ((1 << RANGE_BITS) - 1)), pa.array(ranges >> RANGE_BITS == 1), cut(grams.astype(np.uint32)), cut(n.astype(np.uint32))]
-        return pa.record_batch(columns, ["range", "target", "grams", "n"])
+        step = np.diff(grams, prepend=0)
+        step[start] = grams[start] & 0xFFFFFFFF
+        cut = lambda x: pa.array([_packed(part) for part in np.split(x, start[1:])], pa.binary())
+        columns = [pa.array(ranges & ((1 << RANGE_BITS) - 1)), pa.array(ranges >> RANGE_BITS == 1), cut(step), cut(n)]
+        return pa.record_batch(columns, ["range", "target", "steps", "n"])
 
     held: list[np.ndarray] = []
     for batch in batches:
         for part, texts in slices(batch):
             doc, gram = words_and_pairs(texts, GRAM_BITS)
-            target = part.column("class").fill_null(-1).to_numpy(zero_copy_only=False) == 1
-            held.append(gram | target[doc].astype(np.int64) << GRAM_BITS)
+            held.append(gram | in_target(part)[doc].astype(np.int64) << GRAM_BITS)
             if sum(map(len, held)) >= RUN_GRAMS:
                 yield run()
                 held = []
@@ -144,14 +166,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _merge(least: float) -> Callable:
     def merge(runs: pa.Table) -> pa.Table:
-        whole = lambda name: np.frombuffer(b"".join(runs[name].to_pylist()), np.uint32)
-        sizes = [len(x) // 4 for x in runs["grams"].to_pylist()]
-        grams, at = np.unique(whole("grams"), return_inverse=True)
-        n = whole("n").astype(float)
+        held = [np.cumsum(_unpacked(x), dtype=np.uint32) for x in runs["steps"].to_pylist()]
+        grams, at = np.unique(np.concatenate(held), return_inverse=True)
+        n = np.concatenate([_unpacked(x) for x in runs["n"].to_pylist()]).astype(float)
         raw = np.bincount(at, weights=n)
-        target = np.bincount(at, weights=n * np.repeat(runs["target"].to_numpy(), sizes))
-        stored = (target > 0) | (raw >= least)
-        rare, times = np.unique(raw[~stored], return_counts=True)
+        target = np.bincount(at, weights=n * np.repeat(runs["target"].to_numpy(), [len(x) for x in held]))
+        stored = (raw > 1) & ((target > 0) | (raw >= least))
+        rare, times = np.unique(raw[~stored & (target == 0)], return_counts=True)
         row = {"range": runs["range"][0].as_py(), "raw_sum": int(raw.sum()), "target_sum": int(target.sum()), "grams": grams[stored].tobytes()}
         row |= {"raw": raw[stored].astype(np.float32).tobytes(), "target": target[stored].astype(np.float32).tobytes(), "rare": rare.tobytes(), "times": times.astype(float).tobytes()}
         return pa.Table.from_pylist([row], MERGED)
@@ -167,19 +188,20 @@ def target_ratios(docs: DataFrame) -> Ratios:
     size = F.octet_length("text")
     all_bytes, target_bytes = docs.agg(F.sum(size), F.sum(F.when(F.col("class") == 1, size))).first()
     if not target_bytes:
-        return Ratios(np.zeros(2, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.float32), 0.0)
-    runs = docs.mapInArrow(_runs, "range long, target boolean, grams binary, n binary")
+        return Ratios(np.zeros(2, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.float16), 0.0, 0.0)
+    runs = docs.mapInArrow(_runs, "range long, target boolean, steps binary, n binary")
     schema = "range long, raw_sum long, target_sum long, grams binary, raw binary, target binary, rare binary, times binary"
     merged = runs.groupBy("range").applyInArrow(_merge(LEAST_EXPECTED * all_bytes / target_bytes), schema).toArrow().sort_by("range")
     whole = lambda name, kind: np.frombuffer(b"".join(merged[name].to_pylist()), kind)
     sums = sum(merged["target_sum"].to_pylist()), sum(merged["raw_sum"].to_pylist())
     rest, rare = whole("grams", np.uint32), whole("rare", float)
-    ratio = log_ratio(whole("target", np.float32), whole("raw", np.float32), sums).astype(np.float32)
+    ratio = log_ratio(whole("target", np.float32), whole("raw", np.float32), sums).astype(np.float16)
+    single = float(log_ratio(np.ones(1), np.ones(1), sums)[0])
     often = rare * whole("times", float)
     other = float((log_ratio(np.zeros(len(rare)), rare, sums) * often).sum() / often.sum()) if len(rare) else 0.0
-    bits = max(RANGE_BITS, math.ceil(math.log2(len(rest) + 1)))
+    bits = max(RANGE_BITS, math.ceil(math.log2(len(rest) + 1)) - 2)
     sizes = [len(x) // 4 for x in merged["grams"].to_pylist()]
     bucket = np.repeat(merged["range"].to_numpy() << (bits - RANGE_BITS), sizes) + (rest >> np.uint32(GRAM_BITS - bits))
     first = np.zeros((1 << bits) + 1, np.uint32)
     np.cumsum(np.bincount(bucket, minlength=1 << bits), out=first[1:])
-    return Ratios(first, rest, ratio, other)
+    return Ratios(first, rest, ratio, single, other)

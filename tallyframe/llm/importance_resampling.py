@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallyframe.llm.grams import GRAM_BITS, labelled, target_ratios, with_class, words_and_pairs
+from tallyframe.llm.grams import GRAM_BITS, in_target, labelled, target_ratios, with_class, words_and_pairs
 from tallyframe.llm.text import slices
 from tallyframe.sources.workspace import materialize
 
@@ -57,18 +57,19 @@ def resample(docs: DataFrame, labels: DataFrame, fraction: float = FRACTION, see
     ceil(fraction * rows) largest keys, and all rows tied with the last of them.  Null and
     empty texts have weight 0.  Repeated rows get equal keys; an empty table gives none.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(target_ratios(with_class(docs, labelled(labels, "quality"))))
+    classes = labelled(labels, "quality")
+    ratios = docs.sparkSession.sparkContext.broadcast(target_ratios(with_class(docs, classes)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
                 doc, gram = words_and_pairs(texts, GRAM_BITS)
                 n = np.bincount(doc, minlength=len(texts))
-                total = np.bincount(doc, weights=ratios.value.of(gram), minlength=len(texts))
+                total = np.bincount(doc, weights=ratios.value.of(gram, in_target(part)[doc]), minlength=len(texts))
                 yield pa.record_batch([part.column("doc_id"), pa.array((n + 1) // 2), pa.array(WEIGHT_GRAMS * total / np.maximum(n, 1))], ["doc_id", "n_words", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    weighed = docs.select("doc_id", "text").mapInArrow(weigh, f"doc_id {kind}, n_words long, log_weight double")
+    weighed = with_class(docs, classes, "doc_id", "text").mapInArrow(weigh, f"doc_id {kind}, n_words long, log_weight double")
     keyed = materialize(weighed.withColumn("sample_key", F.col("log_weight") + gumbel("doc_id", seed)))
     take = math.ceil(fraction * keyed.count())
     cut = kth_largest(keyed, "sample_key", take) if take else math.inf

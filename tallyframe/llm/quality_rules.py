@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyframe.llm.grams import GRAM_BITS, Ratios, labelled, target_ratios, with_class, words_and_pairs
+from tallyframe.llm.grams import GRAM_BITS, Ratios, in_target, labelled, target_ratios, with_class, words_and_pairs
 from tallyframe.llm.text import WORD_BYTES, Texts, Words, extended, slices, working_names
 
 #: Mean log ratio per n-gram under which a document is rejected.
@@ -52,13 +52,13 @@ def repeated_lines(text: bytes) -> int:
     return n
 
 
-def measure(texts: Texts, ratios: Ratios) -> list[np.ndarray]:
+def measure(texts: Texts, target: np.ndarray, ratios: Ratios) -> list[np.ndarray]:
     words = texts.words()
     inside = WORD_BYTES[texts.data] & ((texts.data & 0xC0) != 0x80)
     doc, gram = words_and_pairs(texts, GRAM_BITS)
     n = np.bincount(doc, minlength=len(texts))
     lines = [repeated_lines(texts.data[a:b].tobytes()) for a, b in zip(texts.offsets[:-1], texts.offsets[1:], strict=True)]
-    score = np.bincount(doc, weights=ratios.of(gram), minlength=len(texts)) / np.maximum(n, 1)
+    score = np.bincount(doc, weights=ratios.of(gram, target[doc]), minlength=len(texts)) / np.maximum(n, 1)
     return [words.counts, texts.count(inside), texts.count(_SYMBOLS[texts.data]), np.array(lines), repeated_words(words), score]
 
 
@@ -74,16 +74,17 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRE
     docs = docs.drop(*ADDED)
     names = working_names(docs, "doc_id", "text")
     rows = docs.toDF(*names)
-    ratios = docs.sparkSession.sparkContext.broadcast(target_ratios(with_class(rows, labelled(labels, "quality"))))
+    classes = labelled(labels, "quality")
+    ratios = docs.sparkSession.sparkContext.broadcast(target_ratios(with_class(rows, classes)))
     schema = extended(rows.schema, MEASURES)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                yield pa.record_batch([*part.columns, *map(pa.array, measure(texts, ratios.value))], schema.names)
+                yield pa.record_batch([*part.columns[:-1], *map(pa.array, measure(texts, in_target(part), ratios.value))], schema.names)
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = rows.mapInArrow(score, schema).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= threshold))
+    judged = with_class(rows, classes, *names).mapInArrow(score, schema).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= threshold))
     return judged.toDF(*docs.columns, *ADDED)
 
 

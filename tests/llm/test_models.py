@@ -68,7 +68,7 @@ def test_every_distinct_gram_counts_by_itself(spark):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(2000)], "doc_id long, quality int")
     found = {r["doc_id"]: r for r in quality_rules.quality_verdicts(docs, labels).select("doc_id", "log_ratio").collect()}
-    assert np.allclose([found[i]["log_ratio"] for i in range(2000)], plain, atol=1e-4)
+    assert np.allclose([found[i]["log_ratio"] for i in range(2000)], plain, atol=1e-3)
     few = labels.filter("doc_id < 100")
     weights = {r["doc_id"]: r["log_weight"] / 100 for r in importance_resampling.resample(docs, few).collect()}
     target = Counter(g for i, p in enumerate(parts[:100]) if i % 4 for g in p)
