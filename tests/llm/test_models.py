@@ -161,3 +161,18 @@ def test_licences(spark):
     assert np.mean([found[i]["families"] == names[i % 5] for i in range(200)]) > 0.98
     assert found[9001]["n_notices"] == found[9002]["n_notices"] == 0
     assert licenses.licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def found_licences(spark, notices, shape):
+    """Share of documents by notice in which exactly its family was found; every other document has none."""
+    rng = random.Random(9)
+    data = [(i, shape(rng, notices[i // 2 % len(notices)][1]) if i % 2 else " ".join(prose(rng, 120))) for i in range(40 * len(notices))]
+    found = {r["doc_id"]: r["families"] for r in licenses.licenses(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert np.mean([found[i] == [] for i in range(0, len(data), 2)]) > 0.98
+    return {name: np.mean([found[i] == [name] for i in range(1, len(data), 2) if notices[i // 2 % len(notices)][0] == name]) for name, _ in notices}
+
+
+def test_licences_in_long_lines(spark):
+    notices = [(f, t) for f in licenses.FAMILIES for t in licenses.TEMPLATES[f]]
+    around = lambda rng, notice: " ".join([*prose(rng, rng.choice([20, 80, 150])), notice, *prose(rng, rng.choice([0, 100]))])
+    assert min(found_licences(spark, notices, around).values()) > 0.95
