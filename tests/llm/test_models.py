@@ -176,3 +176,20 @@ def test_licences_in_long_lines(spark):
     notices = [(f, t) for f in licenses.FAMILIES for t in licenses.TEMPLATES[f]]
     around = lambda rng, notice: " ".join([*prose(rng, rng.choice([20, 80, 150])), notice, *prose(rng, rng.choice([0, 100]))])
     assert min(found_licences(spark, notices, around).values()) > 0.95
+
+
+def test_wrapped_licence_headers(spark):
+    headers = [
+        ("gpl", "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."),
+        ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at"),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated documentation files"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"),
+        ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at"),
+        ("cc-by", "This work is licensed under a Creative Commons\nAttribution 4.0 International License."),
+        ("cc-by-nc", "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License."),
+        ("cc-by-sa", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
+        ("public-domain", "This is free and unencumbered software released\ninto the public domain."),
+        ("reserved", "No part of this publication may be reproduced\nwithout prior written permission."),
+    ]
+    shape = lambda rng, notice: "\n\n".join([" ".join(prose(rng, 60)), notice, " ".join(prose(rng, 60))])
+    assert min(found_licences(spark, headers, shape).values()) > 0.95
