@@ -193,3 +193,9 @@ def test_wrapped_licence_headers(spark):
     ]
     shape = lambda rng, notice: "\n\n".join([" ".join(prose(rng, 60)), notice, " ".join(prose(rng, 60))])
     assert min(found_licences(spark, headers, shape).values()) > 0.95
+
+
+def test_unlisted_licences_stay_notices_where_they_are_common(spark):
+    notices = [("unknown", "This library is distributed under the terms of the Python Software Foundation License Version 2"), ("unknown", "Licensed under the CeCILL free software licence agreement"), ("apache", licenses.TEMPLATES["apache"][0])]
+    shape = lambda rng, notice: "\n".join([" ".join(prose(rng, 60)), notice, " ".join(prose(rng, 60))])
+    assert min(found_licences(spark, notices, shape).values()) > 0.95
