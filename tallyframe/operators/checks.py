@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from tallyframe.schema import ENTITIES, FOREIGN_KEYS, Entity
+from tallyframe.schema import ENTITIES, FOREIGN_KEYS, VOTE_RECORD, Entity
 
 PROBLEM_SCHEMA = "table string, key string, problem string, rows bigint"
 ORPHAN_SCHEMA = "fk string, value string, rows bigint"
@@ -29,10 +29,29 @@ def fail_on_rows(df: DataFrame, what: str, show: int = 5) -> None:
         raise CheckFailed(f"{what}: {len(sample)}{'+' if len(sample) == show else ''} rows, e.g. {sample}")
 
 
-def check_entity_keys(df: DataFrame, entity: Entity) -> DataFrame:
-    """Repeated key values (problem 'duplicate') and nulls in required columns ('null:<col>')."""
+def numbered_in_order(df: DataFrame, key: str) -> bool:
+    """Whether the numbers at the end of ``key`` prove that it never repeats, without a shuffle of the rows.
+
+    They do if they rise by one from row to row in every partition and the partitions' ranges
+    do not overlap.  One row per partition is looked at.  False only means that rows must be
+    compared.
+    """
+    number = F.regexp_extract(key, r"([0-9]+)$", 1).try_cast("bigint")
+    rows = df.select(F.spark_partition_id().alias("part"), number.alias("number"), F.regexp_replace(key, r"[0-9]+$", "").alias("prefix"), (F.monotonically_increasing_id() - number).alias("step"))
+    spans = rows.groupBy("part").agg(F.min("number").alias("least"), F.max("number").alias("most"), F.min("prefix").alias("prefix"), F.max("prefix").alias("last"), F.min("step").alias("step"), F.max("step").alias("steps"), F.count_if(F.col("number").isNull()).alias("unread"))
+    found = sorted(spans.collect(), key=lambda r: (r["least"] is None, r["least"]))
+    even = all(not r["unread"] and r["step"] == r["steps"] and r["prefix"] == r["last"] == found[0]["prefix"] for r in found)
+    return even and all(a["most"] < b["least"] for a, b in zip(found, found[1:]))
+
+
+def check_entity_keys(df: DataFrame, entity: Entity, numbered: bool = False) -> DataFrame:
+    """Repeated key values (problem 'duplicate') and nulls in required columns ('null:<col>').
+
+    ``numbered=True`` says that the rows probably stand in the order of their numbered keys;
+    where that holds, the keys are not grouped.
+    """
     parts = []
-    if entity.key:
+    if entity.key and not (numbered and numbered_in_order(df, entity.key)):
         parts.append(
             df.filter(F.col(entity.key).isNotNull())
             .groupBy(F.col(entity.key).alias("key"))
@@ -59,7 +78,7 @@ def check_entity_keys(df: DataFrame, entity: Entity) -> DataFrame:
 
 def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Key and required-column problems of every keyed entity table present in ``tables``."""
-    parts = [check_entity_keys(tables[e.name], e) for e in ENTITIES if e.key and e.name in tables]
+    parts = [check_entity_keys(tables[e.name], e, e is VOTE_RECORD) for e in ENTITIES if e.key and e.name in tables]
     return reduce(DataFrame.unionByName, parts)
 
 

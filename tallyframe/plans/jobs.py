@@ -26,7 +26,8 @@ from tallyframe.operators.reshape import split_members as split_member_pieces
 from tallyframe.plans import analytics as A
 from tallyframe.plans import entities as E
 from tallyframe.plans.collect import CrawlWalk
-from tallyframe.plans.extend import read_dataset_table, split_latest_day, store_part
+from tallyframe.plans.extend import FIRST_PART, keep_days, read_dataset_table, split_latest_day, store_part
+from tallyframe.plans.links import LinkStore
 from tallyframe.plans.load import load_dataset
 from tallyframe.profile import CrawlProfile, Profile, profile_from_tables
 from tallyframe.schema import GEOGRAPHICAL_UNIT, VOTE_RECORD
@@ -115,8 +116,7 @@ def quarantine_bad_counts(spark: SparkSession, d: str) -> DataFrame:
     """Measure cells whose count cannot be read, with the reason; written as the quarantine table."""
     m = _cell_model(spark, d)
     out = job_dir(spark, "quarantine_bad_counts", d)
-    S.replace_table(m.quarantine, out)
-    return spark.read.parquet(out)
+    return S.replace_table(m.quarantine, out)
 
 
 def _normalized(spark, d, name, drop_equal=False) -> DataFrame:
@@ -311,6 +311,7 @@ def extend_election_dataset(spark: SparkSession, d: str) -> DataFrame:
     """
     out, profile = job_dir(spark, "extended_dataset", d), _profile(spark, d)
     day, others, latest = split_latest_day(_cells(spark, d), _meta(spark, d))
+    keep_days(spark, out, FIRST_PART, day)
     store_part(*others, profile, out)
     if day:
         store_part(*latest, profile, out, day)
@@ -320,8 +321,7 @@ def extend_election_dataset(spark: SparkSession, d: str) -> DataFrame:
 def flat_results(spark: SparkSession, d: str) -> DataFrame:
     """Every vote record with its election, place, precinct, organization and candidate, as one written table."""
     out = job_dir(spark, "flat_results", d)
-    S.replace_table(_model(spark, d).flat_results(), out)
-    return spark.read.parquet(out)
+    return S.replace_table(_model(spark, d).flat_results(), out)
 
 
 def replace_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
@@ -330,8 +330,7 @@ def replace_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     older = spark.createDataFrame([("vi-older", -1, "OLDER", "older")], VOTE_RECORD.schema)
     S.replace_table(older, out)
     records = _cell_model(spark, d).vote_records()
-    S.replace_table(records, out)
-    return spark.read.parquet(out)
+    return S.replace_table(records, out)
 
 
 def append_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
@@ -341,7 +340,7 @@ def append_table_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     S.purge_table(spark, GEOGRAPHICAL_UNIT.schema, out)
     S.append_table(E.geo_level_units(meta, profile, E.REGION_LEVEL), out)
     S.append_table(E.geo_level_units(meta, profile, E.MAIN_LEVEL), out)
-    return spark.read.parquet(out)
+    return S.read_stored(spark, out)
 
 
 # analytics -----------------------------------------------------------------------------
@@ -450,8 +449,7 @@ def split_statistics_by_turnout(spark: SparkSession, d: str) -> DataFrame:
     """
     out = job_dir(spark, "split_statistics_by_turnout", d)
     m = _cell_model(spark, d)
-    S.replace_table(A.statistics_by_turnout(m.statistics, m.profile), posixpath.join(out, "means"))
-    means = spark.read.parquet(posixpath.join(out, "means"))
+    means = S.replace_table(A.statistics_by_turnout(m.statistics, m.profile), posixpath.join(out, "means"))
     groups = []
     for has_turnout, name in ((True, "with_turnout"), (False, "without_turnout")):
         wide, filled = complete_columns(means.filter(F.col("has_turnout") == has_turnout), "inst_url", "variable", "value")
@@ -509,8 +507,7 @@ def extract_listing_records(spark: SparkSession, d: str) -> DataFrame:
 def quarantine_listing_pages(spark: SparkSession, d: str) -> DataFrame:
     """Settlement pages with an unexpected station table, with the reason; written as the quarantine table."""
     out = job_dir(spark, "listing_quarantine", d)
-    S.replace_table(K.listing_quarantine(_walk(spark, d).listing_outcomes_all), out)
-    return spark.read.parquet(out)
+    return S.replace_table(K.listing_quarantine(_walk(spark, d).listing_outcomes_all), out)
 
 
 def extract_url_params(spark: SparkSession, d: str) -> DataFrame:
@@ -534,11 +531,30 @@ def tables_to_cells(spark: SparkSession, d: str) -> DataFrame:
     return _walk(spark, d).report_cells()
 
 
+def _links(spark, d) -> LinkStore:
+    """The stored links of the crawl, brought up to date."""
+    store = LinkStore(_pages(spark, d), job_dir(spark, "crawl_links", d))
+    store.add_new_fetches()
+    return store
+
+
+def crawl_link_store(spark: SparkSession, d: str) -> DataFrame:
+    """Links found in stored pages, kept in a table that grows with the crawl; only new pages are parsed.
+
+    The quarantine of settlement pages and the pending list are written beside it.
+    """
+    store, out = _links(spark, d), job_dir(spark, "crawl_links", d)
+    S.replace_table(store.quarantine(), posixpath.join(out, "quarantine"))
+    S.replace_table(store.pending(), posixpath.join(out, "pending_urls"))
+    return store.links().select("fetch_id", "url", "stage")
+
+
 def pending_urls(spark: SparkSession, d: str) -> DataFrame:
-    """Discovered URLs still lacking a successful fetch, with their stage; written as the pending list."""
-    out = job_dir(spark, "pending_urls", d)
-    S.replace_table(_walk(spark, d).pending(), out)
-    return spark.read.parquet(out)
+    """Discovered URLs still lacking a successful fetch, with their stage; written as the pending list.
+
+    Links come from the stored ones, so a resumed crawl parses only pages it has not parsed before.
+    """
+    return S.replace_table(_links(spark, d).pending(), job_dir(spark, "pending_urls", d))
 
 
 def collect_report_pages(spark: SparkSession, d: str) -> DataFrame:
@@ -547,9 +563,9 @@ def collect_report_pages(spark: SparkSession, d: str) -> DataFrame:
     out = job_dir(spark, "collect", d)
     S.replace_table(w.walk_quarantine(), posixpath.join(out, "listing_quarantine"))
     S.replace_table(w.pending(), posixpath.join(out, "pending_urls"))
-    S.replace_table(w.report_pages(), posixpath.join(out, "report_pages"))
+    pages = S.replace_table(w.report_pages(), posixpath.join(out, "report_pages"))
     w.release()
-    return spark.read.parquet(posixpath.join(out, "report_pages"))
+    return pages
 
 
 def crawl_reachability(spark: SparkSession, d: str) -> DataFrame:
@@ -559,8 +575,7 @@ def crawl_reachability(spark: SparkSession, d: str) -> DataFrame:
 
 def _crawled_model(spark, d, walk: CrawlWalk, out: str) -> E.ElectionModel:
     """The model over the cells of the stored report pages; unreadable counts go to quarantine."""
-    S.replace_table(walk.report_cells(), posixpath.join(out, "cells"))
-    cells = spark.read.parquet(posixpath.join(out, "cells"))
+    cells = S.replace_table(walk.report_cells(), posixpath.join(out, "cells"))
     model = E.ElectionModel(cells, None, _profile(spark, d), shared=True)
     S.replace_table(model.quarantine, posixpath.join(out, "quarantine"))
     return model
@@ -570,8 +585,7 @@ def pages_to_vote_records(spark: SparkSession, d: str) -> DataFrame:
     """Stored report pages -> melted cells -> normalized cells -> vote table."""
     out = job_dir(spark, "pages_to_vote_records", d)
     model = _crawled_model(spark, d, _walk(spark, d), out)
-    S.replace_table(model.vote_records(), posixpath.join(out, "vote_record"))
-    return spark.read.parquet(posixpath.join(out, "vote_record"))
+    return S.replace_table(model.vote_records(), posixpath.join(out, "vote_record"))
 
 
 def crawled_station_results(spark: SparkSession, d: str) -> DataFrame:
@@ -580,16 +594,17 @@ def crawled_station_results(spark: SparkSession, d: str) -> DataFrame:
     w = CrawlWalk(_pages(spark, d), CrawlProfile(), shared=True)
     S.replace_table(K.listing_quarantine(w.listing_outcomes_all), posixpath.join(out, "listing_quarantine"))
     model = _crawled_model(spark, d, w, out)
-    S.replace_table(A.station_results(model.vote_cells, w.station_links()), posixpath.join(out, "results"))
+    results = S.replace_table(A.station_results(model.vote_cells, w.station_links()), posixpath.join(out, "results"))
     w.release()
-    return spark.read.parquet(posixpath.join(out, "results"))
+    return results
 
 
 # streams --------------------------------------------------------------------------------
 def stream_latest_fetches(spark: SparkSession, d: str) -> DataFrame:
     """Latest successful fetch per URL maintained by a stream over the crawl store."""
-    out = job_dir(spark, "stream_latest_fetches", d)
-    source = SC.stream_source(spark, S.table_path(d, "crawled_pages"), S.PAGES_SCHEMA)
+    table = S.table_path(d, "crawled_pages")
+    out = SC.source_run(spark, job_dir(spark, "stream_latest_fetches", d), table)
+    source = SC.stream_source(spark, table, S.PAGES_SCHEMA)
     start_latest_fetches(source, posixpath.join(out, "fetches"), posixpath.join(out, "progress"))
     merge_latest_fetches(spark, posixpath.join(out, "fetches"))
     return read_latest_fetches(spark, posixpath.join(out, "fetches"))
@@ -597,18 +612,19 @@ def stream_latest_fetches(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_listing_records(spark: SparkSession, d: str) -> DataFrame:
     """Station rows extracted by a stream over the crawl store."""
-    out = job_dir(spark, "stream_listing_records", d)
-    source = SC.stream_source(spark, S.table_path(d, "crawled_pages"), S.PAGES_SCHEMA)
+    table = S.table_path(d, "crawled_pages")
+    out = SC.source_run(spark, job_dir(spark, "stream_listing_records", d), table)
+    source = SC.stream_source(spark, table, S.PAGES_SCHEMA)
     start_listing_records(source, posixpath.join(out, "table"), posixpath.join(out, "checkpoint"))
     return read_listing_records(spark, posixpath.join(out, "table"))
 
 
 def stream_vote_totals(spark: SparkSession, d: str) -> DataFrame:
     """Running vote totals per election and organization from a stream of report cells."""
-    out = job_dir(spark, "stream_vote_totals", d)
-    source = SC.stream_source(spark, S.table_path(d, "report_cells"), S.CELLS_SCHEMA)
+    table = S.table_path(d, "report_cells")
+    out = SC.source_run(spark, job_dir(spark, "stream_vote_totals", d), table)
+    source = SC.stream_source(spark, table, S.CELLS_SCHEMA)
     profile = _profile(spark, d)
     start_vote_totals(source, profile, posixpath.join(out, "versions"), posixpath.join(out, "progress"))
     totals = read_vote_totals(spark, posixpath.join(out, "versions"), E.report_elections(_meta(spark, d), profile))
-    S.replace_table(totals, posixpath.join(out, "totals"))
-    return spark.read.parquet(posixpath.join(out, "totals"))
+    return S.replace_table(totals, posixpath.join(out, "totals"))

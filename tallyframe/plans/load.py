@@ -76,9 +76,9 @@ def load_dataset(
 
     Checks run as their own jobs before any table is written, and their findings
     are written beside the tables (``problems/keys``, ``problems/references``)
-    together with the quarantined cells.  Every table write replaces its folder,
-    and ids are deterministic, so a rerun -- also after a stop part way --
-    leaves the same tables.
+    together with the quarantined cells.  Every table keeps its old rows until the new
+    ones are complete, and ids are deterministic, so a rerun -- also after a stop part
+    way -- leaves the same tables.  Read them with ``sources.tables.read_stored``.
 
     ``strict=True`` fails before writing anything when a count cannot be read or
     a vote row carries every organization label, instead of quarantining.
@@ -86,8 +86,7 @@ def load_dataset(
     spark = cells.sparkSession
     model = ElectionModel(cells, meta, profile, drop_equal=drop_equal, shared=True)
     tables = build_checked(model, posixpath.join(out_dir, "problems"), strict)
-    for name in TABLE_ORDER:
-        replace_table(tables[name], posixpath.join(out_dir, name))
+    stored = {name: replace_table(tables[name], posixpath.join(out_dir, name)) for name in TABLE_ORDER}
     release(tables)
-    counts = [(name, spark.read.parquet(posixpath.join(out_dir, name)).count()) for name in TABLE_ORDER]
+    counts = [(name, table.count()) for name, table in stored.items()]
     return spark.createDataFrame(counts, "table string, rows bigint")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 CELLS_SCHEMA = T.StructType(
     [
@@ -128,16 +128,69 @@ def scan_report_meta(spark: SparkSession, path: str, prefix: str = "hun-") -> Da
     )
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the whole table at ``path``, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
+#: A stored table has room for two copies: readers use one while the next is written to the other.
+COPIES = ("a", "b")
+_MARK = "_current="
+
+
+def _current(spark: SparkSession, path: str):
+    """File system, folder and mark of the stored table at ``path``; the mark's name tells its current copy."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, f"{_MARK}*"))
+    return fs, hpath, found[0].getPath() if found else None
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    return _current(spark, path)[2] is not None
+
+
+def stored_path(spark: SparkSession, path: str) -> str:
+    """The folder with the current copy of the stored table at ``path``."""
+    mark = _current(spark, path)[2]
+    if mark is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return posixpath.join(path, mark.getName().removeprefix(_MARK))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that ``replace_table`` wrote."""
+    return spark.read.parquet(stored_path(spark, path))
+
+
+def other_copy(copy: str | None) -> str:
+    return COPIES[copy == COPIES[0]]
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the whole table at ``path`` and return it read back.
+
+    The old rows stay in place and readable until the new ones are complete; then one rename
+    moves the table's mark.  A write that stops midway changes nothing, and ``df`` may read the
+    table that it replaces.
+    """
+    spark = df.sparkSession
+    fs, folder, mark = _current(spark, path)
+    copy = other_copy(mark and mark.getName().removeprefix(_MARK))
+    df.write.mode("overwrite").parquet(posixpath.join(path, copy))
+    moved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, _MARK + copy)
+    if not (fs.rename(mark, moved) if mark else fs.createNewFile(moved)):
+        raise OSError(f"could not mark the new copy of {path}")
+    return read_stored(spark, path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
-    """Add the rows of ``df`` to the table at ``path``."""
-    df.write.mode("append").parquet(path)
+    """Add the rows of ``df`` to the stored table at ``path``."""
+    df.write.mode("append").parquet(stored_path(df.sparkSession, path))
 
 
 def purge_table(spark: SparkSession, schema: T.StructType, path: str) -> None:
     """Empty the table at ``path`` while keeping its schema."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    replace_table(spark.createDataFrame([], schema), path)
+
+
+def content_digest(df: DataFrame) -> str:
+    """Equal for tables with the same rows in any order, different for others; one pass without a shuffle."""
+    hashed = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    again = F.xxhash64(F.lit(1), *df.columns).cast("decimal(38,0)")
+    return ":".join(map(str, df.agg(F.count(F.lit(1)), F.sum(hashed), F.sum(again)).first()))

@@ -6,6 +6,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tallyframe.sources.tables import is_stored, read_stored, replace_table
+
 BATCH_COL = "batch"
 
 
@@ -28,6 +30,26 @@ def as_stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def source_run(spark: SparkSession, out_dir: str, path: str) -> str:
+    """The folder below ``out_dir`` in which a stream over the files of ``path`` keeps output and progress.
+
+    Spark remembers files by name.  So the files are recorded with their length and time: while
+    all recorded ones are as they were, a stream goes on and reads only new ones; once one was
+    replaced or removed, it starts over in a new folder.
+    """
+    identity = ["path", "length", "modificationTime"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(*identity)
+    known, run = posixpath.join(out_dir, "files"), 0
+    if is_stored(spark, known):
+        seen = read_stored(spark, known)
+        last = seen.agg(F.max("run")).first()[0]
+        run = last if last is not None and seen.join(files, identity, "left_anti").isEmpty() else (last or 0) + 1
+        if run == last and files.join(seen, identity, "left_anti").isEmpty():
+            return posixpath.join(out_dir, f"run={run}")
+    replace_table(files.withColumn("run", F.lit(run)), known)
+    return posixpath.join(out_dir, f"run={run}")
+
+
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     """Replace the partition of one micro-batch (idempotent on replay)."""
     df.write.mode("overwrite").parquet(posixpath.join(out_dir, f"{BATCH_COL}={batch_id}"))

@@ -8,7 +8,7 @@ from tallyframe.functions.text import canonical_org, clean_text, count_reject_re
 from tallyframe.operators import cells as C
 from tallyframe.operators.reshape import explode_keywords, keyword_flag, max_of_measures, pivot_mean, split_members
 from tallyframe.plans.entities import build_elections
-from tallyframe.sources.tables import CELLS_SCHEMA, META_SCHEMA
+from tallyframe.sources.tables import CELLS_SCHEMA, META_SCHEMA, read_stored
 from tests.test_golden import PROFILE
 
 
@@ -125,4 +125,4 @@ def test_strict_load_fails_on_bad_counts(spark, tmp_path):
         load_dataset(cells, meta, PROFILE, str(tmp_path / "strict"), strict=True)
     counts = dict(load_dataset(cells, meta, PROFILE, str(tmp_path / "lenient")).collect())
     assert counts["vote_record"] == 0
-    assert spark.read.parquet(str(tmp_path / "lenient" / "problems" / "quarantine")).count() == 1
+    assert read_stored(spark, str(tmp_path / "lenient" / "problems" / "quarantine")).count() == 1

@@ -12,7 +12,7 @@ from tallyframe.plans import analytics as A
 from tallyframe.plans.entities import ElectionModel, report_elections
 from tallyframe.plans.extend import read_dataset_table, split_latest_day, store_part
 from tallyframe.plans.load import load_dataset
-from tallyframe.sources.tables import CELLS_SCHEMA, META_SCHEMA, RULES_SCHEMA
+from tallyframe.sources.tables import CELLS_SCHEMA, META_SCHEMA, RULES_SCHEMA, read_stored
 from tests.test_golden import CELLS, META, PROFILE, U1, U2, U3
 
 
@@ -174,7 +174,7 @@ def test_an_added_day_keeps_stored_ids_and_completes_every_table(spark, tmp_path
     assert rows(read_dataset_table(spark, out, "vote_record")) == once
     load_dataset(cells, meta, PROFILE, full)
     for name in ("election", "geographical_unit", "district_hierarchy", "election_precinct", "nominating_organization", "party", "affiliation", "candidate"):
-        assert rows(read_dataset_table(spark, out, name)) == rows(spark.read.parquet(f"{full}/{name}")), name
+        assert rows(read_dataset_table(spark, out, name)) == rows(read_stored(spark, f"{full}/{name}")), name
     assert [(vid[-1], name) for vid, name in rows(read_dataset_table(spark, out, "run"))] == [
         ("2", "Minta Anna"), ("3", "Példa Béla"), ("4", "Teszt Csaba")
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.plans.entities import ElectionModel
 from tallyframe.plans.load import load_dataset
 from tallyframe.profile import Profile
-from tallyframe.sources.tables import CELLS_SCHEMA, META_SCHEMA
+from tallyframe.sources.tables import CELLS_SCHEMA, META_SCHEMA, read_stored
 
 NB = " "
 
@@ -144,9 +144,9 @@ def test_load_row_counts_and_rerun(spark, inputs, tmp_path, drop_equal, expected
     first = dict(load_dataset(*inputs, PROFILE, out, drop_equal=drop_equal).collect())
     assert {k: first[k] for k in expected} == expected
     assert first["vote_record"] == (5 if not drop_equal else 4)
-    before = sorted(spark.read.parquet(f"{out}/vote_record").collect())
+    before = sorted(read_stored(spark, f"{out}/vote_record").collect())
     second = dict(load_dataset(*inputs, PROFILE, out, drop_equal=drop_equal).collect())
     assert first == second
-    assert sorted(spark.read.parquet(f"{out}/vote_record").collect()) == before
-    problems = spark.read.parquet(f"{out}/problems/references")
+    assert sorted(read_stored(spark, f"{out}/vote_record").collect()) == before
+    problems = read_stored(spark, f"{out}/problems/references")
     assert problems.filter(F.col("fk") == "run.candidate__cid").count() == 0

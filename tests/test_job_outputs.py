@@ -4,6 +4,7 @@ import os
 
 from tallyframe.operators.reshape import pivot_mean
 from tallyframe.plans import jobs
+from tallyframe.sources.tables import read_stored
 from tallyframe.sources.workspace import job_dir, output_root
 
 
@@ -16,9 +17,10 @@ def test_a_report_without_any_measure_keeps_its_row(spark):
     assert sorted(map(tuple, pivot_mean(rows, "k", "c", "v", ["x", "y"]).collect())) == [("a", 2.0, None), ("b", None, None)]
 
 
-def test_second_run_replaces_the_pending_list(spark, data_root):
+def test_later_runs_replace_the_pending_list_in_two_copies(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     first = sorted(map(str, jobs.pending_urls(spark, folder).collect()))
+    assert sorted(map(str, jobs.pending_urls(spark, folder).collect())) == first
     made = len(os.listdir(output_root(spark).removeprefix("file:")))
     count = len(files_below(job_dir(spark, "pending_urls", folder)))
     assert sorted(map(str, jobs.pending_urls(spark, folder).collect())) == first
@@ -37,5 +39,5 @@ def test_second_stream_run_reads_nothing_again(spark, data_root):
 def test_normalizing_quarantines_what_it_leaves_out(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     kept = jobs.normalize_cells(spark, folder).count()
-    bad = spark.read.parquet(os.path.join(job_dir(spark, "normalize_cells", folder), "quarantine")).count()
+    bad = read_stored(spark, os.path.join(job_dir(spark, "normalize_cells", folder), "quarantine")).count()
     assert bad > 0 and kept + bad == jobs.lift_labels(spark, folder).count()
