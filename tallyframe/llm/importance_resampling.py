@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallyframe.llm.grams import GRAM_BITS, in_target, labelled, target_ratios, with_class, words_and_pairs
+from tallyframe.llm.grams import GRAM_BITS, Ratios, in_target, labelled, target_ratios, with_class, words_and_pairs
 from tallyframe.llm.text import slices
 from tallyframe.sources.workspace import materialize
 
@@ -58,14 +58,16 @@ def resample(docs: DataFrame, labels: DataFrame, fraction: float = FRACTION, see
     empty texts have weight 0.  Repeated rows get equal keys; an empty table gives none.
     """
     classes = labelled(labels, "quality")
-    ratios = docs.sparkSession.sparkContext.broadcast(target_ratios(with_class(docs, classes)))
+    # A plain tuple: executors need no installed copy of its class.
+    ratios = docs.sparkSession.sparkContext.broadcast(tuple(target_ratios(with_class(docs, classes))))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Ratios(*ratios.value)
         for batch in batches:
             for part, texts in slices(batch):
                 doc, gram = words_and_pairs(texts, GRAM_BITS)
                 n = np.bincount(doc, minlength=len(texts))
-                total = np.bincount(doc, weights=ratios.value.of(gram, in_target(part)[doc]), minlength=len(texts))
+                total = np.bincount(doc, weights=table.of(gram, in_target(part)[doc]), minlength=len(texts))
                 yield pa.record_batch([part.column("doc_id"), pa.array((n + 1) // 2), pa.array(WEIGHT_GRAMS * total / np.maximum(n, 1))], ["doc_id", "n_words", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -75,13 +75,15 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRE
     names = working_names(docs, "doc_id", "text")
     rows = docs.toDF(*names)
     classes = labelled(labels, "quality")
-    ratios = docs.sparkSession.sparkContext.broadcast(target_ratios(with_class(rows, classes)))
+    # A plain tuple: executors need no installed copy of its class.
+    ratios = docs.sparkSession.sparkContext.broadcast(tuple(target_ratios(with_class(rows, classes))))
     schema = extended(rows.schema, MEASURES)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Ratios(*ratios.value)
         for batch in batches:
             for part, texts in slices(batch):
-                yield pa.record_batch([*part.columns[:-1], *map(pa.array, measure(texts, in_target(part), ratios.value))], schema.names)
+                yield pa.record_batch([*part.columns[:-1], *map(pa.array, measure(texts, in_target(part), table))], schema.names)
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = with_class(rows, classes, *names).mapInArrow(score, schema).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= threshold))

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tallyframe.llm.text import working_names
-from tallyframe.sources.workspace import new_run_dir
+from tallyframe.sources.workspace import job_dir
 
 
 class Rule(NamedTuple):
@@ -142,8 +142,8 @@ def secrets(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in every document, scanned with a ledger of this run."""
-    return secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"), new_run_dir(spark, "secret-ledger"))
+    """Secrets in every document; the job's ledger keeps what earlier runs over this folder scanned."""
+    return secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"), job_dir(spark, "secret_ledger", tables_dir))
 
 
 def mask_secrets(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
