@@ -1,8 +1,13 @@
 """Corpus preparation from raw documents to a training order, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame that is written as
-Parquet and read back as the next stage's documents, so a stopped run can go on from its
-last finished stage.
+Parquet and read back as the next stage's documents.  Stages are stored below a folder named
+for the state of the input files, so a stopped run goes on after its last finished stage, and
+a changed input starts anew.
+
+All stages take null and empty texts and repeated rows.  The quality rules reject texts
+without words, of rows repeated in full one stays, secrets are masked in every copy alike,
+and the order of documents that tie is fixed by a hash.  An empty table gives an empty order.
 """
 
 from __future__ import annotations
@@ -12,7 +17,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.llm import decontamination, mixing, quality_rules, secret_scan, simhash
-from tallyframe.sources.workspace import new_run_dir
+from tallyframe.sources.tables import content_digest, is_stored, read_stored, replace_table
+from tallyframe.sources.workspace import job_dir
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,7 +38,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask secrets in the texts."""
-    return secret_scan.mask_secrets(docs, new_run_dir(spark, "secret-ledger"))
+    return secret_scan.mask_secrets(docs, job_dir(spark, "secret_ledger", tables_dir))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,11 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the training order."""
-    folder = new_run_dir(spark, "corpus")
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """Apply all stages to the documents table and return the training order.
+
+    A finished stage over unchanged files is read and not computed again.
+    """
+    tables = [f"{tables_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables).select("path", "length", "modificationTime")
+    folder = posixpath.join(job_dir(spark, "corpus", tables_dir), content_digest(files).replace(":", "_"))
+    docs = spark.read.parquet(tables[0])
     for number, (_, stage) in enumerate(STAGES):
         path = posixpath.join(folder, f"stage-{number}")
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = read_stored(spark, path) if is_stored(spark, path) else replace_table(stage(spark, docs, tables_dir), path)
     return docs

@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +46,6 @@ def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     return posixpath.join(output_root(spark), f"{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}")
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder name for one run of a job; nothing is created until written."""
-    return posixpath.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 
