@@ -30,6 +30,8 @@ MARGIN = 3.0
 #: Score lost per word between toxic words.
 DRIFT = 0.02
 STEM_BYTES = (4, 5)
+#: A passage is significant if chance brings fewer than one like it to twenty texts of this length.
+SIGNIFICANT = math.log(20)
 FOLDS = 5
 
 
@@ -103,25 +105,40 @@ def decay_rate(corpus: np.ndarray, scores: np.ndarray) -> float:
     return high
 
 
+PASSAGES = "array<struct<start:int,end:int,score:double>>"
+
+
+def _places(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Code points before these bytes of a text."""
+    return np.concatenate([[0], np.cumsum((text & 0xC0) != 0x80)])[at]
+
+
 def _evidence(docs: DataFrame, scores: np.ndarray, decay: float, chance: float, kept: str) -> DataFrame:
-    """Per document: words, number of significant segments, their summed and the best excess over chance."""
+    """Per document: words, summed and best excess over chance, and the significant passages with theirs."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
                 words, buckets = tokens(texts)
                 value = scores[buckets].max(axis=1)
-                out = np.zeros((4, len(texts)))
+                out = np.zeros((3, len(texts)))
                 out[0] = words.counts
+                passages: list[list[dict]] = [[] for _ in range(len(texts))]
                 for i in np.unique(words.doc[value > DRIFT]).tolist():
-                    n = int(words.counts[i])
-                    found = segments(value[words.first[i] : words.first[i + 1]])
-                    excess = [decay * s - math.log(max(chance * n, 1e-9)) for _, _, s in found]
-                    out[1:, i] = sum(x > 0 for x in excess), sum(x for x in excess if x > 0), decay * max(s for _, _, s in found)
-                yield pa.record_batch([*(part.column(c) for c in names), *map(pa.array, out)], [*names, "n", "n_segments", "excess", "best"])
+                    mine = slice(words.first[i], words.first[i + 1])
+                    found = segments(value[mine])
+                    excess = [decay * s - math.log(max(chance * int(words.counts[i]), 1e-9)) for _, _, s in found]
+                    out[1:, i] = sum(x for x in excess if x > 0), decay * max(s for _, _, s in found)
+                    if significant := [(a, b, x) for (a, b, _), x in zip(found, excess, strict=True) if x > SIGNIFICANT]:
+                        begin, text = texts.offsets[i], texts.data[texts.offsets[i] : texts.offsets[i + 1]]
+                        start = _places(text, words.start[mine][[a for a, _, _ in significant]] - begin)
+                        end = _places(text, words.end[mine][[b - 1 for _, b, _ in significant]] - begin)
+                        passages[i] = [{"start": a, "end": b, "score": x} for a, b, (_, _, x) in zip(start.tolist(), end.tolist(), significant, strict=True)]
+                spans = pa.array(passages, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})))
+                yield pa.record_batch([*(part.column(c) for c in names), *map(pa.array, out), spans], [*names, "n", "excess", "best", "passages"])
 
     names = [x.split()[0] for x in kept.split(", ")]
-    return docs.mapInArrow(scan, f"{kept}, n double, n_segments double, excess double, best double")
+    return docs.mapInArrow(scan, f"{kept}, n double, excess double, best double, passages {PASSAGES}")
 
 
 def _inputs(seen) -> np.ndarray:
@@ -148,12 +165,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     scores = word_scores(corpus, other, toxic)
     decay = decay_rate(corpus, scores)
     train = docs.select("doc_id", "text").join(F.broadcast(classes), "doc_id").select("class", "text")
-    seen = _evidence(train, scores, decay, 1.0, "class int").toArrow().to_pandas()
+    seen = _evidence(train, scores, decay, 1.0, "class int").drop("passages").toArrow().to_pandas()
     # K from the clean documents: segments found against those expected at the level that a tenth of them reach.
     clean = seen[seen["class"] == 0]
     level = float(clean["best"].quantile(0.9)) if len(clean) else 0.0
     chance = max(float((clean["best"] >= level).sum()) / max(float(clean["n"].sum()) * math.exp(-min(level, 700)), 1e-9), 1e-9) if level > 0 else 1.0
-    seen = _evidence(train, scores, decay, chance, "class int").toArrow().to_pandas()
+    seen = _evidence(train, scores, decay, chance, "class int").drop("passages").toArrow().to_pandas()
     weights = _logistic(_inputs(seen), seen["class"].to_numpy().astype(float)) if len(seen) else np.array([-3.0, 0.0, 0.0])
     return Model(scores, decay, chance, weights)
 
@@ -164,8 +181,10 @@ def held_out():
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, held_out, score, predicted, n_segments) of every document.
+    """(doc_id, held_out, score, predicted, n_segments, passages) of every document.
 
+    ``passages`` lists the significant toxic ones as (start, end, score): code points of the
+    text, end exclusive, and how far each exceeds what chance brings; ``n_segments`` is their number.
     Null and empty texts get the score of a text without toxic passages.  Repeated rows
     get equal scores.  Without labels of both classes every text scores alike.
     """
@@ -175,7 +194,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     w = [float(x) for x in model.weights]
     logit = w[0] + w[1] * F.log1p("excess") + w[2] * F.log1p("best")
     score = 1 / (1 + F.exp(-logit))
-    return found.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), F.col("n_segments").cast("long"))
+    return found.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), F.size("passages").cast("long").alias("n_segments"), "passages")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,6 +129,27 @@ def test_toxicity_on_held_out_documents(spark):
     assert not any(r["predicted"] for r in mine if r["doc_id"] > 9000)
 
 
+def test_toxic_passages_are_where_the_toxic_words_are(spark):
+    docs, labels = (spark.createDataFrame(*x) for x in toxic_rows())
+    found = {r["doc_id"]: r for r in toxicity.toxicity(docs, labels).collect()}
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    for i, r in found.items():
+        assert r["n_segments"] == len(r["passages"])
+        for a, b, score in r["passages"]:
+            # Passages start and end with words that tell, whatever stands around them.
+            words = texts[i][a:b].split()
+            assert score > toxicity.SIGNIFICANT and words[0] in INSULTS and words[-1] in INSULTS
+            assert (a == 0 or texts[i][a - 1] == " ") and texts[i][b : b + 1] in ("", " ")
+    assert all(found[i]["passages"] for i in range(0, 400, 4))
+
+
+def toxic_rows():
+    """Every fourth text holds some insults, made up for the test, after words with accents."""
+    rng = random.Random(8)
+    texts = [" ".join([*prose(rng, 40), *(INSULTS * 2 if i % 4 == 0 else ()), *prose(rng, 30)]) for i in range(400)]
+    return ([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), ([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+
+
 def test_toxicity_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     docs = spark.createDataFrame(ODD, "doc_id long, text string")
