@@ -32,6 +32,8 @@ from tallyframe.sources.workspace import materialize
 MAX_RUN = 512
 #: Runs of one anchor that a task may hold; an anchor with more is split by its windows.
 GROUP_RUNS = 8_192
+#: Of windows counted by Spark, those with more than this part of all rows are joined by broadcast.
+HOT_SHARE = 10_000
 #: Bytes of pieces that a task sorts at a time, more only for a single anchor.
 SORT_BYTES = 2 << 20
 
@@ -47,8 +49,11 @@ class Units(Protocol):
     def place(self, texts: Texts, doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Byte ranges of the units from ``first`` to ``last`` of documents."""
 
-    def classes(self, pieces: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """Numbers for the first ``counts`` windows of each piece, equal where the windows are equal."""
+    def repeats(self, pieces: list[bytes], counts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece, first unit and length of the repeats that start at the first ``counts`` units of each piece.
+
+        ``first`` is the smallest document that holds a piece's text.
+        """
 
     def parts(self, piece: bytes, count: int) -> list[bytes]:
         """The first ``count`` windows of a piece, in one form for equal ones."""
@@ -112,28 +117,13 @@ def _pieces(units: Units, single: bool):
     return run
 
 
-def _solve(units: Units, later_only: bool):
+def _solve(units: Units):
     """Ranges of repeated windows among rows sorted by anchor."""
 
     def found(table: pa.Table) -> pa.RecordBatch:
-        count, lo = table["n"].to_numpy(), table["lo"].to_numpy()
-        group = units.classes(table["piece"].to_pylist(), count)
-        row = np.repeat(np.arange(len(count)), count)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        if later_only:
-            first = table["first"].to_numpy()
-            least = np.full(group.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(least, group, first[row])
-            hit = first[row] > least[group]
-        else:
-            hit = np.bincount(group)[group] > 1
-        edge = np.flatnonzero(np.diff(np.concatenate([[0], np.where(hit, row + 1, 0), [0]])))
-        inside = edge[edge < len(row)][hit[edge[edge < len(row)]]]
-        # A run of hits starts at an edge that is hit and goes on to the next edge.
-        until = edge[np.searchsorted(edge, inside, side="right")]
-        which = row[inside]
-        start = lo[which] + place[inside]
-        return pa.record_batch([table["key"].combine_chunks().take(pa.array(which)), pa.array(start.astype(np.int32)), pa.array((start + (until - inside) - 1 + units.length).astype(np.int32))], ["key", "start", "end"])
+        which, place, size = units.repeats(table["piece"].to_pylist(), table["n"].to_numpy(), table["first"].to_numpy(zero_copy_only=False))
+        start = table["lo"].to_numpy()[which] + place
+        return pa.record_batch([table["key"].combine_chunks().take(pa.array(which)), pa.array(start.astype(np.int32)), pa.array((start + size).astype(np.int32))], ["key", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -156,6 +146,20 @@ def _solve(units: Units, later_only: bool):
     return run
 
 
+def _joined(windows: DataFrame, seen: DataFrame) -> DataFrame:
+    """``windows`` with what is known of them in ``seen``, whose ``times`` counts their rows.
+
+    A window that holds more than one row in HOT_SHARE would burden one task; there are fewer
+    than HOT_SHARE such windows, so they are broadcast and their rows stay where they are.
+    """
+    seen = materialize(seen)
+    total = seen.agg(F.sum("times")).first()[0] or 0
+    often = F.col("times") > max(total // HOT_SHARE, 1)
+    hot = F.broadcast(seen.filter(often))
+    rest = windows.join(F.broadcast(seen.filter(often).select("window")), "window", "left_anti")
+    return windows.join(hot, "window").unionByName(rest.join(seen.filter(~often), "window"))
+
+
 def repeated_ranges(texts: DataFrame, units: Units, later_only: bool, group_runs: int = GROUP_RUNS) -> DataFrame:
     """(key, ranges) of the distinct texts in (key, doc_id, text) rows that hold repeated windows.
 
@@ -175,11 +179,11 @@ def repeated_ranges(texts: DataFrame, units: Units, later_only: bool, group_runs
     sources = texts.join(lists, "key").filter(F.col("doc_id").eqNullSafe(F.col("first")))
     pick = lambda name: sources.filter(F.size(name) > 0).select("key", "first", "text", F.col(name).alias("runs"))
     pieces = pick("small").mapInArrow(_pieces(units, False), f"anchor long, key binary, first {kind}, lo int, n int, piece binary")
-    ranges = pieces.repartition("anchor").sortWithinPartitions("anchor", "key", "lo").mapInArrow(_solve(units, later_only), "key binary, start int, end int")
+    ranges = pieces.repartition("anchor").sortWithinPartitions("anchor", "key", "lo").mapInArrow(_solve(units), "key binary, start int, end int")
     if not shared.filter(F.col("runs") > group_runs).isEmpty():
-        windows = pick("large").mapInArrow(_pieces(units, True), f"window binary, key binary, first {kind}, lo int").distinct()
+        windows = materialize(pick("large").mapInArrow(_pieces(units, True), f"window binary, key binary, first {kind}, lo int").distinct())
         seen = windows.groupBy("window").agg(F.count("*").alias("times"), F.min("first").alias("least"))
-        hit = windows.join(seen, "window").filter("first > least" if later_only else "times > 1")
+        hit = _joined(windows, seen.filter("times > 1")).filter("first > least" if later_only else "times > 1")
         ranges = ranges.unionByName(hit.select("key", F.col("lo").alias("start"), (F.col("lo") + units.length).alias("end")))
     return ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 

@@ -1,11 +1,13 @@
 """Substring deduplication with prefix-partitioned suffix trees over words.
 
-A corpus has one suffix for each word, and all suffixes that share their first 50 words are
-copies of one passage.  Suffixes are split into groups by a part of this prefix, its
-smallest-hash run of 8 words; a group too large for a task's memory is split by the whole
-prefix.  In each group the suffixes are sorted, which lays out their tree: neighbours that
-agree on 50 words or more hang below one deep node, and the smallest document below it keeps
-the passage.  Neighbouring suffixes found this way join into maximal repeats.
+A corpus has one suffix for each word, and suffixes that agree on 50 words or more hold copies
+of one passage.  Suffixes are split into groups by a part of this prefix, its smallest-hash run
+of 8 words; a group too large for a task's memory is split by the whole prefix.
+
+Each group's suffix tree is kept as its sorted suffixes and the length that neighbours have in
+common.  Two suffixes meet in an internal node as deep as the text they share.  For every suffix
+the deepest node that also holds an earlier document gives the longest repeat starting there,
+and a repeat that does not lie in that of the word before it is maximal.
 """
 
 from __future__ import annotations
@@ -23,6 +25,57 @@ WINDOW = 50
 GRAM = 8
 
 
+def suffix_tree(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes in sorted order, and how many values each has in common with the one before it.
+
+    The last value must stand nowhere else.
+    """
+    ranks = [np.unique(text, return_inverse=True)[1].astype(np.uint64)]
+    while True:
+        reach, rank = 1 << len(ranks) - 1, ranks[-1]
+        pair = (rank + np.uint64(1)) << np.uint64(32)
+        pair[:-reach] |= rank[reach:] + np.uint64(1)
+        order = np.argsort(pair)
+        new = np.diff(pair[order], prepend=np.uint64(0)) != 0
+        if new.all():
+            break
+        name = np.empty_like(rank)
+        name[order] = np.cumsum(new) - 1
+        ranks.append(name)
+    one, other, common = order[:-1].copy(), order[1:].copy(), np.zeros(len(order), np.int64)
+    for k in range(len(ranks) - 1, -1, -1):
+        inside = np.flatnonzero(np.maximum(one, other) < len(text))
+        same = inside[ranks[k][one[inside]] == ranks[k][other[inside]]]
+        for x in (one, other, common[1:]):
+            x[same] += 1 << k
+    return order, common
+
+
+def deepest_earlier(order: np.ndarray, common: np.ndarray, owner: np.ndarray, least: int) -> np.ndarray:
+    """For every suffix, the depth of its deepest node that also holds one of a smaller owner; 0 where less than ``least``.
+
+    The nearest suffix with a smaller owner on either side in sorted order meets it there.
+    """
+    depth = np.zeros(len(order), np.int64)
+    for way in (1, -1):
+        # Depth at which each suffix meets the one visited before it.
+        meets = common if way == 1 else np.append(common[1:], 0)[::-1]
+        suffixes = order[::way]
+        deep = meets >= least
+        at = np.flatnonzero(deep | np.append(deep[1:], False))
+        found = []
+        waiting: list[tuple[int, int]] = []
+        for mine, node in zip(owner[suffixes[at]].tolist(), meets[at].tolist(), strict=True):
+            if node < least:
+                waiting.clear()
+            while waiting and waiting[-1][0] >= mine:
+                node = min(node, waiting.pop()[1])
+            found.append(node if waiting else 0)
+            waiting.append((mine, node))
+        depth[suffixes[at]] = np.maximum(depth[suffixes[at]], found)
+    return depth
+
+
 class WordUnits:
     length = WINDOW
 
@@ -51,15 +104,19 @@ class WordUnits:
             at.append(at[-1] + len(word) + 1)
         return [text[at[i] : at[i + WINDOW] - 1] for i in range(count)]
 
-    def classes(self, pieces: list[bytes], counts: np.ndarray) -> np.ndarray:
-        suffixes = [part for piece, n in zip(pieces, counts.tolist(), strict=True) for part in self.parts(piece, n)]
-        order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-        node, number, before = np.zeros(len(order), np.int64), -1, None
-        for i in order:
-            if suffixes[i] != before:
-                number, before = number + 1, suffixes[i]
-            node[i] = number
-        return node
+    def repeats(self, pieces: list[bytes], counts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        numbers: dict[bytes, int] = {}
+        split = [piece.split() for piece in pieces]
+        sizes = np.array([len(words) + 1 for words in split])
+        # Every piece ends in a mark of its own, so no common text reaches beyond it.
+        text = np.array([n for i, words in enumerate(split) for n in (*[numbers.setdefault(w, len(numbers)) for w in words], -1 - i)])
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        depth = deepest_earlier(*suffix_tree(text), first[row], WINDOW)
+        end = np.arange(len(text)) + depth
+        # A repeat inside that of the word before it, in the same piece, is not maximal.
+        inner = np.concatenate([[False], (row[1:] == row[:-1]) & (depth[:-1] > 0) & (end[:-1] >= end[1:])])
+        at = np.flatnonzero((depth > 0) & ~inner)
+        return row[at], at - (np.cumsum(sizes) - sizes)[row[at]], depth[at]
 
 
 def _texts(docs: DataFrame) -> DataFrame:

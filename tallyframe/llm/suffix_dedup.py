@@ -68,7 +68,7 @@ class ByteUnits:
     def parts(self, piece: bytes, count: int) -> list[bytes]:
         return [piece[i : i + LENGTH] for i in range(count)]
 
-    def classes(self, pieces: list[bytes], counts: np.ndarray) -> np.ndarray:
+    def repeats(self, pieces: list[bytes], counts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         dictionary: dict[bytes, int] = {}
         size = 0
         parse = np.empty(len(pieces), np.int64)
@@ -76,7 +76,13 @@ class ByteUnits:
             parse[i] = dictionary.setdefault(phrase, size)
             size += len(phrase) if parse[i] == size else 0
         ranks = suffix_ranks(np.frombuffer(b"".join(dictionary), np.uint8), LENGTH)
-        return ranks[np.repeat(parse - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        row = np.repeat(np.arange(len(counts)), counts)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        rank = ranks[parse[row] + place]
+        hit = np.flatnonzero(np.bincount(rank)[rank] > 1)
+        # Neighbouring windows of one phrase join into one range.
+        new = np.flatnonzero(np.diff(hit, prepend=-2) + np.diff(row[hit], prepend=-1) != 1)
+        return row[hit[new]], place[hit[new]], np.diff(np.append(new, len(hit))) - 1 + LENGTH
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

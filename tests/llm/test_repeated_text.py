@@ -12,7 +12,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, rows
 
 from tallyframe.llm.repeats import sliding_minimum
-from tallyframe.llm.substring_dedup import WINDOW, remove_repeats
+from tallyframe.llm.substring_dedup import WINDOW, deepest_earlier, remove_repeats, suffix_tree
 from tallyframe.llm.suffix_dedup import LENGTH, remove_repeated_bytes, suffix_ranks
 
 
@@ -77,6 +77,22 @@ def test_suffix_ranks_order_suffixes():
         assert all(len(x) == 1 for x in by_rank.values())
 
 
+def test_deepest_nodes_of_a_suffix_tree():
+    rng = np.random.default_rng(1)
+    for size, kinds in ((1, 1), (30, 1), (80, 2), (200, 3)):
+        text = np.append(rng.integers(0, kinds, size), -1)
+        owner = rng.integers(0, 4, len(text))
+        text[rng.integers(0, len(text), 2)] = [-2, -3]
+        text[-1] = -1
+        shared = lambda i, j: next(k for k in range(len(text)) if max(i, j) + k >= len(text) or text[i + k] != text[j + k])
+        order, common = suffix_tree(text)
+        assert [tuple(text[i:]) for i in order] == sorted(tuple(text[i:]) for i in range(len(text)))
+        assert common.tolist() == [0, *(shared(i, j) for i, j in zip(order, order[1:]))]
+        best = [max([shared(i, j) for j in range(len(text)) if owner[j] < owner[i]], default=0) for i in range(len(text))]
+        for least in (1, 3):
+            assert deepest_earlier(order, common, owner, least).tolist() == [b if b >= least else 0 for b in best]
+
+
 def test_sliding_minimum():
     values = np.random.default_rng(0).integers(0, 99, 50)
     for width in (1, 2, 7, 8, 50):
