@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 SAMPLES = 64
 #: Hexadecimal digits that a slot takes in the fingerprint.
 DIGITS = 4
+#: Terms whose value exceeds REACH / (words of the text) are passed over.  With probability exp(-REACH), one in nine
+#: million, no term of a text is below that; the slot then has the digits 0.
+REACH = 16.0
 
 _SPACE = " \t\n\x0b\x0c\r"
 
 
 def _terms(words: Column, last: Column) -> Column:
-    """(term, weight as logarithm) of each run of equal values in a sorted array with a closing ``last`` place."""
+    """(term, first place) of each run of equal values in a sorted array with a closing ``last`` place."""
     new = F.filter(F.sequence(F.lit(0), last - 1), lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1)))
     return F.transform(new, lambda i: F.struct(F.get(words, i).alias("term"), i.alias("at")))
 
@@ -33,14 +36,22 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
 
 
 def _draw(slot: int) -> Column:
-    """The value that a (term, log_weight) row draws for a slot, with the mark of the term and its step below it."""
+    """The value that a term's row draws for a slot, with the mark of the term and its step below it; null if too large to win.
+
+    The smallest value exp(v) of a text is about 1 / (its words), and logarithms are dear, so a
+    lower bound without any is compared first: -ln x >= 2 (1 - x) / (1 + x), and a power of x
+    is at least the harmonic mean of 1 and x.
+    """
     first, second = F.xxhash64("term", F.lit(2 * slot)), F.xxhash64("term", F.lit(2 * slot + 1))
-    step = -F.ln(_uniform(first, 0, 32) * _uniform(first, 32, 32))
-    offset = _uniform(second, 0, 21)
-    level = F.floor(F.col("log_weight") / step + offset)
-    value = F.ln(-F.ln(_uniform(second, 21, 21) * _uniform(second, 42, 21))) - step * (level - offset + 1)
-    # Values lie between -200 and 5; 40 bits below the point leave 16 for the mark.
-    return F.shiftleft(((value + 220) * float(1 << 39)).cast("long"), 4 * DIGITS).bitwiseOR(F.xxhash64("term", level).bitwiseAND((1 << 4 * DIGITS) - 1))
+    shrink, rate, offset = _uniform(first, 0, 32) * _uniform(first, 32, 32), _uniform(second, 21, 21) * _uniform(second, 42, 21), _uniform(second, 0, 21)
+    saved = offset * F.col("single")
+    may_win = 2 * (1 - rate) * shrink < F.col("reach") * (1 + rate) * (1 - saved + saved * shrink)
+    step = -F.ln(shrink)
+    level = F.when(F.col("single") == 1, F.lit(0).cast("long")).otherwise(F.floor(F.col("log_weight") / step + offset))
+    value = F.ln(-F.ln(rate)) - step * (level - offset + 1)
+    # Values lie between -200 and 5; 39 bits below the point leave 16 for the mark.
+    drawn = F.shiftleft(((value + 220) * float(1 << 39)).cast("long"), 4 * DIGITS).bitwiseOR(F.xxhash64("term", level).bitwiseAND((1 << 4 * DIGITS) - 1))
+    return F.when(may_win, drawn)
 
 
 def fingerprints(texts: DataFrame, *key: str) -> DataFrame:
@@ -57,8 +68,9 @@ def fingerprints(texts: DataFrame, *key: str) -> DataFrame:
     names = [*(f"_key{i}" for i in range(len(key))), "_text"]
     starts = rows.select(*names, "n", _terms(F.col("words"), F.col("n")).alias("terms"))
     weight = lambda x, i: F.coalesce(F.get("terms", i + 1)["at"], F.col("n")) - x["at"]
-    terms = F.transform("terms", lambda x, i: F.struct(x["term"].alias("term"), F.ln(weight(x, i)).alias("log_weight")))
-    drawn = starts.select(*names, F.inline(terms)).groupBy(*names).agg(*[F.min(_draw(k)).alias(f"_slot{k}") for k in range(SAMPLES)])
+    drawing = lambda x, n: F.struct(x["term"].alias("term"), F.ln(n).alias("log_weight"), (n == 1).cast("double").alias("single"), (REACH * n / F.col("n")).alias("reach"))
+    terms = F.transform("terms", lambda x, i: drawing(x, weight(x, i)))
+    drawn = starts.select(*names, F.inline(terms)).groupBy(*names).agg(*[F.coalesce(F.min(_draw(k)), F.lit(0)).alias(f"_slot{k}") for k in range(SAMPLES)])
     digits = [F.lpad(F.lower(F.hex(F.col(f"_slot{k}").bitwiseAND((1 << 4 * DIGITS) - 1))), DIGITS, "0") for k in range(SAMPLES)]
     return drawn.select(*[F.col(f"_key{i}").alias(k) for i, k in enumerate(key)], F.concat(*digits).alias("fingerprint"))
 
