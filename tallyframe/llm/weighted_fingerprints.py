@@ -6,8 +6,8 @@ round its weight to a step; the term with the smallest value takes the slot.  Tw
 in a slot with the probability of their generalised Jaccard similarity: the sum of the smaller
 weights over the sum of the larger ones.
 
-All of it is DataFrame expressions.  Words are counted inside each row, and a slot's smallest
-value is an aggregate over 64-bit numbers that hold the value first and the term's mark last.
+All of it is DataFrame expressions.  Words are counted inside each row.  A value tells the term
+and its step apart from all others, so a slot's digits are a hash of the smallest value.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ SAMPLES = 64
 #: Hexadecimal digits that a slot takes in the fingerprint.
 DIGITS = 4
 #: Terms whose value exceeds REACH / (words of the text) are passed over.  With probability exp(-REACH), one in nine
-#: million, no term of a text is below that; the slot then has the digits 0.
+#: million, no term of a text is below that; the slot then has the digits of a null.
 REACH = 16.0
 
 _SPACE = " \t\n\x0b\x0c\r"
@@ -30,28 +30,30 @@ def _terms(words: Column, last: Column) -> Column:
     return F.transform(new, lambda i: F.struct(F.get(words, i).alias("term"), i.alias("at")))
 
 
-def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """A number between 0 and 1 from some bits of a hash."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << width) - 1) + 0.5) / float(1 << width)
+def _part(bits: Column, shift: int) -> Column:
+    """31 bits of a hash as a whole number."""
+    return F.shiftrightunsigned(bits, shift).bitwiseAND((1 << 31) - 1)
+
+
+def _uniform(bits: Column, shift: int) -> Column:
+    """A number between 0 and 1 from 31 bits of a hash."""
+    return (_part(bits, shift) + 0.5) * 2.0**-31
 
 
 def _draw(slot: int) -> Column:
-    """The value that a term's row draws for a slot, with the mark of the term and its step below it; null if too large to win.
+    """The value that a term's row draws for a slot; null if too large to win.
 
-    The smallest value exp(v) of a text is about 1 / (its words), and logarithms are dear, so a
-    lower bound without any is compared first: -ln x >= 2 (1 - x) / (1 + x), and a power of x
-    is at least the harmonic mean of 1 and x.
+    With c and r the two gamma variables, c exp(-r) over the term's weight is the least value
+    possible.  It is the product of an exponential and a uniform variable, so these are drawn
+    first, and c and r follow from them and one more exponential only for terms that may win.
     """
     first, second = F.xxhash64("term", F.lit(2 * slot)), F.xxhash64("term", F.lit(2 * slot + 1))
-    shrink, rate, offset = _uniform(first, 0, 32) * _uniform(first, 32, 32), _uniform(second, 21, 21) * _uniform(second, 42, 21), _uniform(second, 0, 21)
-    saved = offset * F.col("single")
-    may_win = 2 * (1 - rate) * shrink < F.col("reach") * (1 + rate) * (1 - saved + saved * shrink)
-    step = -F.ln(shrink)
-    level = F.when(F.col("single") == 1, F.lit(0).cast("long")).otherwise(F.floor(F.col("log_weight") / step + offset))
-    value = F.ln(-F.ln(rate)) - step * (level - offset + 1)
-    # Values lie between -200 and 5; 39 bits below the point leave 16 for the mark.
-    drawn = F.shiftleft(((value + 220) * float(1 << 39)).cast("long"), 4 * DIGITS).bitwiseOR(F.xxhash64("term", level).bitwiseAND((1 << 4 * DIGITS) - 1))
-    return F.when(may_win, drawn)
+    # -ln(1 - x) >= x spares most terms every logarithm.
+    may_win = _part(first, 0) * _part(first, 33) < F.col("reach") * float(1 << 62)
+    rest, uniform, other, offset = 1 - _uniform(first, 0), _uniform(first, 33), _uniform(second, 0), _uniform(second, 33)
+    step = F.ln(F.ln(rest * other) / (F.ln(rest) * uniform))
+    level = F.when(F.col("single"), F.lit(0.0)).otherwise(F.floor(F.col("log_weight") / step + offset))
+    return F.when(may_win, F.ln(-F.ln(rest * other)) - step * (level - offset + 1))
 
 
 def fingerprints(texts: DataFrame, *key: str) -> DataFrame:
@@ -68,10 +70,10 @@ def fingerprints(texts: DataFrame, *key: str) -> DataFrame:
     names = [*(f"_key{i}" for i in range(len(key))), "_text"]
     starts = rows.select(*names, "n", _terms(F.col("words"), F.col("n")).alias("terms"))
     weight = lambda x, i: F.coalesce(F.get("terms", i + 1)["at"], F.col("n")) - x["at"]
-    drawing = lambda x, n: F.struct(x["term"].alias("term"), F.ln(n).alias("log_weight"), (n == 1).cast("double").alias("single"), (REACH * n / F.col("n")).alias("reach"))
+    drawing = lambda x, n: F.struct(x["term"].alias("term"), F.ln(n).alias("log_weight"), (n == 1).alias("single"), (REACH * n / F.col("n")).alias("reach"))
     terms = F.transform("terms", lambda x, i: drawing(x, weight(x, i)))
-    drawn = starts.select(*names, F.inline(terms)).groupBy(*names).agg(*[F.coalesce(F.min(_draw(k)), F.lit(0)).alias(f"_slot{k}") for k in range(SAMPLES)])
-    digits = [F.lpad(F.lower(F.hex(F.col(f"_slot{k}").bitwiseAND((1 << 4 * DIGITS) - 1))), DIGITS, "0") for k in range(SAMPLES)]
+    drawn = starts.select(*names, F.inline(terms)).groupBy(*names).agg(*[F.min(_draw(k)).alias(f"_slot{k}") for k in range(SAMPLES)])
+    digits = [F.lpad(F.lower(F.hex(F.xxhash64(f"_slot{k}").bitwiseAND((1 << 4 * DIGITS) - 1))), DIGITS, "0") for k in range(SAMPLES)]
     return drawn.select(*[F.col(f"_key{i}").alias(k) for i, k in enumerate(key)], F.concat(*digits).alias("fingerprint"))
 
 
