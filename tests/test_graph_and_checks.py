@@ -27,6 +27,15 @@ def test_components_match_union_find(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "": "", "e": ""}
 
 
+def test_components_of_a_long_chain_and_of_nothing(spark):
+    # Parties made up for the test: each shares one organization with the next; missing sides link nothing.
+    chain = [(f"p{i + k:02}", f"o{i}") for i in range(40) for k in (0, 1)]
+    df = spark.createDataFrame([*chain, *chain[:3], (None, "o1"), ("p00", None), ("q", None)], "party string, org string")
+    got = sorted((r.party, r.label) for r in bipartite_components(df, "party", "org").collect())
+    assert got == [(f"p{i:02}", "p00") for i in range(41)]
+    assert bipartite_components(df.limit(0), "party", "org").collect() == []
+
+
 def test_coalition_blocs_match_union_find(spark, folder):
     aff = [(r.party__pid, r.org__nid) for r in jobs.build_affiliations(spark, folder).collect()]
     parent = {}
