@@ -21,8 +21,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyframe.llm.components import components
 from tallyframe.llm.text import slices, working_names
+from tallyframe.operators.graph import components
 from tallyframe.sources.workspace import materialize
 
 SHINGLE_WORDS = 3

@@ -13,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, rows
 
 from tallyframe.llm import simhash
-from tallyframe.llm.components import components
+from tallyframe.operators.graph import components
 
 
 def plain_fingerprint(text):
