@@ -79,10 +79,29 @@ def _time(share: Column, ramp: Column) -> Column:
     return 2 * share / (1 - ramp + F.sqrt((1 - ramp) * (1 - ramp) + 4 * ramp * share))
 
 
+def in_training_order(mixed: DataFrame) -> DataFrame:
+    """One row per copy taken, with ``position`` instead of ``positions``, range-sorted by it."""
+    others = [c for c in mixed.columns if c != "positions"]
+    return mixed.select(*others, F.explode("positions").alias("position")).repartitionByRange("position").sortWithinPartitions("position")
+
+
+def with_steps(mixed: DataFrame) -> DataFrame:
+    """Documents of ``mix`` with ``steps``: the places, from 0, of their copies in the training order.
+
+    ``taken`` is counted from the copies that stand in that order.
+    """
+    mixed = materialize(mixed).withColumn("row", F.monotonically_increasing_id())
+    copies = in_training_order(mixed.select("row", "doc_id", "source", "positions"))
+    numbered = sequential_ids(copies, ["position", "source", "doc_id"], "step", range_partitioned_prefix=["position"])
+    steps = numbered.groupBy("row").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    placed = mixed.join(steps, "row", "left").withColumn("steps", F.coalesce("steps", F.array().cast("array<bigint>")))
+    return placed.withColumn("taken", F.size("steps") * F.col("size")).drop("row")
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the mix takes of every document, and where in training."""
+    """What the mix takes of every document, when in training, and at which steps of the training order."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mix(docs).select("doc_id", "size", "source_size", "target", "taken", "positions")
+    return with_steps(mix(docs)).select("doc_id", "size", "source_size", "target", "taken", "positions", "steps")
 
 
 def training_order(docs: DataFrame) -> DataFrame:
@@ -93,5 +112,4 @@ def training_order(docs: DataFrame) -> DataFrame:
     docs = docs.drop("position")
     names = working_names(docs, "doc_id", "text", "source")
     mixed = mix(docs.toDF(*names).withColumn("size", word_count(F.col("text"))))
-    copies = mixed.select(*names, F.explode("positions").alias("position")).toDF(*docs.columns, "position")
-    return copies.repartitionByRange("position").sortWithinPartitions("position")
+    return in_training_order(mixed.select(*names, "positions")).toDF(*docs.columns, "position")

@@ -70,3 +70,14 @@ def test_training_order(spark):
     positions = [r["position"] for r in order.collect()]
     assert positions == sorted(positions) and positions
     assert mixing.training_order(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_are_placed_in_the_training_order(spark, tmp_path):
+    data = [*rows(), *rows()[:3]]
+    spark.createDataFrame(data, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = mixing.document_mix(spark, str(tmp_path)).collect()
+    assert len(found) == len(data)
+    assert all(len(r["steps"]) == len(r["positions"]) and r["taken"] == r["size"] * len(r["steps"]) for r in found)
+    placed = sorted((step, position) for r in found for step, position in zip(r["steps"], r["positions"]))
+    assert [step for step, _ in placed] == list(range(len(placed))) and placed
+    assert [position for _, position in placed] == sorted(position for _, position in placed)
