@@ -1,5 +1,6 @@
 """A report holding most of all cells is processed by many tasks and loses nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import cells as C
@@ -45,3 +46,13 @@ def test_hot_report_is_spread_and_complete(spark):
             org = f"P{r % 3}"
             want[org] = want.get(org, 0) + int(value)
     assert totals == want
+
+
+@pytest.mark.parametrize("by_range", [False, True])
+def test_no_task_holds_more_cells_as_their_number_grows(spark, monkeypatch, by_range):
+    monkeypatch.setattr(C, "CELLS_PER_TASK", 100)
+    for reports in (150, 600):
+        rows = [(f"r{i}", 0, r, "votes", str(r)) for i in range(reports) for r in range(1, 11)]
+        lifted = C.lifted_cells(spark.createDataFrame(rows, CELLS_SCHEMA), PROFILE, by_range=by_range)
+        held = [r["count"] for r in lifted.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == len(rows) and max(held) <= 300
