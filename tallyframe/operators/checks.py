@@ -13,8 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from tallyframe.schema import ENTITIES, FOREIGN_KEYS, VOTE_RECORD, Entity
+from tallyframe.sources.workspace import tasks_for
 
 PROBLEM_SCHEMA = "table string, key string, problem string, rows bigint"
+#: Vote ids that one task compares; they compress too well for partitions to be sized by bytes.
+VALUES_PER_TASK = 1_000_000
 ORPHAN_SCHEMA = "fk string, value string, rows bigint"
 
 
@@ -88,11 +91,14 @@ def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     for child, col, parent, key in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        values = tables[child].filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(
-            F.count(F.lit(1)).alias("rows")
-        )
-        parents = tables[parent].select(F.col(key).alias("value")).distinct()
-        parts.append(
-            values.join(parents, "value", "left_anti").select(F.lit(f"{child}.{col}").alias("fk"), "value", "rows")
-        )
+        values = tables[child].filter(F.col(col).isNotNull()).select(F.col(col).alias("value"))
+        parents = tables[parent].select(F.col(key).alias("value"))
+        counted = lambda rows: rows.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+        if parent == VOTE_RECORD.name:
+            # Nearly every row has its own value: grouping first would hold them all and save nothing.
+            tasks = tasks_for(parents, VALUES_PER_TASK)
+            orphans = counted(values.repartition(tasks, "value").join(parents.repartition(tasks, "value"), "value", "left_anti"))
+        else:
+            orphans = counted(values).join(parents.distinct(), "value", "left_anti")
+        parts.append(orphans.select(F.lit(f"{child}.{col}").alias("fk"), "value", "rows"))
     return reduce(DataFrame.unionByName, parts)

@@ -2,6 +2,7 @@
 
 import os
 
+from tallyframe.operators import checks
 from tallyframe.plans import jobs
 from tallyframe.plans.entities import ElectionModel
 from tallyframe.sources.tables import read_table
@@ -35,3 +36,12 @@ def test_only_page_reading_runs_python(spark, data_root):
     plan = _plan(jobs.tables_to_cells(spark, folder))
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_vote_references_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(checks, "VALUES_PER_TASK", 10)
+    votes = spark.range(200).selectExpr("concat('vi-', id) as vid")
+    runs = spark.range(190, 203).selectExpr("concat('vi-', id) as vote__vid").union(spark.sql("select 'vi-201' union all select null"))
+    found = checks.check_references({"vote_record": votes, "run": runs})
+    assert "hashpartitioning(value" in _plan(found) and ", 20), REPARTITION_BY_NUM" in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [("run.vote__vid", "vi-200", 1), ("run.vote__vid", "vi-201", 2), ("run.vote__vid", "vi-202", 1)]
