@@ -83,10 +83,11 @@ def store_part(cells: DataFrame, meta: DataFrame, profile: Profile, out_dir: str
 def split_latest_day(cells: DataFrame, meta: DataFrame) -> tuple[str, tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
     """The latest polling day, the (cells, metadata) of the other reports, and those of that day.
 
-    Reports without metadata belong to the others.
+    Reports without metadata belong to the others.  The day's reports are looked up by hash:
+    sorting the cells for it would take gigabytes in one task, as they compress so well.
     """
     day = meta.agg(F.date_format(F.max("held_date"), "yyyy-MM-dd")).first()[0]
     is_latest = F.coalesce(F.date_format("held_date", "yyyy-MM-dd") == F.lit(day), F.lit(False))
-    ids = distinct_reports(meta).filter(is_latest).select(F.col("meta_id").alias("inst_url"))
+    ids = distinct_reports(meta).filter(is_latest).select(F.col("meta_id").alias("inst_url")).hint("shuffle_hash")
     others = cells.join(ids, "inst_url", "left_anti"), meta.filter(~is_latest)
     return day, others, (cells.join(ids, "inst_url", "left_semi"), meta.filter(is_latest))

@@ -5,6 +5,7 @@ import os
 from tallyframe.operators import checks
 from tallyframe.plans import jobs
 from tallyframe.plans.entities import ElectionModel
+from tallyframe.plans.extend import split_latest_day
 from tallyframe.sources.tables import read_table
 from tests.test_golden import PROFILE
 
@@ -45,3 +46,15 @@ def test_vote_references_are_compared_in_tasks_of_bounded_size(spark, monkeypatc
     found = checks.check_references({"vote_record": votes, "run": runs})
     assert "hashpartitioning(value" in _plan(found) and ", 20), REPARTITION_BY_NUM" in _plan(found)
     assert sorted(map(tuple, found.collect())) == [("run.vote__vid", "vi-200", 1), ("run.vote__vid", "vi-201", 2), ("run.vote__vid", "vi-202", 1)]
+
+
+def test_cells_are_split_by_day_without_sorting_them(spark, data_root):
+    cells, meta = (read_table(spark, os.path.join(data_root, "sf0.001"), name) for name in ("report_cells", "report_meta"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, (others, _), (latest, _) = split_latest_day(cells, meta)
+        plans = _plan(others), _plan(latest)
+        assert others.count() + latest.count() == cells.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all("ShuffledHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
