@@ -6,6 +6,10 @@ them, so every join to precinct or report rows happens *after* a partial
 aggregation per (precinct, ...): the hot report then reaches the join as a few
 rows, not as its cells.  None of these queries needs vote ids, so they skip the
 ordering step.
+
+Sums per precinct grow with the number of reports and compress well, so partitions merged by
+their size in bytes would hold more and more of them.  Functions that join or compare such
+sums take ``tasks``, the number of tasks to spread them over; None leaves it to Spark.
 """
 
 from __future__ import annotations
@@ -20,11 +24,17 @@ from tallyframe.plans.entities import distinct_reports, with_election_key
 from tallyframe.profile import Profile
 
 
-def votes_by_precinct_org(vote_cells: DataFrame) -> DataFrame:
+def spread(sums: DataFrame, tasks: int | None, key: str = "pid") -> DataFrame:
+    """``sums`` dealt out by ``key`` to that many tasks."""
+    return sums.repartition(tasks, key) if tasks else sums
+
+
+def votes_by_precinct_org(vote_cells: DataFrame, tasks: int | None = None) -> DataFrame:
     """(pid, org, votes, records) per precinct report and organization."""
-    return vote_cells.groupBy(F.col("inst_url").alias("pid"), F.col("org__nid").alias("org")).agg(
+    sums = vote_cells.groupBy(F.col("inst_url").alias("pid"), F.col("org__nid").alias("org")).agg(
         F.sum("value").alias("votes"), F.count(F.lit(1)).alias("records")
     )
+    return spread(sums, tasks)
 
 
 def votes_by_org_election(per_precinct: DataFrame, precincts: DataFrame) -> DataFrame:
@@ -55,9 +65,9 @@ def org_vote_share_by_election(by_org: DataFrame) -> DataFrame:
     )
 
 
-def vote_share_by_precinct(vote_cells: DataFrame) -> DataFrame:
+def vote_share_by_precinct(vote_cells: DataFrame, tasks: int | None = None) -> DataFrame:
     """Share of each organization in the votes of each precinct report."""
-    per_precinct = votes_by_precinct_org(vote_cells)
+    per_precinct = votes_by_precinct_org(vote_cells, tasks)
     total = F.sum("votes").over(Window.partitionBy("pid"))
     return per_precinct.select("pid", "org", "votes", F.when(total != 0, F.col("votes") / total).alias("share"))
 
@@ -102,9 +112,9 @@ def candidate_totals(vote_cells: DataFrame, precincts: DataFrame, profile: Profi
     return joined.groupBy("eid", "candidate").agg(F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("precincts"))
 
 
-def votes_by_county(vote_cells: DataFrame, meta: DataFrame, profile: Profile) -> DataFrame:
+def votes_by_county(vote_cells: DataFrame, meta: DataFrame, profile: Profile, tasks: int | None = None) -> DataFrame:
     """Votes of each organization per election and county (county names as stored)."""
-    per_precinct = votes_by_precinct_org(vote_cells)
+    per_precinct = votes_by_precinct_org(vote_cells, tasks)
     reports = with_election_key(distinct_reports(meta), profile).select(F.col("meta_id").alias("pid"), "eid", "region_name")
     return per_precinct.join(reports, "pid").groupBy("eid", "region_name", "org").agg(F.sum("votes").alias("votes"))
 
@@ -203,7 +213,7 @@ def approx_distinct_candidates(vote_cells: DataFrame, precincts: DataFrame, prof
     return joined.groupBy("eid").agg(F.approx_count_distinct("candidate", rsd).cast("double").alias("approx_candidates"))
 
 
-def vote_quantiles(vote_cells: DataFrame, report_elections: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame:
+def vote_quantiles(vote_cells: DataFrame, report_elections: DataFrame, quantiles=(0.5, 0.9), tasks: int | None = None) -> DataFrame:
     """Median and 90th percentile of record vote counts per election, with the record count.
 
     Records are first reduced to a histogram of (precinct, count) -> records,
@@ -216,7 +226,7 @@ def vote_quantiles(vote_cells: DataFrame, report_elections: DataFrame, quantiles
         F.count(F.lit(1)).alias("n")
     )
     per_eid = (
-        hist.join(report_elections.select("pid", F.col("election__eid").alias("eid")), "pid")
+        spread(hist, tasks).join(report_elections.select("pid", F.col("election__eid").alias("eid")), "pid")
         .groupBy("eid", "vote_count")
         .agg(F.sum("n").alias("n"))
     )
@@ -269,17 +279,19 @@ def alias_rule_audit(normalized: DataFrame, rules: DataFrame, profile: Profile)
     )
 
 
-def _votes_by_place(vote_cells: DataFrame, places: DataFrame) -> DataFrame:
+def _votes_by_place(vote_cells: DataFrame, places: DataFrame, tasks: int | None) -> DataFrame:
     """(eid, gid, org) sums over the reports' own settlements; ``places`` is (pid, eid, gid)."""
     return (
-        votes_by_precinct_org(vote_cells)
+        votes_by_precinct_org(vote_cells, tasks)
         .join(places, "pid")
         .groupBy("eid", "gid", "org")
         .agg(F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("precincts"))
     )
 
 
-def results_by_geo_unit(vote_cells: DataFrame, places: DataFrame, units: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def results_by_geo_unit(
+    vote_cells: DataFrame, places: DataFrame, units: DataFrame, hierarchy: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Votes of each organization in every geographic unit, at every level.
 
     Votes are summed per settlement first and then credited to the settlement and to
@@ -289,7 +301,7 @@ def results_by_geo_unit(vote_cells: DataFrame, places: DataFrame, units: DataFra
     above = above.groupBy(F.col("child__gid").alias("gid")).agg(F.collect_set("parent__gid").alias("_above"))
     lies_in = F.concat(F.array("gid"), F.coalesce("_above", F.array().cast("array<string>")))
     return (
-        _votes_by_place(vote_cells, places)
+        _votes_by_place(vote_cells, places, tasks)
         .join(above, "gid", "left")
         .select("eid", F.explode(lies_in).alias("gid"), "org", "votes", "precincts")
         .groupBy("eid", "gid", "org")
@@ -299,7 +311,7 @@ def results_by_geo_unit(vote_cells: DataFrame, places: DataFrame, units: DataFra
     )
 
 
-def org_swing_by_settlement(vote_cells: DataFrame, places: DataFrame, profile: Profile) -> DataFrame:
+def org_swing_by_settlement(vote_cells: DataFrame, places: DataFrame, profile: Profile, tasks: int | None = None) -> DataFrame:
     """Change of each organization's share in a settlement since the previous comparable election.
 
     Elections compare when only the year of their key differs; those in which the
@@ -310,7 +322,7 @@ def org_swing_by_settlement(vote_cells: DataFrame, places: DataFrame, profile: P
     series = ["gid", F.substring("eid", year_at + 4, 100)]
     year = F.substring("eid", year_at, 4).cast("int")
     total = F.sum("votes").over(Window.partitionBy(*series, year))
-    shares = _votes_by_place(vote_cells, places).withColumn("_total", total).filter(F.col("_total") > 0)
+    shares = _votes_by_place(vote_cells, places, tasks).withColumn("_total", total).filter(F.col("_total") > 0)
     by_year = Window.partitionBy(*series).orderBy(year)
     shares = shares.select(
         "eid",
@@ -339,7 +351,7 @@ def org_swing_by_settlement(vote_cells: DataFrame, places: DataFrame, profile: P
 BALLOT_ENDING = r"&W=([12])\z"
 
 
-def split_ticket_votes(vote_cells: DataFrame) -> DataFrame:
+def split_ticket_votes(vote_cells: DataFrame, tasks: int | None = None) -> DataFrame:
     """Candidate votes against party-list votes of each organization at every polling station.
 
     A station's two reports differ in the ending of their id; stations with votes in
@@ -351,7 +363,7 @@ def split_ticket_votes(vote_cells: DataFrame) -> DataFrame:
         F.regexp_replace("pid", BALLOT_ENDING, "").alias("station"), "org", "votes", ballot.alias("ballot")
     )
     both = (
-        votes.filter(F.col("ballot") != "")
+        spread(votes.filter(F.col("ballot") != ""), tasks, "station")
         .withColumns({"_first": F.min("ballot").over(station), "_last": F.max("ballot").over(station)})
         .filter(F.col("_first") != F.col("_last"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import cells as C
 from tallyframe.plans import analytics as A
-from tallyframe.plans.entities import report_elections
+from tallyframe.plans.entities import ElectionModel, report_elections
 from tallyframe.sources.tables import CELLS_SCHEMA, META_SCHEMA
 from tests.test_golden import PROFILE
 
@@ -56,3 +56,14 @@ def test_no_task_holds_more_cells_as_their_number_grows(spark, monkeypatch, by_r
         lifted = C.lifted_cells(spark.createDataFrame(rows, CELLS_SCHEMA), PROFILE, by_range=by_range)
         held = [r["count"] for r in lifted.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(held) == len(rows) and max(held) <= 300
+
+
+def test_no_task_holds_more_sums_as_reports_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(C, "CELLS_PER_TASK", 100)
+    for reports in (150, 600):
+        rows = [(f"r{i}", 0, r, "votes", str(r)) for i in range(reports) for r in range(1, 11)]
+        model = ElectionModel(spark.createDataFrame(rows, CELLS_SCHEMA), None, PROFILE)
+        votes = spark.createDataFrame([(f"r{i}", f"P{p}", 1) for i in range(reports) for p in range(5)], "inst_url string, org__nid string, value bigint")
+        shares = A.vote_share_by_precinct(votes, model.tasks)
+        held = [r["count"] for r in shares.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == reports * 5 and max(held) <= 150
