@@ -78,6 +78,7 @@ def deepest_earlier(order: np.ndarray, common: np.ndarray, owner: np.ndarray, le
 
 class WordUnits:
     length = WINDOW
+    sort_bytes = 2 << 20
 
     def windows(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         words = texts.words()

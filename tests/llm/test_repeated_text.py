@@ -77,6 +77,21 @@ def test_suffix_ranks_order_suffixes():
         assert all(len(x) == 1 for x in by_rank.values())
 
 
+def test_suffixes_of_phrases_are_ranked_within_them():
+    rng = np.random.default_rng(3)
+    length = 20
+    phrases = [rng.integers(0, 2, size).astype(np.uint8).tobytes() for size in (25, 60, 19, 21, 40)]
+    phrases.append(phrases[1][10:45])
+    left = np.concatenate([np.arange(len(p), 0, -1) for p in phrases] + [[0]])
+    data = b"".join(phrases)
+    whole = np.flatnonzero(left >= length)
+    ranks = suffix_ranks(np.frombuffer(data, np.uint8), length, left)[whole].tolist()
+    prefix = [data[i : i + length] for i in whole]
+    assert len(set(prefix)) < len(prefix)
+    order = {p: i for i, p in enumerate(sorted(set(prefix)))}
+    assert [sorted(set(ranks)).index(r) for r in ranks] == [order[p] for p in prefix]
+
+
 def test_deepest_nodes_of_a_suffix_tree():
     rng = np.random.default_rng(1)
     for size, kinds in ((1, 1), (30, 1), (80, 2), (200, 3)):
