@@ -86,19 +86,27 @@ def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Foreign-key values without a parent row: (fk, value, rows)."""
-    parts = []
+    """Foreign-key values without a parent row: (fk, value, rows).
+
+    Vote ids are joined.  The values of all other keys meet their parents in one grouping: a
+    join for each key would give every task the memory of all these joins together.
+    """
+    ids, sides = [], []
     for child, col, parent, key in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        values = tables[child].filter(F.col(col).isNotNull()).select(F.col(col).alias("value"))
-        parents = tables[parent].select(F.col(key).alias("value"))
-        counted = lambda rows: rows.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+        fk = F.lit(f"{child}.{col}").alias("fk")
+        values = tables[child].filter(F.col(col).isNotNull()).select(fk, F.col(col).alias("value"))
+        parents = tables[parent].filter(F.col(key).isNotNull()).select(fk, F.col(key).alias("value"))
         if parent == VOTE_RECORD.name:
             # Nearly every row has its own value: grouping first would hold them all and save nothing.
             tasks = tasks_for(parents, VALUES_PER_TASK)
-            orphans = counted(values.repartition(tasks, "value").join(parents.repartition(tasks, "value"), "value", "left_anti"))
+            orphans = values.repartition(tasks, "value").join(parents.select("value").repartition(tasks, "value"), "value", "left_anti")
+            ids.append(orphans.groupBy("fk", "value").agg(F.count(F.lit(1)).alias("rows")))
         else:
-            orphans = counted(values).join(parents.distinct(), "value", "left_anti")
-        parts.append(orphans.select(F.lit(f"{child}.{col}").alias("fk"), "value", "rows"))
+            sides += [values.withColumn("refers", F.lit(1)), parents.withColumn("refers", F.lit(0))]
+    parts = ids
+    if sides:
+        met = reduce(DataFrame.unionByName, sides).groupBy("fk", "value").agg(F.sum("refers").alias("rows"), F.min("refers").alias("orphan"))
+        parts = [*ids, met.filter("orphan = 1").select("fk", "value", "rows")]
     return reduce(DataFrame.unionByName, parts)

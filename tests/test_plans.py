@@ -48,6 +48,15 @@ def test_vote_references_are_compared_in_tasks_of_bounded_size(spark, monkeypatc
     assert sorted(map(tuple, found.collect())) == [("run.vote__vid", "vi-200", 1), ("run.vote__vid", "vi-201", 2), ("run.vote__vid", "vi-202", 1)]
 
 
+def test_references_share_one_grouping(spark):
+    precincts = spark.sql("select 'p1' as pid, 'g1' as geo_parent__gid, 'e1' as election__eid union all select 'p2', 'g2', null union all select 'p3', 'g2', 'e2'")
+    units = spark.sql("select 'g1' as gid union all select 'g1' union all select 'e2' union all select null")
+    tables = {"election_precinct": precincts, "geographical_unit": units, "election": spark.sql("select 'e1' as eid union all select 'g2'")}
+    found = checks.check_references(tables)
+    assert "Join" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [("election_precinct.election__eid", "e2", 1), ("election_precinct.geo_parent__gid", "g2", 2)]
+
+
 def test_cells_are_split_by_day_without_sorting_them(spark, data_root):
     cells, meta = (read_table(spark, os.path.join(data_root, "sf0.001"), name) for name in ("report_cells", "report_meta"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
